@@ -47,7 +47,7 @@ class ScanOutputs:
     position: str | None = None  # 1-based rank within the key
     lead: Mapping[str, str] = field(default_factory=dict)  # next row's value
     lag: Mapping[str, str] = field(default_factory=dict)  # previous row's value
-    running_sum: Mapping[str, str] = field(default_factory=dict)  # inclusive running sum
+    running_sum: Mapping[str, str] = field(default_factory=dict)  # inclusive running sum, NULL as 0
     next_non_null: Mapping[str, str] = field(default_factory=dict)  # nearest later non-NULL value
 
 
@@ -100,7 +100,7 @@ def _window_values(df: DataFrame, w, w_rev, order: Sequence[str], outputs: ScanO
         cols.append(F.lag(src).over(w).alias(out))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for out, src in outputs.running_sum.items():
-        cols.append(F.sum(src).over(running).alias(out))
+        cols.append(F.sum(F.coalesce(F.col(src), F.lit(0))).over(running).alias(out))
     later = w_rev.rowsBetween(Window.unboundedPreceding, -1)
     for out, src in outputs.next_non_null.items():
         cols.append(F.last(src, ignorenulls=True).over(later).alias(out))
@@ -149,7 +149,7 @@ def _split_scan(df, keys, order, outputs, ov, hot_df):
                                    F.struct(*[F.col(s).alias(o) for o, s in outputs.lag.items()]).alias("v")))
                     .alias("_ol_last"))
     for o, s in outputs.running_sum.items():
-        aggs.append(F.sum(s).alias(f"_ol_bs_{o}"))
+        aggs.append(F.sum(F.coalesce(F.col(s), F.lit(0))).alias(f"_ol_bs_{o}"))
     for o, s in outputs.next_non_null.items():
         aggs.append(F.min(F.when(F.col(s).isNotNull(), F.struct(order_struct.alias("o"), F.col(s).alias("v"))))
                     .alias(f"_ol_bf_{o}"))
