@@ -39,6 +39,8 @@ QUERY_SQL = {
     "bronze_rules_per_rule": "bronze_rule_failures",
     "unique_key_violations": "repeated_event_keys",
     "rule_set_check": "rule_set_validity",
+    "table_validation_job": "contact_feed_quarantine",
+    "dq_metrics_accumulate": "bronze_metrics_two_runs",
 }
 
 

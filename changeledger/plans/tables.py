@@ -239,3 +239,35 @@ def unique_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (per_event.groupBy("customer_id", "sequence_num")
             .agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_events"))
             .where(F.col("row_count") > 1))
+
+
+# --- quality jobs that save their outputs --------------------------------------------------
+
+def table_validation_job(spark: SparkSession, tables_dir: str, table: str = "contact_cdc",
+                         rule_set: str = "contact_feed", out_dir: str | None = None,
+                         run_id: str = "run-1") -> DataFrame:
+    """Check one table against a stored rule set; save valid rows, quarantine and metrics.
+
+    Returns the saved quarantine.  A malformed rule set raises before the table is read.
+    """
+    from changeledger.plans.validation import validate_stored_rule_set
+    from changeledger.session import new_work_dir
+
+    out_dir = out_dir or new_work_dir(spark, "table_validation")
+    dq_rules = read(spark, tables_dir, "dq_rules")
+    outs = validate_stored_rule_set(spark, read(spark, tables_dir, table), dq_rules, rule_set, out_dir, table, run_id)
+    return spark.read.parquet(outs.quarantine)
+
+
+def dq_metrics_accumulate(spark: SparkSession, tables_dir: str, run_ids: tuple[str, ...] = ("run-1", "run-2"),
+                          out_dir: str | None = None) -> DataFrame:
+    """Validate the change feed once per run id; metrics accumulate, outputs are replaced."""
+    from changeledger.plans.validation import validate_table
+    from changeledger.session import new_work_dir
+
+    out_dir = out_dir or new_work_dir(spark, "bronze_metrics")
+    outs = None
+    for run_id in run_ids:
+        outs = validate_table(customer_events(spark, tables_dir), rules(BRONZE_RULES), out_dir, "cdc_events",
+                              run_name="bronze", run_id=run_id, per_rule_metrics=False)
+    return spark.read.parquet(outs.metrics)

@@ -65,9 +65,10 @@ def read_json_lenient(spark: SparkSession, path: str, schema: StructType = EVENT
     Unparsable lines are dropped; nothing raises on bad values.
     """
     text_schema = StructType([StructField(f.name, StringType(), True) if f.name in numeric else f
-                              for f in schema.fields] + [StructField(CORRUPT_COLUMN, StringType(), True)])
-    raw = _reader(spark, text_schema, True).json(path)
-    raw = raw.where(F.col(CORRUPT_COLUMN).isNull())
+                              for f in schema.fields])
+    # With numbers read as text no field can have the wrong type, so the only
+    # malformed lines are those that are not one JSON object: drop them.
+    raw = spark.read.option("mode", "DROPMALFORMED").schema(text_schema).json(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
