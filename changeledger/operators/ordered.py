@@ -33,9 +33,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeledger.functions.columns import order_value
+from changeledger.session import new_work_dir
 
-# A key needs at least this many rows before it is split, whatever the data size.
-DEFAULT_MIN_HOT_ROWS = 10_000
+# A key needs at least this many rows before it is split, whatever the data size:
+# one task sorts a few million rows comfortably.
+DEFAULT_MIN_HOT_ROWS = 1_000_000
 
 _B = "_ol_bucket"
 
@@ -60,15 +62,25 @@ def hot_row_threshold(df: DataFrame, stats: DataFrame, min_rows: int) -> int:
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  outputs: ScanOutputs, hot_rows: int | None = None,
-                 min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
+                 min_hot_rows: int = DEFAULT_MIN_HOT_ROWS, materialize: bool = True) -> DataFrame:
     """Add per-key ordered values to every row of ``df``.
 
     ``order`` lists the sort columns; the first one decides bucket ranges and
     must be numeric, a date or a timestamp.  ``hot_rows`` fixes the split
     threshold; by default it follows the data size and shuffle width.
+
+    The input is read up to three times (key statistics, the window, and the
+    bucket-edge summaries).  With ``materialize`` it is first written once as a
+    Parquet table in the session's shared checkpoint folder, so whatever
+    produced it (often an earlier scan) runs once, later reads prune columns,
+    and a lost executor does not recompute the lineage.
     """
     keys, order = list(keys), list(order)
     spark = df.sparkSession
+    if materialize:
+        path = new_work_dir(spark, "ordered-scan-input")
+        df.write.mode("overwrite").parquet(path)
+        df = spark.read.parquet(path)
     first = order[0]
     ov = order_value(F.col(first), df.schema[first].dataType)
 
