@@ -53,11 +53,10 @@ class ScanOutputs:
     next_non_null: Mapping[str, str] = field(default_factory=dict)  # nearest later non-NULL value
 
 
-def hot_row_threshold(df: DataFrame, stats: DataFrame, min_rows: int) -> int:
-    """Rows above which a key is split: enough that hot buckets fill a task."""
-    total = stats.agg(F.sum("_ol_n")).first()[0] or 0
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(min_rows, math.ceil(total / (2 * max(partitions, 1))))
+def row_threshold(spark, total_rows: int, min_rows: int) -> int:
+    """Rows above which a key is split: about half a shuffle partition's share, at least ``min_rows``."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(min_rows, math.ceil(total_rows / (2 * max(partitions, 1))))
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -86,13 +85,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_ol_n"), F.min(ov).alias("_ol_lo"), F.max(ov).alias("_ol_hi")))
-    stats = stats.persist()
-    try:
-        threshold = hot_rows if hot_rows is not None else hot_row_threshold(df, stats, min_hot_rows)
-        # Fewer than total/threshold keys can pass this filter: a bounded, small result.
-        hot = stats.where(F.col("_ol_n") > threshold).collect()
-    finally:
-        stats.unpersist()
+    if hot_rows is not None:
+        threshold = hot_rows
+    else:
+        # A Parquet row count comes from file footers; otherwise count the input once.
+        threshold = row_threshold(spark, df.count(), min_hot_rows)
+    # Fewer than total/threshold keys can pass this filter: a bounded, small result.
+    hot = stats.where(F.col("_ol_n") > threshold).collect()
 
     if not hot:
         return _plain_scan(df, keys, order, outputs)
