@@ -105,6 +105,22 @@ def check_rule_set(rules: Sequence[Rule]) -> list[Rule]:
     return list(rules)
 
 
+def rules_from_yaml(text: str) -> list[Rule]:
+    """Rules from a YAML list of ``name``, ``criticality`` and ``check`` (function and arguments)."""
+    import yaml
+
+    items = yaml.safe_load(text) or []
+    if not isinstance(items, list):
+        raise ValueError("a rule file holds a list of rules")
+    return [Rule.from_mapping(item) for item in items]
+
+
+def load_rules(path: str) -> list[Rule]:
+    """Read and check a rule file; a malformed file raises before any data is read."""
+    with open(path, encoding="utf-8") as fh:
+        return check_rule_set(rules_from_yaml(fh.read()))
+
+
 def rules_from_table(dq_rules: DataFrame, rule_set: str) -> list[Rule]:
     """Read one stored rule set, in rule order.  Rule sets are small configuration."""
     rows = (dq_rules.where(F.col("rule_set") == rule_set).dropDuplicates(["rule_set", "rule_order"])

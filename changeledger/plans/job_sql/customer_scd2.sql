@@ -10,7 +10,9 @@ AS SELECT CAST(customer_id AS STRING) AS customer_id, CAST(first_name AS STRING)
    FROM IDENTIFIER('json.`' || :source_path || '`');
 
 -- Silver, type 2: one event per (customer, sequence), then each upsert opens a version
--- that the customer's next event closes; deletes only close.
+-- that the customer's next event closes; deletes only close.  Customers holding more than
+-- a task's share of events are cut into sequence ranges, so no task sorts a whole hot
+-- customer; the first event of the next range closes the last version of a range.
 CREATE TABLE {database}.silver
 USING parquet
 COMMENT 'Customer history (type 2): one row per version, valid on [__START_AT, __END_AT).'
@@ -22,13 +24,37 @@ AS WITH reduced AS (
      FROM {database}.bronze
      WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL
      GROUP BY customer_id, sequence_num),
-   closed AS (
-     SELECT *, lead(sequence_num) OVER (PARTITION BY customer_id ORDER BY sequence_num) AS next_sequence
-     FROM reduced)
-   SELECT customer_id, w.first_name, w.last_name, w.email, w.city, w.state,
-          sequence_num AS __START_AT, next_sequence AS __END_AT
-   FROM closed
-   WHERE NOT w.is_delete;
+   threshold AS (
+     SELECT greatest(CAST(:min_split_rows AS BIGINT), CAST(ceil(count(*) / :split_parts) AS BIGINT)) AS split_rows
+     FROM reduced),
+   key_sizes AS (
+     SELECT customer_id, count(*) AS n, min(sequence_num) AS lo, max(sequence_num) AS hi
+     FROM reduced GROUP BY customer_id),
+   hot AS (
+     SELECT customer_id, lo, hi, CAST(ceil(n / (SELECT split_rows FROM threshold)) AS INT) AS ranges
+     FROM key_sizes
+     WHERE n > (SELECT split_rows FROM threshold)),
+   ranged AS (
+     SELECT /*+ BROADCAST(h) */ r.*, h.customer_id IS NOT NULL AS hot,
+            CASE WHEN h.customer_id IS NULL THEN 0
+                 ELSE least(h.ranges - 1, CAST(floor((CAST(r.sequence_num AS DOUBLE) - h.lo)
+                                                     / (h.hi - h.lo + 1) * h.ranges) AS INT)) END AS seq_range
+     FROM reduced r LEFT JOIN hot h ON r.customer_id = h.customer_id),
+   closed_in_range AS (
+     SELECT *, lead(sequence_num) OVER (PARTITION BY customer_id, seq_range ORDER BY sequence_num) AS next_in_range
+     FROM ranged),
+   range_starts AS (
+     SELECT customer_id, seq_range, min(sequence_num) AS first_sequence
+     FROM ranged WHERE hot GROUP BY customer_id, seq_range),
+   carried AS (
+     SELECT customer_id, seq_range,
+            lead(first_sequence) OVER (PARTITION BY customer_id ORDER BY seq_range) AS next_range_start
+     FROM range_starts)
+   SELECT /*+ BROADCAST(c) */ l.customer_id, l.w.first_name, l.w.last_name, l.w.email, l.w.city, l.w.state,
+          l.sequence_num AS __START_AT, coalesce(l.next_in_range, c.next_range_start) AS __END_AT
+   FROM closed_in_range l
+   LEFT JOIN carried c ON l.customer_id = c.customer_id AND l.seq_range = c.seq_range
+   WHERE NOT l.w.is_delete;
 
 -- Gold: business columns of the open versions.
 CREATE TABLE {database}.gold

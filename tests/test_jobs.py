@@ -77,6 +77,9 @@ def test_sql_jobs_equal_dataframe_jobs(spark, scratch):
     assert gold_set(g2) == GOLDEN_GOLD
     assert history_set(spark.table("sql_t2.silver")) == GOLDEN_HISTORY
     assert table_comment(spark, "sql_t1.gold").startswith("Current customers")
+    # Every customer with more than one event cut into sequence ranges gives the same history.
+    sql_jobs.run_sql_job(spark, "customer_scd2", landing, os.path.join(scratch, "s3"), "sql_t3", min_split_rows=1)
+    assert history_set(spark.table("sql_t3.silver")) == GOLDEN_HISTORY
 
 
 def test_full_refresh_rebuilds_without_duplicates(spark, scratch):

@@ -100,3 +100,32 @@ def test_rule_set_report_agrees_with_python_checks(spark):
                       "emptycols": (1, False)}
     for name, (_, valid) in report.items():
         assert (not quality.rule_set_problems(quality.rules_from_table(dq, name))) == valid
+
+
+
+RULE_FILE = r"""
+- name: customer_id_required
+  criticality: error
+  check:
+    function: is_not_null_and_not_empty
+    arguments:
+      column: customer_id
+
+- name: email_format
+  criticality: warn
+  check:
+    function: regex_match
+    arguments:
+      column: email
+      regex: '^[^@\s]+@[^@\s]+\.[^@\s]+$'
+"""
+
+
+def test_rule_file_round_trip(tmp_path):
+    path = tmp_path / "bronze.yml"
+    path.write_text(RULE_FILE)
+    loaded = quality.load_rules(str(path))
+    assert loaded == rules(BRONZE_RULES)[0:1] + [rules(BRONZE_RULES)[4]]
+    path.write_text("- name: x\n  criticality: fatal\n  check: {function: is_not_null, arguments: {column: c}}\n")
+    with pytest.raises(ValueError):
+        quality.load_rules(str(path))
