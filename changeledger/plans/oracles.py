@@ -41,6 +41,9 @@ QUERY_SQL = {
     "rule_set_check": "rule_set_validity",
     "table_validation_job": "contact_feed_quarantine",
     "dq_metrics_accumulate": "bronze_metrics_two_runs",
+    "history_rules_quarantine": "history_version_quarantine",
+    "daily_change_counts": "daily_change_counts",
+    "snapshot_rules_split": "snapshot_rule_quarantine",
 }
 
 

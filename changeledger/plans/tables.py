@@ -271,3 +271,27 @@ def dq_metrics_accumulate(spark: SparkSession, tables_dir: str, run_ids: tuple[s
         outs = validate_table(customer_events(spark, tables_dir), rules(BRONZE_RULES), out_dir, "cdc_events",
                               run_name="bronze", run_id=run_id, per_rule_metrics=False)
     return spark.read.parquet(outs.metrics)
+
+
+# --- monitoring -------------------------------------------------------------------------------
+
+def history_rules_quarantine(spark: SparkSession, tables_dir: str, rule_set: str = "history_versions") -> DataFrame:
+    """Quarantine of the legacy type-2 dimension under a rule set stored in dq_rules."""
+    stored = quality.check_rule_set(quality.rules_from_table(read(spark, tables_dir, "dq_rules"), rule_set))
+    hist = read(spark, tables_dir, "dim_history", HISTORY_COLUMNS)
+    return quality.quarantined_rows(quality.annotate(hist, stored))
+
+
+def daily_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change events per arrival day (UTC) and operation as delivered, with the landing files they came in.
+
+    Two map-side combined aggregates: per (day, operation, file), then per (day, operation),
+    so a day or a file holding most of the feed is reduced before it is shuffled.
+    """
+    ev = read(spark, tables_dir, "cdc_events", ["operation", "source_file", "arrived_at"])
+    # The UTC calendar day of the arrival instant, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("arrived_at")) / 86_400_000_000).cast("int"))
+    per_file = (ev.groupBy(day.alias("arrival_date"), "operation", "source_file")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_file.groupBy("arrival_date", "operation")
+            .agg(F.sum("_n").cast("bigint").alias("events"), F.count(F.lit(1)).alias("files")))
