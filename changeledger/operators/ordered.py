@@ -126,10 +126,11 @@ def _plain_scan(df, keys, order, outputs):
 
 def _split_scan(df, keys, order, outputs, ov, hot_df):
     key_match = [df[k].eqNullSafe(hot_df[k]) for k in keys]
-    bucket = F.least(
+    # NULLs sort first, so a NULL in the first order column belongs to the first bucket.
+    bucket = F.coalesce(F.least(
         F.col("_ol_nb") - 1,
         F.greatest(F.lit(0), F.floor((ov - F.col("_ol_lo")) / (F.col("_ol_hi") - F.col("_ol_lo") + 1.0)
-                                     * F.col("_ol_nb")).cast("int")))
+                                     * F.col("_ol_nb")).cast("int"))), F.lit(0))
     tagged = (df.join(F.broadcast(hot_df), key_match, "left")
               .select(*[df[c] for c in df.columns],
                       F.when(F.col("_ol_nb").isNull(), F.lit(0)).otherwise(bucket).alias(_B),

@@ -76,3 +76,11 @@ def test_split_history_has_no_overlaps(spark, data_root):
         assert sum(1 for _, e in versions if e is None) <= 1
         for (s1, e1), (s2, _) in zip(versions, versions[1:]):
             assert e1 is not None and s1 < e1 <= s2
+
+
+def test_null_first_order_values_stay_first(spark):
+    rows = [("h", None, 1), ("h", None, 2)] + [("h", s, 3) for s in range(50)]
+    df = spark.createDataFrame(rows, "k string, s long, v int")
+    out = ordered_scan(df, ["k"], ["s", "v"], ScanOutputs(position="pos"), hot_rows=10)
+    got = {(r.s, r.v): r.pos for r in out.collect()}
+    assert got[(None, 1)] == 1 and got[(None, 2)] == 2 and got[(0, 3)] == 3 and got[(49, 3)] == 52
