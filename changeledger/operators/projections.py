@@ -51,20 +51,24 @@ def valid_operations(df: DataFrame, operation_column: str = "operation",
     return df.where(F.col(operation_column).isin(*allowed))
 
 
-def quality_flags(df: DataFrame, email_column: str = "email",
-                  required: Sequence[str] = ("customer_id", "first_name", "last_name")) -> DataFrame:
-    """Add ``is_valid_email`` (strict pattern, NULL for NULL) and ``is_complete``.
+def flag_valid_email(df: DataFrame, email_column: str = "email", name: str = "is_valid_email") -> DataFrame:
+    """Add whether the email matches the strict pattern over its whole value; NULL for a NULL email."""
+    return df.withColumn(name, F.col(email_column).rlike(EMAIL_STRICT))
 
-    ``is_complete`` is true when every required column is non-NULL; empty
-    strings count as present.
-    """
+
+def flag_complete(df: DataFrame, required: Sequence[str] = ("customer_id", "first_name", "last_name"),
+                  name: str = "is_complete") -> DataFrame:
+    """Add whether every required column is non-NULL; empty strings count as present."""
     complete = F.lit(True)
     for c in required:
         complete = complete & F.col(c).isNotNull()
-    return df.withColumns({
-        "is_valid_email": F.col(email_column).rlike(EMAIL_STRICT),
-        "is_complete": complete,
-    })
+    return df.withColumn(name, complete)
+
+
+def quality_flags(df: DataFrame, email_column: str = "email",
+                  required: Sequence[str] = ("customer_id", "first_name", "last_name")) -> DataFrame:
+    """Add ``is_valid_email`` and ``is_complete`` to every row."""
+    return flag_complete(flag_valid_email(df, email_column), required)
 
 
 def gold_from_scd1(silver: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

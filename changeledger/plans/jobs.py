@@ -20,7 +20,7 @@ from changeledger.operators.changes import ChangeSpec
 from changeledger.plans.presets import CUSTOMER_SPEC
 from changeledger.sources.json_files import infer_json_schema
 from changeledger.sources.schemas import CUSTOMER_COLUMNS, EVENT_SCHEMA
-from changeledger.sources.tables import read_if_exists, register_table
+from changeledger.sources.tables import read_if_exists, read_table_stream, register_table, write_overwrite
 from changeledger.streaming import bronze as bronze_stream
 from changeledger.streaming.scd import StatefulDimension
 
@@ -70,7 +70,7 @@ def refresh_gold(spark: SparkSession, layout: JobLayout, scd_type: int,
     if silver is None:
         return None
     gold = projections.gold_from_scd1(silver, columns) if scd_type == 1 else projections.gold_from_scd2(silver, columns)
-    gold.write.mode("overwrite").parquet(layout.gold)
+    write_overwrite(gold, layout.gold)
     return spark.read.parquet(layout.gold)
 
 
@@ -98,7 +98,7 @@ def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_
                 refresh_gold(spark, layout, scd_type, list(spec.columns))
 
             dim.apply = apply_and_publish
-        changes_stream = spark.readStream.schema(schema).parquet(layout.bronze)
+        changes_stream = read_table_stream(spark, layout.bronze, schema)
         dim.run(changes_stream, layout.silver_checkpoint)
     refresh_gold(spark, layout, scd_type, list(spec.columns))
     if database:

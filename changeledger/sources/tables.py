@@ -6,6 +6,7 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _quote(text: str) -> str:
@@ -35,6 +36,22 @@ def table_comment(spark: SparkSession, qualified: str) -> str | None:
     return None
 
 
+def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """A catalog table by name, or a Parquet folder by path."""
+    if "/" in name_or_path or ":" in name_or_path:
+        return spark.read.parquet(name_or_path)
+    return spark.read.table(name_or_path)
+
+
+def read_table_stream(spark: SparkSession, path: str, schema: StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows appended to a Parquet table, as a stream (a file-sink table is read through its commit log)."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 def write_overwrite(df: DataFrame, path: str) -> None:
     """Replace a table's contents (a retry writes the same result)."""
     df.write.mode("overwrite").parquet(path)
