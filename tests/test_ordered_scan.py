@@ -31,11 +31,14 @@ def brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("hot_rows", [7, 40, 10_000])
-def test_split_scan_equals_brute_force(spark, hot_rows):
+@pytest.mark.parametrize("hot_rows, bursty", [(7, False), (40, False), (10_000, False), (7, True), (40, True)])
+def test_split_scan_equals_brute_force(spark, hot_rows, bursty):
     rnd = random.Random(hot_rows)
     rows = []
-    for s in rnd.sample(range(-500, 5000), 900):  # one key holds most rows
+    # One key holds most rows; a bursty key has most of them packed into a narrow range.
+    seqs = (rnd.sample(range(0, 3000), 800) + rnd.sample(range(10_000, 20_000_000), 100)) if bursty \
+        else rnd.sample(range(-500, 5000), 900)
+    for s in seqs:
         rows.append(("hot", s, rnd.choice([None, rnd.randint(0, 50)])))
     for k in range(40):
         for s in rnd.sample(range(0, 100), rnd.randint(1, 6)):
