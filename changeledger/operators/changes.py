@@ -220,6 +220,10 @@ def continue_history(legacy: DataFrame, df: DataFrame, spec: ChangeSpec) -> Data
     once; their windows are otherwise kept as they are.  Each open existing
     version is closed at the first feed event of its key (deletes included)
     whose sequence is greater than the version's start.
+
+    One ordered scan over the feed's events and the open existing versions does
+    both jobs: for a feed event the nearest later feed event ends its version,
+    and for an open existing version it is the event that closes it.
     """
     start, end = spec.start_column, spec.end_column
     cols = list(spec.columns) + [start, end]
@@ -231,20 +235,19 @@ def continue_history(legacy: DataFrame, df: DataFrame, spec: ChangeSpec) -> Data
     seq_type = events.schema[spec.sequence_by].dataType
     payload = [c for c in spec.columns if c not in spec.keys]
     markers = open_rows.select(*spec.keys, F.col(start).cast(seq_type).alias("_o"), F.lit(1).alias("_kind"),
-                               F.lit(None).cast(seq_type).alias("_feed_seq"), *payload)
+                               F.lit(None).cast(seq_type).alias("_feed_seq"), F.lit(False).alias(DELETE_FLAG),
+                               *payload)
     feed = events.select(*spec.keys, F.col(spec.sequence_by).alias("_o"), F.lit(0).alias("_kind"),
-                         F.col(spec.sequence_by).alias("_feed_seq"),
-                         *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in payload])
+                         F.col(spec.sequence_by).alias("_feed_seq"), F.col(DELETE_FLAG), *payload)
     # Feed events sort before an existing version starting at the same sequence,
-    # so only strictly later events can close it.
+    # so only strictly later events close it.
     scanned = ordered_scan(markers.unionByName(feed), spec.keys, ["_o", "_kind", *payload],
-                           ScanOutputs(next_non_null={"_close": "_feed_seq"}), hot_rows=spec.hot_rows)
-    closed_open = (scanned.where(F.col("_kind") == 1)
-                   .select(*spec.columns, F.col("_o").alias(start), F.col("_close").alias(end)))
-    new_versions = apply_scd2(df, spec)
+                           ScanOutputs(next_non_null={"_next": "_feed_seq"}), hot_rows=spec.hot_rows)
+    versions = (scanned.where((F.col("_kind") == 1) | ~F.col(DELETE_FLAG))
+                .select(*spec.columns, F.col("_o").alias(start), F.col("_next").alias(end)))
     typed = closed_rows.select(*spec.columns, F.col(start).cast(seq_type).alias(start),
                                F.col(end).cast(seq_type).alias(end))
-    return typed.unionByName(closed_open).unionByName(new_versions)
+    return typed.unionByName(versions)
 
 
 def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], date_column: str,
