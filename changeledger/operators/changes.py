@@ -173,21 +173,26 @@ def track_history(df: DataFrame, spec: ChangeSpec, tracked: Sequence[str]) -> Da
                           hot_rows=spec.hot_rows)
     changed = null_safe_differs([F.col(c) for c in tracked], [F.col(f"_prev_{c}") for c in tracked])
     opens = ~F.col(DELETE_FLAG) & (F.col("_prev_seq").isNull() | F.col("_prev_del") | changed)
-    starts = lagged.withColumn("_seg_start", (opens | F.col(DELETE_FLAG)).cast("int"))
-    numbered = ordered_scan(starts, spec.keys, [seq], ScanOutputs(running_sum={"_seg": "_seg_start"}),
+    # Every opening upsert and every delete starts a segment; a segment ends where the next one starts.
+    starts = lagged.withColumns({
+        "_seg_start": (opens | F.col(DELETE_FLAG)).cast("int"),
+        "_start_seq": F.when(opens | F.col(DELETE_FLAG), F.col(seq)),
+    })
+    numbered = ordered_scan(starts, spec.keys, [seq],
+                            ScanOutputs(running_sum={"_seg": "_seg_start"},
+                                        next_non_null={"_next_start": "_start_seq"}),
                             hot_rows=spec.hot_rows)
     untracked = [c for c in spec.columns if c not in spec.keys and c not in tracked]
     segments = numbered.groupBy(*spec.keys, "_seg").agg(
-        F.min(seq).alias(spec.start_column),
         F.max(DELETE_FLAG).alias(DELETE_FLAG),
-        F.min(F.struct(F.col(seq), *[F.col(c) for c in tracked])).alias("_open"),
+        F.min(F.struct(F.col(seq), F.col("_next_start"), *[F.col(c) for c in tracked])).alias("_open"),
         F.max(F.struct(F.col(seq), *[F.col(c) for c in untracked])).alias("_last"))
-    closed = ordered_scan(segments, spec.keys, [spec.start_column],
-                          ScanOutputs(lead={spec.end_column: spec.start_column}), hot_rows=spec.hot_rows)
     values = {c: F.col("_open").getField(c) for c in tracked}
     values.update({c: F.col("_last").getField(c) for c in untracked})
     out = [F.col(c) if c in spec.keys else values[c].alias(c) for c in spec.columns]
-    return closed.where(~F.col(DELETE_FLAG)).select(*out, spec.start_column, spec.end_column)
+    return segments.where(~F.col(DELETE_FLAG)).select(
+        *out, F.col("_open").getField(seq).alias(spec.start_column),
+        F.col("_open").getField("_next_start").alias(spec.end_column))
 
 
 def merge_into_base(base: DataFrame, df: DataFrame, spec: ChangeSpec) -> DataFrame:
