@@ -84,13 +84,17 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     first = order[0]
     ov = order_value(F.col(first), df.schema[first].dataType)
 
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_ol_n"), F.min(ov).alias("_ol_lo"), F.max(ov).alias("_ol_hi")))
     if hot_rows is not None:
         threshold = hot_rows
     else:
         # A Parquet row count comes from file footers; otherwise count the input once.
-        threshold = row_threshold(spark, df.count(), min_hot_rows)
+        total = df.count()
+        threshold = row_threshold(spark, total, min_hot_rows)
+        if total <= threshold:
+            # No key can hold more rows than the whole input.
+            return _plain_scan(df, keys, order, outputs)
+    stats = (df.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_ol_n"), F.min(ov).alias("_ol_lo"), F.max(ov).alias("_ol_hi")))
     # Fewer than total/threshold keys can pass this filter: a bounded, small result.
     hot = stats.where(F.col("_ol_n") > threshold).collect()
 
