@@ -1,4 +1,7 @@
-"""Type-1 and type-2 application on small hand-built feeds and on random feeds against a Python model."""
+"""Type-1 and type-2 application on small hand-built feeds and on random feeds against a Python model.
+
+Customers, names and emails below are made up for the tests.
+"""
 
 import dataclasses
 

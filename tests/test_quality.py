@@ -1,4 +1,7 @@
-"""Rule evaluation, splitting, metrics and rule-set checks on small hand-built tables."""
+"""Rule evaluation, splitting, metrics and rule-set checks on small hand-built tables.
+
+Names, emails and keys below are made up for the tests; some are deliberately malformed.
+"""
 
 import pytest
 

@@ -1,4 +1,7 @@
-"""Bag difference, snapshot comparison, merging into a base state and continuing a history."""
+"""Bag difference, snapshot comparison, merging into a base state and continuing a history.
+
+Customers, names and emails below are made up for the tests.
+"""
 
 import datetime as dt
 
