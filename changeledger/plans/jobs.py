@@ -22,7 +22,7 @@ from changeledger.sources.json_files import infer_json_schema
 from changeledger.sources.schemas import CUSTOMER_COLUMNS, EVENT_SCHEMA
 from changeledger.sources.tables import read_if_exists, read_table_stream, register_table, write_overwrite
 from changeledger.streaming import bronze as bronze_stream
-from changeledger.streaming.scd import StatefulDimension
+from changeledger.streaming.scd import LatestStateStream, StatefulDimension
 
 COMMENTS = {
     "bronze": "Raw customer change events, one row per delivered event, cast to the declared schema.",
@@ -82,22 +82,30 @@ def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_
     """One run of a files -> bronze -> silver -> gold job.
 
     Bronze is an append-only file-sink stream over the landing folder; silver is a
-    stateful stream over bronze; gold is recomputed from silver at the end of the
-    run (and after every silver batch with ``gold_every_batch``).  With a
+    stateful stream over bronze (type 1 keeps each key's winner in Spark's state
+    store, type 2 keeps every event in a state table); gold is recomputed from
+    silver at the end of the run (and after every silver batch with
+    ``gold_every_batch``).  With a
     ``database`` the three layers are registered in the catalog with comments.
     """
     bronze_stream.ingest(spark, source_dir, layout.bronze, layout.bronze_checkpoint, schema=schema,
                          read_schema=read_schema, max_files_per_trigger=max_files_per_trigger, lenient=lenient)
     if read_if_exists(spark, layout.bronze) is not None:
-        dim = StatefulDimension(spark, spec, layout.dimension, scd_type, [f.name for f in schema.fields])
+        columns = [f.name for f in schema.fields]
+        if scd_type == 1:
+            dim = LatestStateStream(spark, spec, layout.dimension, columns)
+            step = "publish"
+        else:
+            dim = StatefulDimension(spark, spec, layout.dimension, scd_type, columns)
+            step = "apply"
         if gold_every_batch:
-            inner = dim.apply
+            inner = getattr(dim, step)
 
-            def apply_and_publish(batch, batch_id):
+            def step_and_publish(batch, batch_id):
                 inner(batch, batch_id)
                 refresh_gold(spark, layout, scd_type, list(spec.columns))
 
-            dim.apply = apply_and_publish
+            setattr(dim, step, step_and_publish)
         changes_stream = read_table_stream(spark, layout.bronze, schema)
         dim.run(changes_stream, layout.silver_checkpoint)
     refresh_gold(spark, layout, scd_type, list(spec.columns))

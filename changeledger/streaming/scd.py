@@ -111,3 +111,52 @@ class StatefulDimension:
 
     def silver(self) -> DataFrame:
         return self.spark.read.parquet(self.paths.published)
+
+
+class LatestStateStream:
+    """A type-1 dimension whose per-key state lives in Spark's state store.
+
+    The stream is aggregated with ``max(struct(sequence, delete flag, tie
+    columns))`` per key in update mode: Spark keeps one winning event per key in
+    its checkpointed state store, touches only the keys of each micro-batch, and
+    emits just the keys whose winner changed.  A late event older than the
+    stored winner changes nothing; a delete stays in the state as a tombstone.
+    ``foreachBatch`` then publishes silver: the previous silver minus the changed
+    keys, plus those whose winner is not a delete.  Silver alternates between two
+    slots by batch parity, so a retried batch writes the same result.
+    """
+
+    def __init__(self, spark: SparkSession, spec: ChangeSpec, root: str, event_columns: list[str]):
+        self.spark, self.spec = spark, spec
+        self.paths = DimensionPaths(root)
+        self.event_columns = list(event_columns)
+
+    def winners(self, stream: DataFrame) -> DataFrame:
+        ev = changes.clean_events(stream.select(*self.event_columns), self.spec)
+        ev = ev.withColumn(DELETE_FLAG, self.spec.is_delete())
+        ranking = self.spec.ranking_columns(ev)
+        best = F.max(F.struct(F.col(self.spec.sequence_by), F.col(DELETE_FLAG), *[F.col(c) for c in ranking]))
+        return ev.groupBy(*self.spec.keys).agg(best.alias("_best"))
+
+    def publish(self, changed: DataFrame, batch_id: int) -> None:
+        keys = list(self.spec.keys)
+        rows = changed.select(*keys, *[F.col("_best").getField(c).alias(c)
+                                      for c in self.spec.columns if c not in keys],
+                              F.col("_best").getField(DELETE_FLAG).alias(DELETE_FLAG))
+        live = rows.where(~F.col(DELETE_FLAG)).select(*self.spec.columns)
+        previous = read_if_exists(self.spark, self.paths.silver(batch_id - 1)) if batch_id > 0 else None
+        if previous is not None:
+            live = previous.join(rows.select(*keys), keys, "left_anti").unionByName(live)
+        live.write.mode("overwrite").parquet(self.paths.silver(batch_id))
+        self.spark.read.parquet(self.paths.silver(batch_id)).write.mode("overwrite").parquet(self.paths.published)
+
+    def run(self, stream: DataFrame, checkpoint: str | None = None) -> int:
+        """Process everything available on ``stream`` and stop; return the batch count."""
+        query = (self.winners(stream).writeStream.outputMode("update").foreachBatch(self.publish)
+                 .option("checkpointLocation", checkpoint or self.paths.checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        return len(query.recentProgress)
+
+    def silver(self) -> DataFrame:
+        return self.spark.read.parquet(self.paths.published)
