@@ -102,7 +102,7 @@ class StatefulDimension:
     # --- running the stream -----------------------------------------------------------
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> int:
-        """Process everything available on ``stream`` and stop; return the batch count."""
+        """Process everything available on ``stream`` and stop; return the number of progress reports."""
         query = (stream.writeStream.foreachBatch(self.apply)
                  .option("checkpointLocation", checkpoint or self.paths.checkpoint)
                  .trigger(availableNow=True).start())
@@ -151,7 +151,7 @@ class LatestStateStream:
         self.spark.read.parquet(self.paths.silver(batch_id)).write.mode("overwrite").parquet(self.paths.published)
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> int:
-        """Process everything available on ``stream`` and stop; return the batch count."""
+        """Process everything available on ``stream`` and stop; return the number of progress reports."""
         query = (self.winners(stream).writeStream.outputMode("update").foreachBatch(self.publish)
                  .option("checkpointLocation", checkpoint or self.paths.checkpoint)
                  .trigger(availableNow=True).start())

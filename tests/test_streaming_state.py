@@ -37,3 +37,31 @@ def test_type1_keeps_tombstones_against_older_upserts(spark, scratch):
     dim.apply(batch(spark, [("C002", None, None, "DELETE", 1010), ("C001", "Dallas", "TX", "UPDATE", 1003)]), 0)
     dim.apply(batch(spark, [("C002", "Austin", "TX", "INSERT", 1001), ("C001", "Chicago", "IL", "INSERT", 1000)]), 1)
     assert sorted((r.customer_id, r.city) for r in dim.silver().collect()) == [("C001", "Dallas")]
+
+
+def test_state_store_type1_stream_over_files(spark, scratch):
+    from changeledger.sources.schemas import EVENT_SCHEMA
+    from changeledger.streaming.scd import LatestStateStream
+    from tests.feeds import GOLDEN_GOLD, write_feed
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "dim")
+    dim = LatestStateStream(spark, CUSTOMER_SPEC, root, EVENT_COLUMNS)
+
+    def run():
+        return dim.run(spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", "1").json(landing))
+
+    write_feed(landing, "a.jsonl", GOLDEN[5:])  # later events first
+    run()
+    write_feed(landing, "b.jsonl", GOLDEN[:5])
+    write_feed(landing, "c.jsonl", GOLDEN[:3])  # a redelivery
+    run()
+    assert {tuple(r) for r in dim.silver().collect()} == GOLDEN_GOLD
+    run()  # nothing new: silver stays as it is
+    assert {tuple(r) for r in dim.silver().collect()} == GOLDEN_GOLD
+
+    # Publishing the same changes for the same batch again gives the same silver.
+    changed = dim.winners(batch(spark, GOLDEN[:5]))
+    dim.publish(changed, 7)
+    first = {tuple(r) for r in spark.read.parquet(dim.paths.silver(7)).collect()}
+    dim.publish(changed, 7)
+    assert {tuple(r) for r in spark.read.parquet(dim.paths.silver(7)).collect()} == first
