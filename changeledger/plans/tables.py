@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from changeledger.operators import changes, projections, quality
 from changeledger.plans.presets import CONTACT_SPEC, CUSTOMER_SPEC, SNAPSHOT_SPEC
 from changeledger.plans.rulesets import BRONZE_RULES, GOLD_RULES, SILVER_SCD1_RULES, SILVER_SCD2_RULES, rules
-from changeledger.session import table_path
+from changeledger.plans.validation import validate_stored_rule_set, validate_table
+from changeledger.session import new_work_dir, table_path
 from changeledger.sources.schemas import (CONTACT_COLUMNS, CUSTOMER_COLUMNS, END_COLUMN, EVENT_COLUMNS,
                                           START_COLUMN)
 
@@ -250,9 +251,6 @@ def table_validation_job(spark: SparkSession, tables_dir: str, table: str = "con
 
     Returns the saved quarantine.  A malformed rule set raises before the table is read.
     """
-    from changeledger.plans.validation import validate_stored_rule_set
-    from changeledger.session import new_work_dir
-
     out_dir = out_dir or new_work_dir(spark, "table_validation")
     dq_rules = read(spark, tables_dir, "dq_rules")
     outs = validate_stored_rule_set(spark, read(spark, tables_dir, table), dq_rules, rule_set, out_dir, table, run_id)
@@ -262,9 +260,6 @@ def table_validation_job(spark: SparkSession, tables_dir: str, table: str = "con
 def dq_metrics_accumulate(spark: SparkSession, tables_dir: str, run_ids: tuple[str, ...] = ("run-1", "run-2"),
                           out_dir: str | None = None) -> DataFrame:
     """Validate the change feed once per run id; metrics accumulate, outputs are replaced."""
-    from changeledger.plans.validation import validate_table
-    from changeledger.session import new_work_dir
-
     out_dir = out_dir or new_work_dir(spark, "bronze_metrics")
     outs = None
     for run_id in run_ids:
