@@ -15,7 +15,7 @@ bot) turns one task into a third of the job.
    is broadcast below.
 2. Cut each hot key's sequence range into ``ceil(count / hot_rows)`` buckets of
    equal width; a bucket that still holds more than twice ``hot_rows`` (a burst)
-   is cut again within its own range.  Run the window over ``(key, bucket)``.
+   is cut again within its own range, for up to ``MAX_REFINEMENTS`` levels.  Run the window over ``(key, bucket)``.
    Ordinary keys keep a single bucket, so for them this is the plain window.
 3. Summarise each hot bucket (row count, first and last row, sums) and carry
    those summaries across bucket edges with a window over the small summary
@@ -135,39 +135,45 @@ def _uniform_bucket(ov, lo, hi, n):
     return F.coalesce(F.least(n.cast("long") - 1, F.greatest(F.lit(0).cast("long"), raw)), F.lit(0).cast("long"))
 
 
-# Refined buckets are numbered bucket * _SUB + sub-bucket: order is kept, and the number of
-# sub-buckets (at most rows / threshold + 1 < 2^31) always fits below the multiplier.
-_SUB = 1 << 31
+# How many times a range that is still too full may be cut again.
+MAX_REFINEMENTS = 3
 
 
 def _split_scan(df, keys, order, outputs, ov, hot_df, threshold):
     key_match = [df[k].eqNullSafe(hot_df[k]) for k in keys]
     bucket = _uniform_bucket(ov, F.col("_ol_lo"), F.col("_ol_hi"), F.col("_ol_nb"))
+    # A bucket is a list of range numbers, one per level of cutting; lists sort element by
+    # element, so the buckets of a key keep the order of its sequence.
     tagged = (df.join(F.broadcast(hot_df), key_match, "left")
               .select(*[df[c] for c in df.columns],
-                      F.when(F.col("_ol_nb").isNull(), F.lit(0).cast("long")).otherwise(bucket).alias(_B),
+                      F.array(F.when(F.col("_ol_nb").isNull(), F.lit(0).cast("long")).otherwise(bucket)).alias(_B),
                       F.col("_ol_nb").isNotNull().alias("_ol_hot")))
 
     # Equal-width ranges suit keys whose events spread over their range.  A key whose
     # events come in bursts can leave a range with many more rows than the threshold:
     # such ranges are cut again within their own bounds.  There are fewer of them than
     # total / (2 * threshold), so the table describing them is small.
+    spark = df.sparkSession
     ov_t = order_value(F.col(order[0]), tagged.schema[order[0]].dataType)
-    oversized = (tagged.where("_ol_hot").groupBy(*keys, _B)
-                 .agg(F.count(F.lit(1)).alias("_ol_bn"), F.min(ov_t).alias("_ol_blo"), F.max(ov_t).alias("_ol_bhi"))
-                 .where(F.col("_ol_bn") > 2 * threshold).collect())
-    if oversized:
-        spark = df.sparkSession
-        schema = f"{', '.join(f'`{k}` {tagged.schema[k].dataType.simpleString()}' for k in keys)}, " \
-                 f"{_B} long, _ol_bn long, _ol_blo double, _ol_bhi double"
-        refine = spark.createDataFrame([tuple(r) for r in oversized], schema).withColumn(
-            "_ol_sub", F.ceil(F.col("_ol_bn") / F.lit(threshold)).cast("long"))
+    key_ddl = ", ".join(f"`{k}` {tagged.schema[k].dataType.simpleString()}" for k in keys)
+    for _ in range(MAX_REFINEMENTS):
+        oversized = (tagged.where("_ol_hot").groupBy(*keys, _B)
+                     .agg(F.count(F.lit(1)).alias("_ol_bn"), F.min(ov_t).alias("_ol_blo"),
+                          F.max(ov_t).alias("_ol_bhi"))
+                     .where((F.col("_ol_bn") > 2 * threshold) & (F.col("_ol_bhi") > F.col("_ol_blo")))
+                     .collect())
+        if not oversized:
+            break
+        refine = spark.createDataFrame(
+            [tuple(r) for r in oversized],
+            f"{key_ddl}, {_B} array<long>, _ol_bn long, _ol_blo double, _ol_bhi double",
+        ).withColumn("_ol_sub", F.ceil(F.col("_ol_bn") / F.lit(threshold)).cast("long"))
         match = [tagged[k].eqNullSafe(refine[k]) for k in keys] + [tagged[_B] == refine[_B]]
         sub = _uniform_bucket(ov_t, F.col("_ol_blo"), F.col("_ol_bhi"), F.col("_ol_sub"))
         tagged = (tagged.join(F.broadcast(refine), match, "left")
                   .select(*[tagged[c] for c in tagged.columns if c != _B],
-                          (tagged[_B] * F.lit(_SUB) + F.when(F.col("_ol_sub").isNull(), F.lit(0)).otherwise(sub))
-                          .alias(_B)))
+                          F.when(F.col("_ol_sub").isNull(), tagged[_B])
+                          .otherwise(F.concat(tagged[_B], F.array(sub))).alias(_B)))
 
     # Local values within (key, bucket).  The edge markers tell first and last rows apart.
     local_out = ScanOutputs(

@@ -31,13 +31,19 @@ def brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("hot_rows, bursty", [(7, False), (40, False), (10_000, False), (7, True), (40, True)])
+@pytest.mark.parametrize("hot_rows, bursty", [(7, 0), (40, 0), (10_000, 0), (7, 1), (40, 1), (7, 2)])
 def test_split_scan_equals_brute_force(spark, hot_rows, bursty):
     rnd = random.Random(hot_rows)
     rows = []
-    # One key holds most rows; a bursty key has most of them packed into a narrow range.
-    seqs = (rnd.sample(range(0, 3000), 800) + rnd.sample(range(10_000, 20_000_000), 100)) if bursty \
-        else rnd.sample(range(-500, 5000), 900)
+    # One key holds most rows; a bursty key has most of them packed into a narrow range,
+    # and a doubly bursty key has a burst inside the burst.
+    if bursty == 2:
+        seqs = (rnd.sample(range(0, 700), 600) + rnd.sample(range(700, 200_000), 200)
+                + rnd.sample(range(10_000_000, 20_000_000), 100))
+    elif bursty == 1:
+        seqs = rnd.sample(range(0, 3000), 800) + rnd.sample(range(10_000, 20_000_000), 100)
+    else:
+        seqs = rnd.sample(range(-500, 5000), 900)
     for s in seqs:
         rows.append(("hot", s, rnd.choice([None, rnd.randint(0, 50)])))
     for k in range(40):
