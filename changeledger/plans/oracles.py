@@ -44,6 +44,7 @@ QUERY_SQL = {
     "history_rules_quarantine": "history_version_quarantine",
     "daily_change_counts": "daily_change_counts",
     "snapshot_rules_split": "snapshot_rule_quarantine",
+    "contact_scd2_as_of": "contacts_as_of",
 }
 
 

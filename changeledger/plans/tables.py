@@ -290,3 +290,13 @@ def daily_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("_n")))
     return (per_file.groupBy("arrival_date", "operation")
             .agg(F.sum("_n").cast("bigint").alias("events"), F.count(F.lit(1)).alias("files")))
+
+
+# An instant for point-in-time contact reads: 2026-02-15 00:00 UTC.
+DEFAULT_CONTACT_AS_OF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
+
+
+def contact_scd2_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_CONTACT_AS_OF) -> DataFrame:
+    """Contact points as they were at one instant: the history versions valid then."""
+    history = changes.apply_scd2(contact_events(spark, tables_dir), CONTACT_SPEC)
+    return changes.versions_as_of(history, at, CONTACT_SPEC).select(*CONTACT_COLUMNS)
