@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.llm import bpe, decontamination, exact_dedup, secrets, sharding
+from changeledger.llm import bpe, decontamination, exact_dedup, near_dedup, secrets, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,6 +19,11 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of equal documents stays, for every document."""
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
