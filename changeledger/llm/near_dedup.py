@@ -52,12 +52,12 @@ def shingle_set(words: Words, document: int, size: int = SHINGLE_WORDS) -> np.nd
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``TOKENS`` random orders of all shingles, 16 bits of the smallest one in the set."""
+    """For each of ``TOKENS`` random orders of all shingles, 32 bits of the smallest one in the set."""
     smallest = np.full(TOKENS, 2**64 - 1, np.uint64)
     for start in range(0, len(shingles), 4096):
         part = shingles[start:start + 4096]
         np.minimum(smallest, (part[None, :] * _FACTORS[:, None]).min(axis=1), out=smallest)
-    return (mix(smallest) >> np.uint64(48)).astype(np.uint16)
+    return (mix(smallest) >> np.uint64(32)).astype(np.uint32)
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,7 @@ def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         nodes = mix(batch.column(0).to_numpy().view(np.uint64))
-        tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, TOKENS)
+        tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(-1, TOKENS)
         rows = np.arange(len(nodes))
         chosen = (nodes % np.uint64(TOKENS)).astype(np.int64)
         children = mix(nodes ^ (tokens[rows, chosen].astype(np.uint64) << np.uint64(7) | chosen.astype(np.uint64)))
@@ -96,6 +96,13 @@ def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["node", "doc_id"])
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep 8 bits of each token, which is enough to compare the documents of a node."""
+    for batch in batches:
+        short = [np.frombuffer(t, np.uint32).astype(np.uint8).tobytes() for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], names=["doc_id", "sketch"])
+
+
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows of one value of the first column at a time, from batches ordered by it."""
     held: list[pa.RecordBatch] = []
@@ -133,7 +140,7 @@ def _similar_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     least = round(TOKENS * (SIMILARITY_PERCENT / 100 - TOKEN_MARGIN))
     for node in _grouped(batches):
         ids = node.column(1).to_numpy()
-        tokens = np.frombuffer(b"".join(node.column(2).to_pylist()), np.uint16).reshape(-1, TOKENS)
+        tokens = np.frombuffer(b"".join(node.column(2).to_pylist()), np.uint8).reshape(-1, TOKENS)
         agree = np.zeros((len(ids), len(ids)), np.uint8)
         for k in range(TOKENS):
             agree += tokens[:, k, None] == tokens[None, :, k]
@@ -236,11 +243,13 @@ def near_duplicates(docs: DataFrame, node_size: int = NODE_SIZE, trees: int = TR
     sets = spark.read.parquet(f"{path}/sets")
     documents = sets.select("doc_id", "tokens")
 
-    clusters = (_small_nodes(documents, path, node_size, trees).join(documents, "doc_id").select("node", "doc_id", "tokens")
+    sketches = documents.mapInArrow(_sketch, "doc_id long, sketch binary")
+    clusters = (_small_nodes(documents, path, node_size, trees).join(sketches.hint("merge"), "doc_id").select("node", "doc_id", "sketch")
                 .repartition("node").sortWithinPartitions("node")
                 .mapInArrow(_similar_in_nodes, "cluster long, doc_id long").distinct())
     clusters.write.parquet(f"{path}/clusters")
-    (spark.read.parquet(f"{path}/clusters").join(texts, "doc_id").select("cluster", "doc_id", "text")
+    # A broadcast would serve small inputs only; the merge join is the same plan at every size.
+    (spark.read.parquet(f"{path}/clusters").join(texts.hint("merge"), "doc_id").select("cluster", "doc_id", "text")
      .repartition("cluster").sortWithinPartitions("cluster")
      .mapInArrow(_verify, "a long, b long").write.parquet(f"{path}/links"))
 

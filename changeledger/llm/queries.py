@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.llm import bpe, decontamination, exact_dedup, near_dedup, secrets, sharding
+from changeledger.llm import bpe, decontamination, exact_dedup, near_dedup, repeated_passages, secrets, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,6 +38,15 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
                         secrets.listed(F.col("spans")).alias("spans"))
 
 
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that every document loses because a passage of 50 words stands in an earlier one."""
+    every, cut = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"))
+    cut = cut.select("doc_id", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return every.join(cut, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256"))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of the ids and the decoded text of every document."""
     return bpe.encoding_digests(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"))
