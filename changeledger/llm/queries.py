@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.llm import bpe, decontamination, exact_dedup, near_dedup, repeated_passages, secrets, sharding
+from changeledger.llm import bpe, decontamination, exact_dedup, language, near_dedup, quality, repeated_passages, secrets, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,12 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance weight of every document, and whether the quality sample draws it."""
+    report, _ = quality.sample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return report
+
+
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the known shapes, and all spans."""
     found = secrets.secret_spans(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
@@ -66,3 +72,11 @@ def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.shard_documents(_table(spark, tables_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them, chosen by id, is held out of training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    predicted = language.identify(docs, language.fit(docs.where(~held_out).select("doc_id", "lang", "text")))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

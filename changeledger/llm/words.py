@@ -121,8 +121,8 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.fill_null(batch.column(batch.schema.get_field_index(name)).cast(pa.large_string()), "")
 
 
-def scan_texts(texts: pa.Array, alphabet: Alphabet) -> Iterator[Words]:
-    """The words of every text, some whole documents at a time."""
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Some whole texts at a time: number of the first, their bytes with a line break after each, and starts."""
     if not len(texts):
         return
     joined = pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type))
@@ -133,14 +133,17 @@ def scan_texts(texts: pa.Array, alphabet: Alphabet) -> Iterator[Words]:
     row = 0
     while row < len(texts):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
-        low = offsets[row]
-        part = data[low:offsets[to]]
-        starts, ends, hashes = _scan(part, alphabet)
-        origin = offsets[row:to + 1] - low
-        yield Words(row, part, origin[:-1], starts, ends, hashes, np.searchsorted(starts, origin))
+        yield row, data[offsets[row]:offsets[to]], offsets[row:to] - offsets[row]
         row = to
 
 
+def scan_texts(texts: pa.Array, alphabet: Alphabet) -> Iterator[Words]:
+    """The words of every text, some whole documents at a time."""
+    for row, data, origin in text_slices(texts):
+        starts, ends, hashes = _scan(data, alphabet)
+        yield Words(row, data, origin, starts, ends, hashes, np.searchsorted(starts, np.append(origin, len(data))))
+
+
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive words; shorter sequences are one shingle, none is empty."""
     n = len(hashes)
