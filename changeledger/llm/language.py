@@ -102,6 +102,9 @@ class LanguageScorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        # Words and n-grams as rows of one matrix; n-grams come second.
+        self.table = np.concatenate([model.word_scores, model.gram_scores])
+        self.grams = {gram: at + len(model.words) for gram, at in model.grams.items()}
         self._forget()
 
     def _forget(self) -> None:
@@ -109,31 +112,40 @@ class LanguageScorer:
         self.scores = np.zeros((SPELLINGS_HELD, len(self.model.languages)), np.float32)
         self.filled = 1  # row 0 is for what has no letters
 
-    def word(self, word: str) -> np.ndarray:
-        """Scores of a lower-case word, by itself or by its n-grams."""
-        model = self.model
-        at = model.words.get(word)
-        if at is not None:
-            return model.word_scores[at]
-        padded, found = f"<{word}>", []
+    def _back_off(self, word: str) -> list[int]:
+        """Rows of the longest known n-gram at each letter."""
+        padded, grams, found = f"<{word}>", self.grams, []
         for start in range(len(padded)):
-            for size in range(GRAM_LETTERS, 0, -1):
-                gram = model.grams.get(padded[start:start + size])
+            for end in range(start + GRAM_LETTERS, start, -1):
+                gram = grams.get(padded[start:end])
                 if gram is not None:
                     found.append(gram)
                     break
-        return model.gram_scores[found].mean(axis=0) if found else np.zeros(len(model.languages), np.float32)
+        return found
 
-    def _spelling(self, spelling: str) -> int:
-        at = self.known.get(spelling)
-        if at is None:
+    def _learn(self, spellings: list[str]) -> None:
+        """Score new spellings together: known words count in full, n-grams as their mean."""
+        rows, shares, starts = [], [], []
+        known_word = self.model.words.get
+        for spelling in spellings:
             words = _LETTERS.findall(spelling.lower())
-            at = 0
-            if words:
-                at, self.filled = self.filled, self.filled + 1
-                self.scores[at] = np.sum([self.word(w) for w in words], axis=0)
-            self.known[spelling] = at
-        return at
+            if not words:
+                self.known[spelling] = 0
+                continue
+            self.known[spelling] = self.filled + len(starts)
+            starts.append(len(rows))
+            for word in words:
+                at = known_word(word)
+                found = self._back_off(word) if at is None else [at]
+                rows += found
+                shares += [1 / len(found)] * len(found) if found else []
+            if len(rows) == starts[-1]:  # letters that training never saw tell nothing
+                rows.append(0)
+                shares.append(0.0)
+        if starts and len(self.table):
+            weighted = self.table[rows] * np.array(shares, np.float32)[:, None]
+            self.scores[self.filled:self.filled + len(starts)] = np.add.reduceat(weighted, starts, axis=0)
+        self.filled += len(starts)
 
     def predict(self, text: str) -> tuple[str, float]:
         spellings = text.split()
@@ -144,7 +156,8 @@ class LanguageScorer:
                 self._forget()
             rows = list(map(self.known.get, part))
             if None in rows:
-                rows = [self._spelling(s) if r is None else r for s, r in zip(part, rows, strict=True)]
+                self._learn(list(dict.fromkeys([s for s, r in zip(part, rows, strict=True) if r is None])))
+                rows = list(map(self.known.get, part))
             rows = np.array(rows)
             letters = letters or bool(rows.any())
             total += self.scores[rows].sum(axis=0, dtype=np.float64)
