@@ -9,7 +9,7 @@ the ``is_valid_email`` flag the strict one.
 EMAIL_LOOSE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 # Strict email shape used by the is_valid_email flag: ASCII local part and a letter-only top-level domain.
-EMAIL_STRICT = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+EMAIL_STRICT = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 
 # Two upper-case letters, the shape of a US state code.
 STATE_CODE = r"^[A-Z]{2}$"

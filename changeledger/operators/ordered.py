@@ -15,7 +15,7 @@ bot) turns one task into a third of the job.
    is broadcast below.
 2. Cut each hot key's sequence range into ``ceil(count / hot_rows)`` buckets of
    equal width; a bucket that still holds more than twice ``hot_rows`` (a burst)
-   is cut again within its own range, for up to ``MAX_REFINEMENTS`` levels.  Run the window over ``(key, bucket)``.
+   is cut again within its own range, until it fits.  Run the window over ``(key, bucket)``.
    Ordinary keys keep a single bucket, so for them this is the plain window.
 3. Summarise each hot bucket (row count, first and last row, sums) and carry
    those summaries across bucket edges with a window over the small summary
@@ -26,7 +26,6 @@ The caller must make ``(keys, order)`` unique, so the order within a key is tota
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -54,12 +53,6 @@ class ScanOutputs:
     next_non_null: Mapping[str, str] = field(default_factory=dict)  # nearest later non-NULL value
 
 
-def row_threshold(spark, total_rows: int, min_rows: int) -> int:
-    """Rows above which a key is split: about half a shuffle partition's share, at least ``min_rows``."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(min_rows, math.ceil(total_rows / (2 * max(partitions, 1))))
-
-
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  outputs: ScanOutputs, hot_rows: int | None = None,
                  min_hot_rows: int = DEFAULT_MIN_HOT_ROWS, materialize: bool = True) -> DataFrame:
@@ -67,7 +60,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     ``order`` lists the sort columns; the first one decides bucket ranges and
     must be numeric, a date or a timestamp.  ``hot_rows`` fixes the split
-    threshold; by default it follows the data size and shuffle width.
+    threshold; by default it is ``min_hot_rows`` at every size of the data.
 
     The input is read up to three times (key statistics, the window, and the
     bucket-edge summaries).  With ``materialize`` it is first written once as a
@@ -89,7 +82,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     else:
         # A Parquet row count comes from file footers; otherwise count the input once.
         total = df.count()
-        threshold = row_threshold(spark, total, min_hot_rows)
+        threshold = min_hot_rows
         if total <= threshold:
             # No key can hold more rows than the whole input.
             return _plain_scan(df, keys, order, outputs)
@@ -135,10 +128,6 @@ def _uniform_bucket(ov, lo, hi, n):
     return F.coalesce(F.least(n.cast("long") - 1, F.greatest(F.lit(0).cast("long"), raw)), F.lit(0).cast("long"))
 
 
-# How many times a range that is still too full may be cut again.
-MAX_REFINEMENTS = 3
-
-
 def _split_scan(df, keys, order, outputs, ov, hot_df, threshold):
     key_match = [df[k].eqNullSafe(hot_df[k]) for k in keys]
     bucket = _uniform_bucket(ov, F.col("_ol_lo"), F.col("_ol_hi"), F.col("_ol_nb"))
@@ -156,7 +145,7 @@ def _split_scan(df, keys, order, outputs, ov, hot_df, threshold):
     spark = df.sparkSession
     ov_t = order_value(F.col(order[0]), tagged.schema[order[0]].dataType)
     key_ddl = ", ".join(f"`{k}` {tagged.schema[k].dataType.simpleString()}" for k in keys)
-    for _ in range(MAX_REFINEMENTS):
+    while True:  # every cut narrows the range, so it ends when ranges are small enough or hold one value
         oversized = (tagged.where("_ol_hot").groupBy(*keys, _B)
                      .agg(F.count(F.lit(1)).alias("_ol_bn"), F.min(ov_t).alias("_ol_blo"),
                           F.max(ov_t).alias("_ol_bhi"))

@@ -125,6 +125,8 @@ def rules_from_table(dq_rules: DataFrame, rule_set: str) -> list[Rule]:
     """Read one stored rule set, in rule order.  Rule sets are small configuration."""
     rows = (dq_rules.where(F.col("rule_set") == rule_set).dropDuplicates(["rule_set", "rule_order"])
             .orderBy("rule_order").collect())
+    if not rows:
+        raise ValueError(f"no rule set is named {rule_set!r}")
     rules = []
     for row in rows:
         a = row["arguments"]
@@ -187,6 +189,10 @@ def _issues(rules: Iterable[Rule], dup_flags: Mapping[str, str]) -> Column:
     return F.array_compact(F.array(*entries)).cast(ISSUE_TYPE)
 
 
+#: Partitions over which the rows of one key are dealt when uniqueness is checked.
+KEY_SALTS = 16
+
+
 def duplicate_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Key tuples, free of NULLs, that occur on two or more rows.
 
@@ -207,10 +213,13 @@ def annotate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     dup_flags: dict[str, str] = {}
     for i, rule in enumerate(r for r in rules if r.function == "is_unique"):
         flag = f"_dq_dup_{i}"
-        dups = duplicate_keys(df, rule.columns).withColumn(flag, F.lit(True))
-        # Adaptive execution broadcasts the duplicate keys when they are few and
-        # splits a skewed partition when one key tuple is repeated heavily.
-        out = out.join(dups, list(rule.columns), "left")
+        # Rows of one key are dealt to several partitions, whatever their number, and each finds its copy
+        # of the duplicate key there; so no task holds all rows of a hot key, or all rows without one.
+        salt = f"_dq_salt_{i}"
+        dups = duplicate_keys(df, rule.columns).select(
+            "*", F.lit(True).alias(flag), F.explode(F.sequence(F.lit(0), F.lit(KEY_SALTS - 1))).alias(salt))
+        out = (out.withColumn(salt, F.pmod(F.monotonically_increasing_id(), F.lit(KEY_SALTS)).cast("int"))
+               .join(dups, [*rule.columns, salt], "left"))
         dup_flags[rule.name] = flag
     errors = _issues([r for r in rules if r.criticality == "error"], dup_flags)
     warnings = _issues([r for r in rules if r.criticality == "warn"], dup_flags)

@@ -13,6 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeledger.operators import projections
@@ -20,7 +21,7 @@ from changeledger.operators.changes import ChangeSpec
 from changeledger.plans.presets import CUSTOMER_SPEC
 from changeledger.sources.json_files import infer_json_schema
 from changeledger.sources.schemas import CUSTOMER_COLUMNS, EVENT_SCHEMA
-from changeledger.sources.tables import read_if_exists, read_table_stream, register_table, write_overwrite
+from changeledger.sources.tables import read_if_exists, read_table_stream, register_table, write_append, write_overwrite
 from changeledger.streaming import bronze as bronze_stream
 from changeledger.streaming.scd import LatestStateStream, StatefulDimension
 
@@ -63,6 +64,13 @@ class JobLayout:
         return os.path.join(self.root, "gold")
 
 
+def current_layout(spark: SparkSession, root: str) -> JobLayout:
+    """The job's live tables: the latest generation, or ``root`` itself before any refresh."""
+    generations = read_if_exists(spark, os.path.join(root, "_generations"))
+    latest = generations.agg(F.max(F.struct("number", "folder"))).first()[0] if generations is not None else None
+    return JobLayout(os.path.join(root, latest["folder"]) if latest else root)
+
+
 def refresh_gold(spark: SparkSession, layout: JobLayout, scd_type: int,
                  columns: list[str] = CUSTOMER_COLUMNS) -> DataFrame | None:
     """Recompute gold from silver and replace it."""
@@ -78,14 +86,15 @@ def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_
                    spec: ChangeSpec = CUSTOMER_SPEC, schema: StructType = EVENT_SCHEMA,
                    read_schema: StructType | None = None, lenient: bool = False,
                    max_files_per_trigger: int | None = None, database: str | None = None,
-                   gold_every_batch: bool = False) -> JobLayout:
+                   gold_every_batch: bool = False, silver_files_per_trigger: int | None = None) -> JobLayout:
     """One run of a files -> bronze -> silver -> gold job.
 
     Bronze is an append-only file-sink stream over the landing folder; silver is a
     stateful stream over bronze (type 1 keeps each key's winner in Spark's state
     store, type 2 keeps every event in a state table); gold is recomputed from
     silver at the end of the run (and after every silver batch with
-    ``gold_every_batch``).  With a
+    ``gold_every_batch``).  ``max_files_per_trigger`` bounds the landing files of a
+    bronze batch, ``silver_files_per_trigger`` the bronze files of a silver one.  With a
     ``database`` the three layers are registered in the catalog with comments.
     """
     bronze_stream.ingest(spark, source_dir, layout.bronze, layout.bronze_checkpoint, schema=schema,
@@ -106,7 +115,7 @@ def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_
                 refresh_gold(spark, layout, scd_type, list(spec.columns))
 
             setattr(dim, step, step_and_publish)
-        changes_stream = read_table_stream(spark, layout.bronze, schema)
+        changes_stream = read_table_stream(spark, layout.bronze, schema, silver_files_per_trigger)
         dim.run(changes_stream, layout.silver_checkpoint)
     refresh_gold(spark, layout, scd_type, list(spec.columns))
     if database:
@@ -125,7 +134,7 @@ def register_layers(spark: SparkSession, layout: JobLayout, scd_type: int, datab
 
 def customer_job(spark: SparkSession, source_dir: str, root: str, scd_type: int, **options) -> DataFrame:
     """Run the customer job once and return its gold table."""
-    layout = run_change_job(spark, source_dir, JobLayout(root), scd_type, **options)
+    layout = run_change_job(spark, source_dir, current_layout(spark, root), scd_type, **options)
     return spark.read.parquet(layout.gold)
 
 
@@ -133,11 +142,18 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, scd_type: int,
     """Rebuild every layer from the first landing file.
 
     The rebuild starts a new generation under ``root`` with empty checkpoints
-    and state, so nothing of the previous generation is read or appended to;
-    the previous generation's folders are left for the caller to drop.
+    and state, so nothing of the previous generation is read or appended to.
+    Once it is complete it becomes the job's live generation, which the next
+    run of ``customer_job`` continues; the folders of the previous one are left
+    for the caller to drop.
     """
-    layout = JobLayout(os.path.join(root, f"generation-{uuid.uuid4().hex[:8]}"))
-    return run_change_job(spark, source_dir, layout, scd_type, **options)
+    generations = os.path.join(root, "_generations")
+    folder = f"generation-{uuid.uuid4().hex[:8]}"
+    layout = run_change_job(spark, source_dir, JobLayout(os.path.join(root, folder)), scd_type, **options)
+    earlier = read_if_exists(spark, generations)
+    number = earlier.count() + 1 if earlier is not None else 1
+    write_append(spark.createDataFrame([(number, folder)], "number int, folder string"), generations)
+    return layout
 
 
 def partner_job(spark: SparkSession, source_dir: str, root: str, **options) -> DataFrame:

@@ -45,6 +45,8 @@ QUERY_SQL = {
     "daily_change_counts": "daily_change_counts",
     "snapshot_rules_split": "snapshot_rule_quarantine",
     "contact_scd2_as_of": "contacts_as_of",
+    "late_arrival_report": "late_arrivals_by_day",
+    "daily_customers_by_state": "live_customers_by_day",
 }
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeledger.operators import changes, projections, quality
@@ -297,6 +297,69 @@ DEFAULT_CONTACT_AS_OF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 
 
 def contact_scd2_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_CONTACT_AS_OF) -> DataFrame:
-    """Contact points as they were at one instant: the history versions valid then."""
-    history = changes.apply_scd2(contact_events(spark, tables_dir), CONTACT_SPEC)
-    return changes.versions_as_of(history, at, CONTACT_SPEC).select(*CONTACT_COLUMNS)
+    """Contact points as they were at one instant, from the changes up to it."""
+    return changes.scd1_as_of(contact_events(spark, tables_dir), CONTACT_SPEC, at).select(*CONTACT_COLUMNS)
+
+
+def scd2_history_rules_valid(spark: SparkSession, tables_dir: str, rule_set: str = "history_versions") -> DataFrame:
+    """Versions of the legacy type-2 dimension that break no error rule of its stored rule set."""
+    stored = quality.check_rule_set(quality.rules_from_table(read(spark, tables_dir, "dq_rules"), rule_set))
+    return quality.valid_rows(quality.annotate(read(spark, tables_dir, "dim_history", HISTORY_COLUMNS), stored))
+
+
+def contact_feed_metrics(spark: SparkSession, tables_dir: str, run_id: str = "run-1") -> DataFrame:
+    """Metrics that the validation job saves for the contact feed, with a count for every rule."""
+    out_dir = new_work_dir(spark, "contact_feed_metrics")
+    outs = validate_stored_rule_set(spark, read(spark, tables_dir, "contact_cdc"), read(spark, tables_dir, "dq_rules"),
+                                    "contact_feed", out_dir, "contact_cdc", run_id)
+    return spark.read.parquet(outs.metrics)
+
+
+#: A day in the feed's sequence units, hundredths of a microsecond.
+DAY_SEQUENCE = 86_400_000_000 * 100
+
+
+def daily_customers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live customers per state at the end of every UTC day.
+
+    Each version adds one customer on the first day whose end it sees and takes it away on the day it ends.
+    Summing these changes per state and day leaves a small table, over which the running totals are taken.
+    """
+    history = customer_scd2_history(spark, tables_dir)
+    day_of = lambda c: F.expr(f"`{c}` div {DAY_SEQUENCE}")
+    change = F.explode(F.array(F.struct(day_of(START_COLUMN).alias("day"), F.lit(1).alias("n")),
+                               F.struct(day_of(END_COLUMN).alias("day"), F.lit(-1).alias("n")))).alias("change")
+    changed = (history.select("state", change).where("change.day is not null")
+               .groupBy("state", "change.day").agg(F.sum("change.n").alias("n")))
+    last = history.agg(F.max(day_of(START_COLUMN)).alias("last"))
+    by_day = Window.partitionBy("state").orderBy("day")
+    totals = changed.select("state", "day", F.sum("n").over(by_day).alias("customers"), F.lead("day").over(by_day).alias("next"))
+    until = F.least(F.col("next") - 1, F.col("last"))  # the last change holds to the last day
+    return (totals.crossJoin(F.broadcast(last)).where((F.col("customers") > 0) & (F.col("day") <= until))  # one row
+            .select(F.explode(F.sequence("day", until)).alias("day"), "state", "customers")
+            .select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "state", F.col("customers").cast("bigint").alias("customers")))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day, the events that landed after a newer event of their customer, and by how much.
+
+    The earliest landing of any newer event is a running minimum from the customer's last sequence back.  It is
+    taken within days of sequence and, over a small table, across them, so a hot customer is spread by day.
+    """
+    rows = read(spark, tables_dir, "cdc_events", [*EVENT_COLUMNS, "arrived_at"])
+    events = (rows.where("customer_id is not null and sequence_num is not null")
+              .groupBy(*EVENT_COLUMNS).agg(F.min("arrived_at").alias("landed"))
+              .select("customer_id", "sequence_num", "landed", F.expr(f"sequence_num div {DAY_SEQUENCE}").alias("slice")))
+    newer_slices = Window.partitionBy("customer_id").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = (events.groupBy("customer_id", "slice").agg(F.min("landed").alias("first"))
+              .select("customer_id", "slice", F.min("first").over(newer_slices).alias("later_slices")))
+    newer = Window.partitionBy("customer_id", "slice").orderBy(F.desc("sequence_num")).rangeBetween(Window.unboundedPreceding, -1)
+    ahead = F.least(F.min("landed").over(newer), F.col("later_slices"))
+    timed = events.join(slices, ["customer_id", "slice"]).select("landed", ahead.alias("ahead"))
+    late = F.col("ahead") < F.col("landed")
+    delay = F.when(late, F.unix_micros("landed") - F.unix_micros("ahead"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("landed") / 86_400_000_000).cast("int"))
+    return timed.groupBy(day.alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("landed_events"), F.count_if(late).alias("late_events"),
+        (F.sum(delay) / F.count(delay) / 1e6).alias("mean_delay_seconds"),
+        (F.max(delay) / 1e6).alias("max_delay_seconds"))

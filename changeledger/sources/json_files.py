@@ -6,43 +6,89 @@ sub-folders; Spark's partition discovery turns the latter into columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from changeledger.session import new_work_dir
 from changeledger.sources.schemas import CORRUPT_COLUMN, EVENT_SCHEMA, EVENT_SCHEMA_WITH_CORRUPT
 
-# A JSON integer, or a JSON string of an optional minus sign and digits.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+# An optional minus sign and digits, as the whole text.
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
+_OBJECT = "_json_object"
 
-def _reader(spark: SparkSession, schema: StructType | None, corrupt: bool):
-    r = spark.read.option("mode", "PERMISSIVE")
-    if corrupt:
-        r = r.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-    return r.schema(schema) if schema is not None else r
+
+def _with_object(lines: DataFrame) -> DataFrame:
+    """Non-empty lines with their JSON object, NULL unless the line is exactly one object.
+
+    A JSON reader takes the first value of a line and ignores what follows.  Read as a list, a line with a
+    second value, trailing text or a trailing comma shows.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    first = F.try_variant_get(listed, "$[0]", "variant")
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return (lines.where(F.length("value") > 0)
+            .withColumn(_OBJECT, F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)))
+
+
+def _field(field: StructField) -> tuple[Column, Column, Column]:
+    """A field's JSON value, its value if it has the declared type, and whether it has another type."""
+    path = "$['" + field.name + "']"
+    raw = F.try_variant_get(_OBJECT, path, "variant")
+    kind = F.schema_of_variant(raw)
+    value = F.try_variant_get(_OBJECT, path, field.dataType.simpleString())
+    if isinstance(field.dataType, StringType):
+        value = F.when(kind == "STRING", value)
+    elif isinstance(field.dataType, LongType):
+        value = F.when(kind == "BIGINT", value)
+    return raw, value, value.isNull() & F.coalesce(kind != "VOID", F.lit(False))
+
+
+def _parse(lines: DataFrame, schema: StructType, coerce: bool = False) -> DataFrame:
+    """One row for each non-empty line, with the fields of ``schema`` and the columns that folders give.
+
+    ``coerce`` turns scalars of another JSON type into the declared one where possible.
+    """
+    folders = [c for c in lines.columns if c != "value"]
+    fields = [f for f in schema.fields if f.name != CORRUPT_COLUMN and f.name not in folders]
+    parsed = {f.name: _field(f) for f in fields}
+    wrong = F.col(_OBJECT).isNull()
+    for _, _, other_type in parsed.values():
+        wrong = wrong | other_type
+    columns = []
+    for f in schema.fields:
+        if f.name == CORRUPT_COLUMN:
+            columns.append(F.when(wrong, F.col("value")).alias(f.name))
+        elif f.name in folders:
+            columns.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif coerce:
+            columns.append(F.try_variant_get(_OBJECT, "$['" + f.name + "']", f.dataType.simpleString()).alias(f.name))
+        else:
+            columns.append(parsed[f.name][1].alias(f.name))
+    return _with_object(lines).select(*columns, *[c for c in folders if c not in schema.fieldNames()])
 
 
 def read_json_typed(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA_WITH_CORRUPT) -> DataFrame:
     """Read JSON-lines files with a declared schema.
 
-    Each non-blank line gives one row.  A line that is not one JSON object gives
-    all-NULL fields; a field of the wrong JSON type is NULL.  Both keep the line's
-    text in ``_corrupt_record`` when the schema has that column.
+    Each non-empty line gives one row.  A line that is not one JSON object gives all-NULL fields; a field of
+    the wrong JSON type is NULL.  Both keep the line's text in ``_corrupt_record`` if the schema has it.
     """
-    return _reader(spark, schema, CORRUPT_COLUMN in schema.fieldNames()).json(path)
+    return _parse(spark.read.text(path), schema)
 
 
 def infer_json_schema(spark: SparkSession, path: str) -> StructType:
-    """Column names and types inferred from every line (a distributed pass over the files).
+    """Column names and types inferred from every line that is one JSON object.
 
-    Integers infer as bigint; a single string value makes a field string; a
-    field that is only ever NULL is string; objects become sorted structs.
-    Folder-derived columns and the corrupt-line column are not part of it.
+    Integers infer as bigint; a single string value makes a field string; a field that is only ever NULL is
+    string; objects become sorted structs.  Folder-derived columns are not part of it.  The lines that count
+    are written to the shared folder first, where Spark's own inference reads them.
     """
-    inferred = (spark.read.option("recursiveFileLookup", "true")
-                .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path).schema)
-    return StructType([f for f in inferred.fields if f.name != CORRUPT_COLUMN])
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    objects = f"{new_work_dir(spark, 'json-objects')}/lines"
+    _with_object(lines).where(F.col(_OBJECT).isNotNull()).select("value").write.text(objects)
+    return spark.read.json(objects).schema
 
 
 def schema_fields(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -53,41 +99,34 @@ def schema_fields(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read with the inferred schema: the first pass infers, the second reads."""
-    return _reader(spark, infer_json_schema(spark, path), False).json(path)
+    return _parse(spark.read.text(path), infer_json_schema(spark, path), coerce=True)
 
 
 def read_json_lenient(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA,
                       numeric: tuple[str, ...] = ("sequence_num",)) -> DataFrame:
     """Read change files, accepting numbers written as JSON strings.
 
-    Numeric fields are read as text and converted when they are an integer
-    (optionally negative, no spaces) that fits 64 bits; anything else is NULL.
-    Unparsable lines are dropped; nothing raises on bad values.
+    Numeric fields take a JSON integer, or a string of an optional minus sign and digits, that fits the
+    declared type; anything else is NULL.  Lines that are not one JSON object are dropped.
     """
-    text_schema = StructType([StructField(f.name, StringType(), True) if f.name in numeric else f
-                              for f in schema.fields])
-    # With numbers read as text no field can have the wrong type, so the only
-    # malformed lines are those that are not one JSON object: drop them.
-    raw = spark.read.option("mode", "DROPMALFORMED").schema(text_schema).json(path)
-    cols = []
+    lines = _with_object(spark.read.text(path)).where(F.col(_OBJECT).isNotNull())
+    columns = []
     for f in schema.fields:
-        c = F.col(f.name)
+        raw, value, _ = _field(f)
         if f.name in numeric:
-            c = F.when(c.rlike(_INTEGER_TEXT), c.try_cast(f.dataType))
-        cols.append(c.alias(f.name))
-    extra = [c for c in raw.columns if c not in text_schema.fieldNames()]
-    return raw.select(*cols, *extra)
+            text = F.when(F.schema_of_variant(raw).isin("STRING", "BIGINT"), F.try_variant_get(_OBJECT, "$['" + f.name + "']", "string"))
+            value = F.when(text.rlike(_INTEGER_TEXT), text.try_cast(f.dataType))
+        columns.append(value.alias(f.name))
+    return lines.select(*columns, *[c for c in lines.columns if c not in ("value", _OBJECT, *schema.fieldNames())])
 
 
 def read_json_stream(spark: SparkSession, path: str, schema: StructType,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of a landing folder as a stream, read with a declared schema.
+                     max_files_per_trigger: int | None = None, coerce: bool = False) -> DataFrame:
+    """New files of a landing folder as a stream, read with a declared schema as in ``read_json_typed``.
 
     Each file is read once; progress lives in the writing query's checkpoint.
     """
-    r = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
-    if CORRUPT_COLUMN in schema.fieldNames():
-        r = r.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    reader = spark.readStream
     if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.json(path)
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _parse(reader.text(path), schema, coerce).select(*schema.fieldNames())

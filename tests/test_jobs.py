@@ -91,3 +91,22 @@ def test_full_refresh_rebuilds_without_duplicates(spark, scratch):
     assert gold_set(spark.read.parquet(layout.gold)) == GOLDEN_GOLD
     assert spark.read.parquet(layout.bronze).count() == 10
     assert history_set(spark.read.parquet(layout.silver)) == GOLDEN_HISTORY
+
+
+def test_runs_after_a_refresh_continue_the_refreshed_tables(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    write_feed(landing, "a.jsonl", GOLDEN[:6])
+    jobs.customer_job(spark, landing, root, 1)
+    refreshed = jobs.full_refresh(spark, landing, root, 1)
+    write_feed(landing, "b.jsonl", GOLDEN[6:])
+    assert gold_set(jobs.customer_job(spark, landing, root, 1)) == GOLDEN_GOLD
+    assert jobs.current_layout(spark, root) == refreshed
+    assert spark.read.parquet(refreshed.bronze).count() == 10
+
+
+def test_sql_job_takes_new_files_when_run_again(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "sql")
+    write_feed(landing, "a.jsonl", GOLDEN[:6])
+    sql_jobs.run_sql_job(spark, "customer_scd1", landing, root, "sql_again")
+    write_feed(landing, "b.jsonl", GOLDEN[6:])
+    assert gold_set(sql_jobs.run_sql_job(spark, "customer_scd1", landing, root, "sql_again")) == GOLDEN_GOLD

@@ -53,3 +53,23 @@ def test_inferred_schema(spark, scratch):
     assert fields["address"] == "struct<city:string,state:string>"
     assert fields["state"] == "string" and fields["customer_id"] == "string"
     assert "_corrupt_record" not in fields
+
+
+def test_only_lines_that_are_one_object_count(spark, scratch):
+    """Deliberately broken lines, made up for the test."""
+    folder = os.path.join(scratch, "strict")
+    os.makedirs(folder)
+    lines = ['{"customer_id": 12}', '{"customer_id": "A", "city": {"x": 1}}', '[{"customer_id":"L"},{"customer_id":"M"}]',
+             '{"customer_id":"B"} {"customer_id":"C"}', '{"customer_id":"D"} tail', '   ', '{"customer_id":"E","sequence_num":"12\\n"}',
+             '{"customer_id":"F","sequence_num":true}', '{"customer_id":"G","sequence_num":7}']
+    with open(os.path.join(folder, "a.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows = json_files.read_json_typed(spark, folder).collect()
+    assert len(rows) == len(lines)
+    clean = [r for r in rows if r._corrupt_record is None]
+    assert [(r.customer_id, r.sequence_num) for r in clean] == [("G", 7)]
+    assert {r.customer_id for r in rows} == {None, "A", "E", "F", "G"}
+    lenient = {(r.customer_id, r.sequence_num) for r in json_files.read_json_lenient(spark, folder).collect()}
+    assert lenient == {(None, None), ("A", None), ("E", None), ("F", None), ("G", 7)}
+    fields = json_files.infer_json_schema(spark, folder).fieldNames()
+    assert fields == ["city", "customer_id", "sequence_num"]
