@@ -21,10 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from changeledger.llm.words import small_batches
+
 #: A cut follows about one in so many bytes.
 CHUNK_BYTES = 2048
 #: Remembered words and chunk bytes per Python worker; older ones are forgotten first.
-WORDS_HELD = 250_000
+WORDS_HELD = 120_000
 CHUNK_BYTES_HELD = 16 << 20
 
 _BLANKS = b" \t\n\x0b\x0c\r"
@@ -68,10 +70,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words_held, self.bytes_held = words_held, bytes_held
-        self.words: dict[bytes, tuple[str, str]] = {}
-        self.older: dict[bytes, tuple[str, str]] = {}
-        self.chunks: dict[bytes, tuple] = {}
-        self.chunk_bytes = 0
+        self.forget()
         self.names: dict[int, str] = {}
         self.tokens_of = self.tokenizer.model.tokenize
         to_pieces = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -79,6 +78,13 @@ class ChunkEncoder:
         if self.encode(_PROBE)[:2] != self._direct(_PROBE):
             raise ValueError(f"{tokenizer_file} does not encode words one by one")
 
+    def forget(self) -> None:
+        """Drop all remembered words and chunks."""
+        self.words: dict[bytes, tuple[str, str]] = {}
+        self.older: dict[bytes, tuple[str, str]] = {}
+        self.chunks: dict[bytes, tuple] = {}
+        self.chunk_bytes = 0
+
     def _direct(self, text: str) -> tuple[int, str]:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return len(ids), " ".join(map(str, ids))
@@ -156,7 +162,8 @@ class ChunkEncoder:
         return ids.count(" "), ids[1:], "".join([p[1] for p in parts])[1:]
 
 
-#: One encoder for each tokenizer file and worker; it outlives a task, so later tasks find its words.
+#: One encoder for each tokenizer file and worker.  Each task forgets its words at the end, so that a worker
+#: which goes on to other work holds no memory for this one.
 _ENCODERS: dict[str, ChunkEncoder] = {}
 
 
@@ -171,12 +178,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Tokens of every whole text: ``doc_id, n_tokens, ids array<int>, decoded``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(tokenizer_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [encoder.encode(t or "") for t in batch.column(1).to_pylist()]
             ids = [np.array(f[1].split(), np.int32) for f in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.int64()), pa.array(ids, pa.list_(pa.int32())),
                  pa.array([f[2] for f in found], pa.string())], names=["doc_id", "n_tokens", "ids", "decoded"])
+        encoder.forget()
 
     return _ids_and_texts(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids array<int>, decoded string")
 
@@ -186,13 +194,14 @@ def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(tokenizer_file)
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [(n, sha(ids), sha(decoded)) for n, ids, decoded in
                      (encoder.encode(t or "") for t in batch.column(1).to_pylist())]
             counts, ids, decoded = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        encoder.forget()
 
     return _ids_and_texts(docs).mapInArrow(encode, _ENCODED)
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeledger.llm.words import ALPHANUMERIC_FOLDED, Words, scan_texts, text_column
+from changeledger.llm.words import ALPHANUMERIC_FOLDED, Words, scan_texts, small_batches, text_column
 
 #: Words in a phrase.
 WINDOW = 10
@@ -218,7 +218,7 @@ def _searcher(shared):
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = text_column(batch, "text")
             n_words = np.zeros(len(texts), np.int64)
             spans: list[list] = [[] for _ in range(len(texts))]

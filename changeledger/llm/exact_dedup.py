@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeledger.llm.words import small_batches
 from changeledger.session import new_work_dir
 
 #: Different keys in a bucket before it splits.
@@ -83,7 +84,7 @@ def _combiner(directory: np.ndarray):
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, str], list] = {}
         size = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = (batch.column(i).to_pylist() for i in range(3))
             for doc_id, key, body in zip(*columns, strict=True):
                 found = held.get((key, body))

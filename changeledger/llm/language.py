@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeledger.llm.words import small_batches
 from changeledger.session import new_work_dir
 
 UNKNOWN = "und"
@@ -51,7 +52,7 @@ class LanguageModel:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, Counter] = {}
-    for batch in batches:
+    for batch in small_batches(batches):
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             counts.setdefault(lang, Counter()).update(_LETTERS.findall(text.lower()))
     for lang, words in counts.items():
@@ -173,7 +174,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = LanguageScorer(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [scorer.predict(t or "") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.float64())], names=["doc_id", "lang_pred", "score"])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.llm.components import connected_components
-from changeledger.llm.words import SPACED_FOLDED, Words, mix, scan_texts, shingle_hashes, text_column
+from changeledger.llm.words import SPACED_FOLDED, Words, mix, scan_texts, shingle_hashes, small_batches, text_column
 from changeledger.session import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -61,7 +61,7 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = text_column(batch, "text")
         sizes, first, second, tokens = [], [], [], []
         for words in scan_texts(texts, SPACED_FOLDED):
@@ -168,7 +168,7 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     shared = np.repeat(lengths > 1, lengths)
     number, owner = number[shared], owner[shared]
     total = np.zeros((n, n), np.int64)
-    rows = max(1, (8 << 20) // n)
+    rows = max(1, (2 << 20) // n)
     for low in range(0, int(number[-1]) + 1 if len(number) else 0, rows):
         start, end = np.searchsorted(number, [low, low + rows])
         holds = np.zeros((rows, n), np.float32)

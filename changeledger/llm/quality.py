@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeledger.llm.words import text_column, text_slices
+from changeledger.llm.words import small_batches, text_column, text_slices
 from changeledger.session import new_work_dir
 
 BUCKETS = 1 << 16
@@ -52,7 +52,7 @@ def _grams(data: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of all texts and of good ones, summed over the partition."""
     totals = np.zeros((2, BUCKETS), np.int64)
-    for batch in batches:
+    for batch in small_batches(batches):
         good = batch.column(1).to_numpy(zero_copy_only=False)
         for row, data, origin in text_slices(text_column(batch, "text")):
             totals[0] += np.bincount(_grams(data), minlength=BUCKETS)
@@ -118,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_documents: int = LABELLED_D
 def _with_weights(docs: DataFrame, shared, name: str) -> DataFrame:
     """All columns and the importance weight of ``text``."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = pa.array(weights(text_column(batch, "text"), shared.value))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, name])
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeledger.llm.words import SPACED, scan_texts, shingle_hashes, text_column
+from changeledger.llm.words import SPACED, scan_texts, shingle_hashes, small_batches, text_column
 from changeledger.session import new_work_dir
 
 WINDOW = 50
@@ -55,7 +55,7 @@ def window_minimisers(hashes: np.ndarray, window: int = WINDOW, size: int = MINI
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = text_column(batch, "text")
         counts, digests, lengths = [], [], [0]
         columns: list[list[np.ndarray]] = [[], [], []]
@@ -79,7 +79,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the strings of shared minimisers out of their documents, words joined by one space."""
-    for batch in batches:
+    for batch in small_batches(batches):
         rows: list[tuple[int, int, int, str]] = []
         for doc_id, text, runs in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
             words = text.encode().split()
@@ -176,7 +176,7 @@ def _first_documents(strings: DataFrame, path: str, bucket_strings: int) -> Data
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         removed, kept = [], []
         for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             words = text.encode().split()

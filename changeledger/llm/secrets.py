@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeledger.llm.words import small_batches
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -89,7 +91,7 @@ def secret_spans(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(rank_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_secrets(t or "", vocabulary)]
                      for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["doc_id", "spans"])
@@ -106,7 +108,7 @@ def redact(docs: DataFrame, rank_file: str, mask: str = "[secret]") -> DataFrame
     """``doc_id`` and the text with every secret replaced by ``mask``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(rank_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for text in batch.column(1).to_pylist():
                 parts, at = [], 0

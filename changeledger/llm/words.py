@@ -116,6 +116,13 @@ def _long_hash(word: np.ndarray, alphabet: Alphabet) -> int:
     return total % 2**64
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time, so that a worker holds little text and what it makes of it."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """A string column with NULL read as the empty text."""
     return pc.fill_null(batch.column(batch.schema.get_field_index(name)).cast(pa.large_string()), "")
