@@ -26,7 +26,7 @@ from changeledger.llm.words import small_batches
 from changeledger.session import new_work_dir
 
 #: Different keys in a bucket before it splits.
-BUCKET_KEYS = 16_384
+BUCKET_KEYS = 4_096
 #: Bytes of different texts that a task holds while it combines copies.
 COMBINE_BYTES = 32 << 20
 

@@ -37,7 +37,7 @@ def texts():
     return [" ".join(base), *near, *chain, *odd, *odd, *[" ".join(prose(9, 60))] * 40, *[" ".join(prose(s, 80)) for s in range(20, 60)]]
 
 
-@pytest.mark.parametrize("bucket_keys", [4, 16_384])
+@pytest.mark.parametrize("bucket_keys", [4, 4_096])
 def test_exact_duplicates(spark, texts, bucket_keys):
     rows = exact_dedup.exact_duplicates(table(spark, texts), bucket_keys=bucket_keys).collect()
     groups = {}
