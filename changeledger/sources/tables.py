@@ -29,6 +29,14 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, com
     return f"`{database}`.`{name}`"
 
 
+def repoint_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Let a registered table read another folder; a name not registered yet stays so."""
+    table = f"`{safe_name(database)}`.`{safe_name(name)}`"
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(path)}")
+        spark.catalog.refreshTable(table)
+
+
 def table_comment(spark: SparkSession, qualified: str) -> str | None:
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
         if row[0] == "Comment":

@@ -10,7 +10,9 @@ Each micro-batch reads the previous state, recomputes only the keys the batch
 touches and writes the new state and silver.  State and silver alternate
 between two slots by batch parity: batch ``n`` reads slot ``(n-1) % 2`` and
 overwrites slot ``n % 2``, so a retried batch recomputes the same result from
-the same input, and a restart resumes from the committed batch.  Keys the batch
+the same input, and a restart resumes from the committed batch.  Readers get the
+slot of the last finished batch, which stays whole until the batch after the next
+one is written, so silver is never missing or half written.  Keys the batch
 does not touch are carried over by an anti join; when a batch touches few keys
 adaptive execution broadcasts them and the state streams through without a
 shuffle.
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from changeledger.operators import changes
 from changeledger.operators.changes import DELETE_FLAG, ChangeSpec
-from changeledger.sources.tables import read_if_exists
+from changeledger.sources.tables import read_if_exists, write_append, write_overwrite
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,25 @@ class DimensionPaths:
     def silver(self, batch_id: int) -> str:
         return os.path.join(self.root, "silver", f"slot={batch_id % 2}")
 
+    def changed(self, batch_id: int) -> str:
+        """Winning events that a batch brought."""
+        return os.path.join(self.root, "changed", f"slot={batch_id % 2}")
+
     @property
-    def published(self) -> str:
-        """Silver as readers see it: rewritten after every batch."""
-        return os.path.join(self.root, "published")
+    def finished(self) -> str:
+        """A row for every batch whose silver is complete."""
+        return os.path.join(self.root, "finished")
+
+    def published(self, spark: SparkSession) -> str:
+        """Silver as readers see it: the slot of the last finished batch."""
+        finished = read_if_exists(spark, self.finished)
+        last = finished.agg(F.max_by("batch_id", "finished_at")).first()[0] if finished is not None else None
+        return self.silver(last or 0)
+
+    def publish(self, spark: SparkSession, batch_id: int) -> None:
+        """Let readers see the silver of a batch."""
+        row = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("finished_at"))
+        write_append(row.coalesce(1), self.finished)
 
     @property
     def checkpoint(self) -> str:
@@ -75,7 +92,14 @@ class StatefulDimension:
         return (state if state is not None else empty), silver
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._events(batch)
+        events = self._events(batch).persist()  # read several times below, its source only once
+        try:
+            self._update(events, batch_id)
+        finally:
+            events.unpersist()
+        self.paths.publish(self.spark, batch_id)
+
+    def _update(self, events: DataFrame, batch_id: int) -> None:
         state_schema = events.schema
         state, silver = self._previous(batch_id, state_schema)
         keys = list(self.spec.keys)
@@ -87,7 +111,7 @@ class StatefulDimension:
             new_state = kept_state.unionByName(winners.select(*state.columns))
             new_state.write.mode("overwrite").parquet(self.paths.state(batch_id))
             current = self.spark.read.parquet(self.paths.state(batch_id))
-            out = current.where(~F.col(DELETE_FLAG)).select(*self.spec.columns)
+            versions = current.where(~F.col(DELETE_FLAG)).select(*self.spec.columns)
         else:
             reduced = changes.reduce_ties(affected, self.spec)
             new_state = kept_state.unionByName(reduced.select(*state.columns))
@@ -95,9 +119,7 @@ class StatefulDimension:
             versions = changes.apply_scd2(reduced, self.spec)
             if silver is not None:
                 versions = silver.join(touched, keys, "left_anti").unionByName(versions)
-            versions.write.mode("overwrite").parquet(self.paths.silver(batch_id))
-            out = self.spark.read.parquet(self.paths.silver(batch_id))
-        out.write.mode("overwrite").parquet(self.paths.published)
+        write_overwrite(versions, self.paths.silver(batch_id))
 
     # --- running the stream -----------------------------------------------------------
 
@@ -110,7 +132,7 @@ class StatefulDimension:
         return len(query.recentProgress)
 
     def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.published)
+        return self.spark.read.parquet(self.paths.published(self.spark))
 
 
 class LatestStateStream:
@@ -139,6 +161,11 @@ class LatestStateStream:
         return ev.groupBy(*self.spec.keys).agg(best.alias("_best"))
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
+        write_overwrite(changed, self.paths.changed(batch_id))  # used twice below, but the stateful step runs once
+        self._update(self.spark.read.parquet(self.paths.changed(batch_id)), batch_id)
+        self.paths.publish(self.spark, batch_id)
+
+    def _update(self, changed: DataFrame, batch_id: int) -> None:
         keys = list(self.spec.keys)
         rows = changed.select(*keys, *[F.col("_best").getField(c).alias(c)
                                       for c in self.spec.columns if c not in keys],
@@ -147,8 +174,7 @@ class LatestStateStream:
         previous = read_if_exists(self.spark, self.paths.silver(batch_id - 1)) if batch_id > 0 else None
         if previous is not None:
             live = previous.join(rows.select(*keys), keys, "left_anti").unionByName(live)
-        live.write.mode("overwrite").parquet(self.paths.silver(batch_id))
-        self.spark.read.parquet(self.paths.silver(batch_id)).write.mode("overwrite").parquet(self.paths.published)
+        write_overwrite(live, self.paths.silver(batch_id))
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> int:
         """Process everything available on ``stream`` and stop; return the number of progress reports."""
@@ -159,4 +185,4 @@ class LatestStateStream:
         return len(query.recentProgress)
 
     def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.published)
+        return self.spark.read.parquet(self.paths.published(self.spark))

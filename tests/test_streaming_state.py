@@ -65,3 +65,39 @@ def test_state_store_type1_stream_over_files(spark, scratch):
     first = {tuple(r) for r in spark.read.parquet(dim.paths.silver(7)).collect()}
     dim.publish(changed, 7)
     assert {tuple(r) for r in spark.read.parquet(dim.paths.silver(7)).collect()} == first
+
+
+def test_readers_keep_their_silver_while_the_next_batch_is_written(spark, scratch):
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
+    dim.apply(batch(spark, GOLDEN[:5]), 0)
+    opened = dim.silver()
+    before = history(opened)
+    dim.apply(batch(spark, GOLDEN[5:]), 1)
+    assert history(opened) == before  # the files that the reader opened are still there
+    assert history(dim.silver()) == GOLDEN_HISTORY
+
+
+def test_each_batch_reads_its_source_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for part in rows:
+            read.add(len(part))
+            yield part
+
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
+    dim.apply(batch(spark, GOLDEN).mapInPandas(count, COLS), 0)
+    assert read.value == len(GOLDEN)
+
+
+def test_registered_silver_follows_a_new_location(spark, scratch):
+    from changeledger.sources.tables import register_table, repoint_table, table_comment
+
+    for n in (1, 2):
+        spark.range(n).write.parquet(os.path.join(scratch, str(n)))
+    repoint_table(spark, "repointing", "silver", os.path.join(scratch, "1"))  # not registered: nothing happens
+    register_table(spark, "repointing", "silver", os.path.join(scratch, "1"), "Numbers")
+    assert spark.table("repointing.silver").count() == 1
+    repoint_table(spark, "repointing", "silver", os.path.join(scratch, "2"))
+    assert spark.table("repointing.silver").count() == 2
+    assert table_comment(spark, "repointing.silver") == "Numbers"
