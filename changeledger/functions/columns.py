@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 
 def as_column(value: str | Column) -> Column:
@@ -34,12 +33,3 @@ def null_safe_differs(left: Sequence[Column], right: Sequence[Column]) -> Column
     for a, b in zip(left, right):
         cond = cond | ~a.eqNullSafe(b)
     return cond
-
-
-def order_value(col: Column, data_type: DataType) -> Column:
-    """A double that grows with the column, used to cut a key's range into buckets."""
-    if isinstance(data_type, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(col.cast("timestamp")).cast("double")
-    if isinstance(data_type, DateType):
-        return F.unix_date(col).cast("double")
-    return col.cast("double")

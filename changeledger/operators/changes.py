@@ -20,7 +20,7 @@ Semantics shared by all of them:
 Per-key winners are computed with a map-side combined aggregate of
 ``max(struct(...))``, so a key holding a large share of the feed never lands
 whole in one task.  Per-key neighbours (the next event's sequence) use
-:func:`changeledger.operators.ordered.ordered_scan`, which splits hot keys.
+:mod:`changeledger.operators.ordered`, which splits hot keys.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.functions.columns import all_not_null, null_safe_differs, predicate
-from changeledger.operators.ordered import ScanOutputs, ordered_scan
+from changeledger.operators.ordered import OrderedRows, ScanOutputs, ordered_scan
 from changeledger.sources.schemas import END_COLUMN, START_COLUMN
 
 DELETE_FLAG = "_is_delete"
@@ -47,7 +47,7 @@ class ChangeSpec:
     columns: tuple[str, ...]  # columns of the target, keys included
     tie_order: tuple[str, ...] = ()  # compared in order to pick one event per key and sequence
     delete_when: str | None = None  # SQL predicate that marks a delete; NULL means not a delete
-    hot_rows: int | None = None  # split threshold for per-key scans; None follows the data
+    ranges: int | None = None  # ranges that per-key scans cut the events into; None lets Spark size them
     start_column: str = START_COLUMN
     end_column: str = END_COLUMN
 
@@ -120,7 +120,7 @@ def version_intervals(df: DataFrame, spec: ChangeSpec, start: str = "start_at",
     """
     events = reduce_ties(df, spec)
     scanned = ordered_scan(events, spec.keys, [spec.sequence_by],
-                           ScanOutputs(lead={end: spec.sequence_by}), hot_rows=spec.hot_rows)
+                           ScanOutputs(lead={end: spec.sequence_by}), ranges=spec.ranges)
     scanned = scanned.withColumn(start, F.col(spec.sequence_by))
     if not keep_deletes:
         scanned = scanned.where(~F.col(DELETE_FLAG))
@@ -137,7 +137,7 @@ def sequence_events(df: DataFrame, spec: ChangeSpec, position: str = "event_posi
     """The feed cleaned for application, each event numbered 1..n within its key."""
     events = reduce_ties(df, spec)
     return ordered_scan(events, spec.keys, [spec.sequence_by], ScanOutputs(position=position),
-                        hot_rows=spec.hot_rows)
+                        ranges=spec.ranges)
 
 
 def versions_as_of(history: DataFrame, at, spec: ChangeSpec) -> DataFrame:
@@ -166,22 +166,17 @@ def track_history(df: DataFrame, spec: ChangeSpec, tracked: Sequence[str]) -> Da
     """
     tracked = list(tracked)
     seq = spec.sequence_by
-    events = reduce_ties(df, spec)
-    lagged = ordered_scan(events, spec.keys, [seq],
-                          ScanOutputs(lag={"_prev_seq": seq, "_prev_del": DELETE_FLAG,
-                                           **{f"_prev_{c}": c for c in tracked}}),
-                          hot_rows=spec.hot_rows)
+    events = OrderedRows.store(reduce_ties(df, spec), spec.keys, [seq], spec.ranges)
+    lagged = events.scan(ScanOutputs(lag={"_prev_seq": seq, "_prev_del": DELETE_FLAG,
+                                          **{f"_prev_{c}": c for c in tracked}}))
     changed = null_safe_differs([F.col(c) for c in tracked], [F.col(f"_prev_{c}") for c in tracked])
     opens = ~F.col(DELETE_FLAG) & (F.col("_prev_seq").isNull() | F.col("_prev_del") | changed)
     # Every opening upsert and every delete starts a segment; a segment ends where the next one starts.
-    starts = lagged.withColumns({
+    starts = lagged.map(lambda rows: rows.withColumns({
         "_seg_start": (opens | F.col(DELETE_FLAG)).cast("int"),
         "_start_seq": F.when(opens | F.col(DELETE_FLAG), F.col(seq)),
-    })
-    numbered = ordered_scan(starts, spec.keys, [seq],
-                            ScanOutputs(running_sum={"_seg": "_seg_start"},
-                                        next_non_null={"_next_start": "_start_seq"}),
-                            hot_rows=spec.hot_rows)
+    }))
+    numbered = starts.scan(ScanOutputs(running_sum={"_seg": "_seg_start"}, next_non_null={"_next_start": "_start_seq"})).result()
     untracked = [c for c in spec.columns if c not in spec.keys and c not in tracked]
     segments = numbered.groupBy(*spec.keys, "_seg").agg(
         F.max(DELETE_FLAG).alias(DELETE_FLAG),
@@ -247,7 +242,7 @@ def continue_history(legacy: DataFrame, df: DataFrame, spec: ChangeSpec) -> Data
     # Feed events sort before an existing version starting at the same sequence,
     # so only strictly later events close it.
     scanned = ordered_scan(markers.unionByName(feed), spec.keys, ["_o", "_kind", *payload],
-                           ScanOutputs(next_non_null={"_next": "_feed_seq"}), hot_rows=spec.hot_rows)
+                           ScanOutputs(next_non_null={"_next": "_feed_seq"}), ranges=spec.ranges)
     versions = (scanned.where((F.col("_kind") == 1) | ~F.col(DELETE_FLAG))
                 .select(*spec.columns, F.col("_o").alias(start), F.col("_next").alias(end)))
     typed = closed_rows.select(*spec.columns, F.col(start).cast(seq_type).alias(start),

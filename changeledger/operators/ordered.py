@@ -2,44 +2,32 @@
 
 Type-2 history, event positions and change tracking all need, for every row,
 something about its neighbours in key order: the next row's sequence, the
-previous row's values, the row's rank or a running count.  The textbook form is
+previous row's values, the row's rank or a running sum.  The textbook form is
 a window ``PARTITION BY key ORDER BY seq``.  That sends every row of a key to a
 single task, so a key holding a third of the feed (a shared guest account, a
 bot) turns one task into a third of the job.
 
-``ordered_scan`` computes the same values in three steps:
-
-1. Count rows per key with a map-side combined aggregate.  Keys with more than
-   ``hot_rows`` rows are *hot*.  Because the counts sum to the row total, there
-   are fewer than ``total / hot_rows`` hot keys, which bounds every table that
-   is broadcast below.
-2. Cut each hot key's sequence range into ``ceil(count / hot_rows)`` buckets of
-   equal width; a bucket that still holds more than twice ``hot_rows`` (a burst)
-   is cut again within its own range, until it fits.  Run the window over ``(key, bucket)``.
-   Ordinary keys keep a single bucket, so for them this is the plain window.
-3. Summarise each hot bucket (row count, first and last row, sums) and carry
-   those summaries across bucket edges with a window over the small summary
-   table; a broadcast join fixes the rows at bucket edges.
+Here the rows are first cut into ranges of about equal size along
+``(keys, order)`` and stored with the number of their range.  A window then runs
+over ``(range, keys)``, so a task never holds more of a key than one range.
+Only the first and the last key of a range can go on in another one.  For those,
+at most two per range, a small table carries counts, sums and neighbouring rows
+from range to range.
 
 The caller must make ``(keys, order)`` unique, so the order within a key is total.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeledger.functions.columns import order_value
 from changeledger.session import new_work_dir
 
-# A key needs at least this many rows before it is split, whatever the data size:
-# one task sorts a few million rows comfortably.
-DEFAULT_MIN_HOT_ROWS = 1_000_000
-
-_B = "_ol_bucket"
+_RANGE = "_range"
 
 
 @dataclass
@@ -53,183 +41,101 @@ class ScanOutputs:
     next_non_null: Mapping[str, str] = field(default_factory=dict)  # nearest later non-NULL value
 
 
-def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 outputs: ScanOutputs, hot_rows: int | None = None,
-                 min_hot_rows: int = DEFAULT_MIN_HOT_ROWS, materialize: bool = True) -> DataFrame:
-    """Add per-key ordered values to every row of ``df``.
-
-    ``order`` lists the sort columns; the first one decides bucket ranges and
-    must be numeric, a date or a timestamp.  ``hot_rows`` fixes the split
-    threshold; by default it is ``min_hot_rows`` at every size of the data.
-
-    The input is read up to three times (key statistics, the window, and the
-    bucket-edge summaries).  With ``materialize`` it is first written once as a
-    Parquet table in the session's shared checkpoint folder, so whatever
-    produced it (often an earlier scan) runs once, later reads prune columns,
-    and a lost executor does not recompute the lineage.
-    """
-    keys, order = list(keys), list(order)
-    spark = df.sparkSession
-    if materialize:
-        path = new_work_dir(spark, "ordered-scan-input")
-        df.write.mode("overwrite").parquet(path)
-        df = spark.read.parquet(path)
-    first = order[0]
-    ov = order_value(F.col(first), df.schema[first].dataType)
-
-    if hot_rows is not None:
-        threshold = hot_rows
-    else:
-        # A Parquet row count comes from file footers; otherwise count the input once.
-        total = df.count()
-        threshold = min_hot_rows
-        if total <= threshold:
-            # No key can hold more rows than the whole input.
-            return _plain_scan(df, keys, order, outputs)
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_ol_n"), F.min(ov).alias("_ol_lo"), F.max(ov).alias("_ol_hi")))
-    # Fewer than total/threshold keys can pass this filter: a bounded, small result.
-    hot = stats.where(F.col("_ol_n") > threshold).collect()
-
-    if not hot:
-        return _plain_scan(df, keys, order, outputs)
-
-    hot_df = spark.createDataFrame(hot, stats.schema).withColumn(
-        "_ol_nb", F.ceil(F.col("_ol_n") / F.lit(threshold)).cast("int"))
-    return _split_scan(df, keys, order, outputs, ov, hot_df, threshold)
-
-
-def _window_values(df: DataFrame, w, w_rev, order: Sequence[str], outputs: ScanOutputs) -> DataFrame:
-    cols = [F.col(c) for c in df.columns]
-    if outputs.position:
-        cols.append(F.row_number().over(w).cast("bigint").alias(outputs.position))
-    for out, src in outputs.lead.items():
-        cols.append(F.lead(src).over(w).alias(out))
-    for out, src in outputs.lag.items():
-        cols.append(F.lag(src).over(w).alias(out))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for out, src in outputs.running_sum.items():
-        cols.append(F.sum(F.coalesce(F.col(src), F.lit(0))).over(running).alias(out))
-    later = w_rev.rowsBetween(Window.unboundedPreceding, -1)
-    for out, src in outputs.next_non_null.items():
-        cols.append(F.last(src, ignorenulls=True).over(later).alias(out))
-    return df.select(*cols)
-
-
-def _plain_scan(df, keys, order, outputs):
-    w = Window.partitionBy(*keys).orderBy(*order)
-    w_rev = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return _window_values(df, w, w_rev, order, outputs)
-
-
-def _uniform_bucket(ov, lo, hi, n):
-    """Which of ``n`` equal-width ranges of [lo, hi] holds ``ov``; NULLs sort first, so bucket 0."""
-    raw = F.floor((ov - lo) / (hi - lo + 1.0) * n).cast("long")
-    return F.coalesce(F.least(n.cast("long") - 1, F.greatest(F.lit(0).cast("long"), raw)), F.lit(0).cast("long"))
-
-
-def _split_scan(df, keys, order, outputs, ov, hot_df, threshold):
-    key_match = [df[k].eqNullSafe(hot_df[k]) for k in keys]
-    bucket = _uniform_bucket(ov, F.col("_ol_lo"), F.col("_ol_hi"), F.col("_ol_nb"))
-    # A bucket is a list of range numbers, one per level of cutting; lists sort element by
-    # element, so the buckets of a key keep the order of its sequence.
-    tagged = (df.join(F.broadcast(hot_df), key_match, "left")
-              .select(*[df[c] for c in df.columns],
-                      F.array(F.when(F.col("_ol_nb").isNull(), F.lit(0).cast("long")).otherwise(bucket)).alias(_B),
-                      F.col("_ol_nb").isNotNull().alias("_ol_hot")))
-
-    # Equal-width ranges suit keys whose events spread over their range.  A key whose
-    # events come in bursts can leave a range with many more rows than the threshold:
-    # such ranges are cut again within their own bounds.  There are fewer of them than
-    # total / (2 * threshold), so the table describing them is small.
-    spark = df.sparkSession
-    ov_t = order_value(F.col(order[0]), tagged.schema[order[0]].dataType)
-    key_ddl = ", ".join(f"`{k}` {tagged.schema[k].dataType.simpleString()}" for k in keys)
-    while True:  # every cut narrows the range, so it ends when ranges are small enough or hold one value
-        oversized = (tagged.where("_ol_hot").groupBy(*keys, _B)
-                     .agg(F.count(F.lit(1)).alias("_ol_bn"), F.min(ov_t).alias("_ol_blo"),
-                          F.max(ov_t).alias("_ol_bhi"))
-                     .where((F.col("_ol_bn") > 2 * threshold) & (F.col("_ol_bhi") > F.col("_ol_blo")))
-                     .collect())
-        if not oversized:
-            break
-        refine = spark.createDataFrame(
-            [tuple(r) for r in oversized],
-            f"{key_ddl}, {_B} array<long>, _ol_bn long, _ol_blo double, _ol_bhi double",
-        ).withColumn("_ol_sub", F.ceil(F.col("_ol_bn") / F.lit(threshold)).cast("long"))
-        match = [tagged[k].eqNullSafe(refine[k]) for k in keys] + [tagged[_B] == refine[_B]]
-        sub = _uniform_bucket(ov_t, F.col("_ol_blo"), F.col("_ol_bhi"), F.col("_ol_sub"))
-        tagged = (tagged.join(F.broadcast(refine), match, "left")
-                  .select(*[tagged[c] for c in tagged.columns if c != _B],
-                          F.when(F.col("_ol_sub").isNull(), tagged[_B])
-                          .otherwise(F.concat(tagged[_B], F.array(sub))).alias(_B)))
-
-    # Local values within (key, bucket).  The edge markers tell first and last rows apart.
-    local_out = ScanOutputs(
-        position="_ol_pos" if outputs.position else None,
-        lead={**{f"_ol_ld_{o}": s for o, s in outputs.lead.items()}, "_ol_next_edge": "_ol_one"},
-        lag={**{f"_ol_lg_{o}": s for o, s in outputs.lag.items()}, "_ol_prev_edge": "_ol_one"},
-        running_sum={f"_ol_rs_{o}": s for o, s in outputs.running_sum.items()},
-        next_non_null={f"_ol_nn_{o}": s for o, s in outputs.next_non_null.items()},
-    )
-    tagged = tagged.withColumn("_ol_one", F.lit(1))
-    w = Window.partitionBy(*keys, _B).orderBy(*order)
-    w_rev = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).desc() for c in order])
-    local = _window_values(tagged, w, w_rev, order, local_out)
-
-    # Summaries of hot buckets: a few rows per hot key.
-    order_struct = F.struct(*[F.col(c) for c in order])
-    aggs = [F.count(F.lit(1)).alias("_ol_bn")]
-    if outputs.lead:
-        aggs.append(F.min(F.struct(order_struct.alias("o"),
-                                   F.struct(*[F.col(s).alias(o) for o, s in outputs.lead.items()]).alias("v")))
-                    .alias("_ol_first"))
-    if outputs.lag:
-        aggs.append(F.max(F.struct(order_struct.alias("o"),
-                                   F.struct(*[F.col(s).alias(o) for o, s in outputs.lag.items()]).alias("v")))
-                    .alias("_ol_last"))
-    for o, s in outputs.running_sum.items():
-        aggs.append(F.sum(F.coalesce(F.col(s), F.lit(0))).alias(f"_ol_bs_{o}"))
-    for o, s in outputs.next_non_null.items():
-        aggs.append(F.min(F.when(F.col(s).isNotNull(), F.struct(order_struct.alias("o"), F.col(s).alias("v"))))
-                    .alias(f"_ol_bf_{o}"))
-    summary = tagged.where("_ol_hot").groupBy(*keys, _B).agg(*aggs)
-
-    wb = Window.partitionBy(*keys).orderBy(_B)
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    wb_rev = Window.partitionBy(*keys).orderBy(F.col(_B).desc())
-    after = wb_rev.rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = [F.col(k) for k in keys] + [F.col(_B)]
-    carry_cols.append(F.coalesce(F.sum("_ol_bn").over(before), F.lit(0)).alias("_ol_c_pos"))
-    if outputs.lead:
-        carry_cols.append(F.lead("_ol_first").over(wb).getField("v").alias("_ol_c_next"))
-    if outputs.lag:
-        carry_cols.append(F.lag("_ol_last").over(wb).getField("v").alias("_ol_c_prev"))
-    for o in outputs.running_sum:
-        carry_cols.append(F.coalesce(F.sum(f"_ol_bs_{o}").over(before), F.lit(0)).alias(f"_ol_c_rs_{o}"))
-    for o in outputs.next_non_null:
-        carry_cols.append(F.last(F.col(f"_ol_bf_{o}").getField("v"), ignorenulls=True).over(after)
-                          .alias(f"_ol_c_nn_{o}"))
-    # At most (total / threshold + number of hot keys) rows: safe to broadcast.
-    carry = summary.select(*carry_cols)
-
-    joined = local.join(F.broadcast(carry), [local[k].eqNullSafe(carry[k]) for k in keys]
-                        + [local[_B] == carry[_B]], "left")
-    hot_row = F.col("_ol_hot")
-    result = [local[c] for c in df.columns]
-    if outputs.position:
-        result.append(F.when(hot_row, F.col("_ol_pos") + F.col("_ol_c_pos"))
-                      .otherwise(F.col("_ol_pos")).alias(outputs.position))
-    for o in outputs.lead:
-        result.append(F.when(hot_row & F.col("_ol_next_edge").isNull(), F.col("_ol_c_next").getField(o))
-                      .otherwise(F.col(f"_ol_ld_{o}")).alias(o))
-    for o in outputs.lag:
-        result.append(F.when(hot_row & F.col("_ol_prev_edge").isNull(), F.col("_ol_c_prev").getField(o))
-                      .otherwise(F.col(f"_ol_lg_{o}")).alias(o))
-    for o in outputs.running_sum:
-        result.append(F.when(hot_row, F.col(f"_ol_rs_{o}") + F.col(f"_ol_c_rs_{o}"))
-                      .otherwise(F.col(f"_ol_rs_{o}")).alias(o))
-    for o in outputs.next_non_null:
-        result.append(F.when(hot_row, F.coalesce(F.col(f"_ol_nn_{o}"), F.col(f"_ol_c_nn_{o}")))
-                      .otherwise(F.col(f"_ol_nn_{o}")).alias(o))
-    return joined.select(*result)
+def _values(sources: Mapping[str, str]) -> Column:
+    return F.struct(*[F.col(source).alias(out) for out, source in sources.items()])
+
+
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows stored in ranges of ``(keys, order)``; scans of them share one stored copy."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    rows: DataFrame
+    edge_rows: DataFrame  # those of ``rows`` whose key is the first or the last of its range
+
+    @classmethod
+    def store(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int | None = None) -> OrderedRows:
+        """Write ``df`` once to the shared checkpoint folder; Spark sizes the ranges unless their number is given."""
+        path = f"{new_work_dir(df.sparkSession, 'ordered-rows')}/rows"
+        cut = df.repartitionByRange(*([ranges] if ranges else []), *keys, *order)
+        cut.withColumn(_RANGE, F.spark_partition_id()).write.parquet(path)
+        rows = df.sparkSession.read.parquet(path)
+        key = F.struct(*keys)
+        ends = rows.groupBy(_RANGE).agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("_keys"))
+        ends = ends.select(_RANGE, F.explode("_keys").alias("_key")).select(_RANGE, "_key.*")
+        return cls(tuple(keys), tuple(order), rows, cls._join(rows, ends, keys, "left_semi"))
+
+    @staticmethod
+    def _join(rows: DataFrame, ends: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join on range and key; ``ends`` has at most two rows for each range, so it can be broadcast."""
+        on = [_RANGE, *keys]
+        ends = ends.withColumnsRenamed({c: f"_end_{c}" for c in on})
+        joined = rows.join(F.broadcast(ends), [F.col(c).eqNullSafe(F.col(f"_end_{c}")) for c in on], how)
+        return joined.drop(*[f"_end_{c}" for c in on])
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+        """Apply a row-by-row step, such as new columns."""
+        return replace(self, rows=step(self.rows), edge_rows=step(self.edge_rows))
+
+    def scan(self, outputs: ScanOutputs) -> OrderedRows:
+        """Add per-key ordered values to every row."""
+        carried = self._carried(outputs)
+        return self.map(lambda rows: self._add(rows, carried, outputs))
+
+    def result(self) -> DataFrame:
+        return self.rows.drop(_RANGE)
+
+    def _carried(self, outputs: ScanOutputs) -> DataFrame:
+        """What earlier and later ranges add to the first and the last key of each range."""
+        place = F.struct(*self.order)
+        sums = {out: F.sum(F.coalesce(F.col(source), F.lit(0))) for out, source in outputs.running_sum.items()}
+        summary = self.edge_rows.groupBy(_RANGE, *self.keys).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min_by(_values(outputs.lead), place).alias("_first"),
+            F.max_by(_values(outputs.lag), place).alias("_last"),
+            *[total.alias(f"_sum_{out}") for out, total in sums.items()],
+            *[F.min_by(source, F.when(F.col(source).isNotNull(), place)).alias(f"_later_{out}")
+              for out, source in outputs.next_non_null.items()])
+        by_range = Window.partitionBy(*self.keys).orderBy(_RANGE)
+        before = by_range.rowsBetween(Window.unboundedPreceding, -1)
+        after = by_range.rowsBetween(1, Window.unboundedFollowing)
+        return summary.select(
+            _RANGE, *self.keys,
+            F.sum("_n").over(before).alias("_n"),
+            F.lead("_first").over(by_range).alias("_first"),
+            F.lag("_last").over(by_range).alias("_last"),
+            *[F.sum(f"_sum_{out}").over(before).alias(f"_sum_{out}") for out in outputs.running_sum],
+            *[F.first(f"_later_{out}", ignorenulls=True).over(after).alias(f"_later_{out}") for out in outputs.next_non_null])
+
+    def _add(self, rows: DataFrame, carried: DataFrame, outputs: ScanOutputs) -> DataFrame:
+        forward = Window.partitionBy(_RANGE, *self.keys).orderBy(*self.order)
+        backward = Window.partitionBy(_RANGE, *self.keys).orderBy(*[F.desc(c) for c in self.order])
+        so_far = forward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        later = backward.rowsBetween(Window.unboundedPreceding, -1)  # a growing frame is cheaper than a shrinking one
+        # Values within the range, then what other ranges add to them.
+        local, total = {}, {}
+        if outputs.position:
+            local["_at"] = F.row_number().over(forward)
+            total[outputs.position] = F.col("_at") + F.coalesce("_n", F.lit(0).cast("long"))
+        if outputs.lead:
+            local["_next"] = F.lead(_values(outputs.lead)).over(forward)
+            total |= {out: F.coalesce("_next", "_first")[out] for out in outputs.lead}
+        if outputs.lag:
+            local["_previous"] = F.lag(_values(outputs.lag)).over(forward)
+            total |= {out: F.coalesce("_previous", "_last")[out] for out in outputs.lag}
+        for out, source in outputs.running_sum.items():
+            local[f"_run_{out}"] = F.sum(F.coalesce(F.col(source), F.lit(0))).over(so_far)
+            total[out] = F.col(f"_run_{out}") + F.coalesce(f"_sum_{out}", F.lit(0))
+        for out, source in outputs.next_non_null.items():
+            local[f"_near_{out}"] = F.last(source, ignorenulls=True).over(later)
+            total[out] = F.coalesce(f"_near_{out}", f"_later_{out}")
+        scanned = rows.select("*", *[value.alias(name) for name, value in local.items()])
+        return self._join(scanned, carried, self.keys, "left").select(
+            *rows.columns, *[value.alias(out) for out, value in total.items()])
+
+
+def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: ScanOutputs,
+                 ranges: int | None = None) -> DataFrame:
+    """Add per-key ordered values to every row of ``df``."""
+    return OrderedRows.store(df, keys, order, ranges).scan(outputs).result()

@@ -59,7 +59,7 @@ def test_edge_cases(spark):
 
 
 def test_edge_cases_with_split_keys(spark):
-    spec = dataclasses.replace(CUSTOMER_SPEC, hot_rows=1)
+    spec = dataclasses.replace(CUSTOMER_SPEC, ranges=20)
     for rows, want1, want2 in EDGE_CASES:
         assert scd2(spark, rows, spec) == sorted(want2, key=repr), rows
 
@@ -116,4 +116,4 @@ def test_random_feeds_match_model(spark, events):
     # Any order, and every event delivered twice, give the same answer.
     doubled = list(reversed(rows)) + rows
     assert scd1(spark, doubled) == want1
-    assert scd2(spark, doubled, dataclasses.replace(CUSTOMER_SPEC, hot_rows=2)) == want2
+    assert scd2(spark, doubled, dataclasses.replace(CUSTOMER_SPEC, ranges=10)) == want2

@@ -31,9 +31,9 @@ def brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("hot_rows, bursty", [(7, 0), (40, 0), (10_000, 0), (7, 1), (40, 1), (7, 2)])
-def test_split_scan_equals_brute_force(spark, hot_rows, bursty):
-    rnd = random.Random(hot_rows)
+@pytest.mark.parametrize("ranges, bursty", [(90, 0), (20, 0), (None, 0), (90, 1), (20, 1), (90, 2)])
+def test_split_scan_equals_brute_force(spark, ranges, bursty):
+    rnd = random.Random(ranges or 1)
     rows = []
     # One key holds most rows; a bursty key has most of them packed into a narrow range,
     # and a doubly bursty key has a burst inside the burst.
@@ -54,7 +54,7 @@ def test_split_scan_equals_brute_force(spark, hot_rows, bursty):
     df = df.withColumn("m", (df.v % 3 == 0).cast("int"))
     out = ordered_scan(df, ["k"], ["s"], ScanOutputs(position="pos", lead={"nxt": "s"}, lag={"prev_v": "v"},
                                                       running_sum={"run": "m"}, next_non_null={"later": "v"}),
-                       hot_rows=hot_rows)
+                       ranges=ranges)
     got = spark_rows(out.select("k", "s", "v", "pos", "nxt", "prev_v",
                                 out.run.cast("long").alias("run"), "later"))
     expected = brute_force(rows)
@@ -67,14 +67,14 @@ def test_split_scan_equals_brute_force(spark, hot_rows, bursty):
 def test_split_and_plain_agree_on_the_feed(spark, data_root, query, monkeypatch):
     tables_dir = os.path.join(data_root, "odd")
     plain = spark_rows(getattr(tables, query)(spark, tables_dir))
-    split_spec = dataclasses.replace(CUSTOMER_SPEC, hot_rows=25)
+    split_spec = dataclasses.replace(CUSTOMER_SPEC, ranges=40)
     monkeypatch.setattr(tables, "CUSTOMER_SPEC", split_spec)
     split = spark_rows(getattr(tables, query)(spark, tables_dir))
     assert_same_bag(split, plain)
 
 
 def test_split_history_has_no_overlaps(spark, data_root):
-    spec = dataclasses.replace(CUSTOMER_SPEC, hot_rows=25)
+    spec = dataclasses.replace(CUSTOMER_SPEC, ranges=40)
     hist = changes.apply_scd2(tables.customer_events(spark, os.path.join(data_root, "odd")), spec)
     rows = hist.select("customer_id", "__START_AT", "__END_AT").collect()
     by_key = defaultdict(list)
@@ -90,6 +90,6 @@ def test_split_history_has_no_overlaps(spark, data_root):
 def test_null_first_order_values_stay_first(spark):
     rows = [("h", None, 1), ("h", None, 2)] + [("h", s, 3) for s in range(50)]
     df = spark.createDataFrame(rows, "k string, s long, v int")
-    out = ordered_scan(df, ["k"], ["s", "v"], ScanOutputs(position="pos"), hot_rows=10)
+    out = ordered_scan(df, ["k"], ["s", "v"], ScanOutputs(position="pos"), ranges=8)
     got = {(r.s, r.v): r.pos for r in out.collect()}
     assert got[(None, 1)] == 1 and got[(None, 2)] == 2 and got[(0, 3)] == 3 and got[(49, 3)] == 52
