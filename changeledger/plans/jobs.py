@@ -21,9 +21,9 @@ from changeledger.operators.changes import ChangeSpec
 from changeledger.plans.presets import CUSTOMER_SPEC
 from changeledger.sources.json_files import infer_json_schema
 from changeledger.sources.schemas import CUSTOMER_COLUMNS, EVENT_SCHEMA
-from changeledger.sources.tables import read_if_exists, read_table_stream, register_table, repoint_table, write_append, write_overwrite
+from changeledger.sources.tables import read_if_exists, read_table_stream, register_table, write_append, write_overwrite
 from changeledger.streaming import bronze as bronze_stream
-from changeledger.streaming.scd import DimensionPaths, LatestStateStream, StatefulDimension
+from changeledger.streaming.scd import DimensionTable, LatestStateStream, StatefulDimension
 
 COMMENTS = {
     "bronze": "Raw customer change events, one row per delivered event, cast to the declared schema.",
@@ -55,9 +55,9 @@ class JobLayout:
     def silver_checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoints", "silver")
 
-    def silver(self, spark: SparkSession) -> str:
-        """Where the last finished batch left silver; ask again after every run."""
-        return DimensionPaths(self.dimension).published(spark)
+    def silver(self, spark: SparkSession) -> DataFrame | None:
+        """Silver as the last finished batch left it; ask again after every run."""
+        return DimensionTable(spark, self.dimension).silver()
 
     @property
     def gold(self) -> str:
@@ -74,7 +74,7 @@ def current_layout(spark: SparkSession, root: str) -> JobLayout:
 def refresh_gold(spark: SparkSession, layout: JobLayout, scd_type: int,
                  columns: list[str] = CUSTOMER_COLUMNS) -> DataFrame | None:
     """Recompute gold from silver and replace it."""
-    silver = read_if_exists(spark, layout.silver(spark))
+    silver = layout.silver(spark)
     if silver is None:
         return None
     gold = projections.gold_from_scd1(silver, columns) if scd_type == 1 else projections.gold_from_scd2(silver, columns)
@@ -96,7 +96,7 @@ def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_
     ``gold_every_batch``).  ``max_files_per_trigger`` bounds the landing files of a
     bronze batch, ``silver_files_per_trigger`` the bronze files of a silver one.  With a
     ``database`` the three layers are registered in the catalog with comments, and the
-    silver table follows every batch.
+    silver view follows every batch.
     """
     bronze_stream.ingest(spark, source_dir, layout.bronze, layout.bronze_checkpoint, schema=schema,
                          read_schema=read_schema, max_files_per_trigger=max_files_per_trigger, lenient=lenient)
@@ -114,7 +114,7 @@ def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_
             def step_and_publish(batch, batch_id):
                 inner(batch, batch_id)
                 if database:
-                    repoint_table(spark, database, "silver", layout.silver(spark))
+                    dim.table.register_silver(database, "silver", COMMENTS[f"silver_scd{scd_type}"])
                 if gold_every_batch:
                     refresh_gold(spark, layout, scd_type, list(spec.columns))
 
@@ -128,12 +128,11 @@ def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_
 
 
 def register_layers(spark: SparkSession, layout: JobLayout, scd_type: int, database: str) -> None:
-    silver_key = "silver_scd1" if scd_type == 1 else "silver_scd2"
-    for name, path, comment in (("bronze", layout.bronze, COMMENTS["bronze"]),
-                                ("silver", layout.silver(spark), COMMENTS[silver_key]),
-                                ("gold", layout.gold, COMMENTS["gold"])):
+    """Register bronze and gold as tables and silver as a view, with comments."""
+    for name, path in (("bronze", layout.bronze), ("gold", layout.gold)):
         if read_if_exists(spark, path) is not None:
-            register_table(spark, database, name, path, comment)
+            register_table(spark, database, name, path, COMMENTS[name])
+    DimensionTable(spark, layout.dimension).register_silver(database, "silver", COMMENTS[f"silver_scd{scd_type}"])
 
 
 def customer_job(spark: SparkSession, source_dir: str, root: str, scd_type: int, **options) -> DataFrame:

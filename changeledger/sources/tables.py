@@ -29,12 +29,10 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, com
     return f"`{database}`.`{name}`"
 
 
-def repoint_table(spark: SparkSession, database: str, name: str, path: str) -> None:
-    """Let a registered table read another folder; a name not registered yet stays so."""
-    table = f"`{safe_name(database)}`.`{safe_name(name)}`"
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(path)}")
-        spark.catalog.refreshTable(table)
+def register_view(spark: SparkSession, database: str, name: str, comment: str, query: str) -> None:
+    """Register a query as ``database.name``; an existing view switches to it at once."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{safe_name(database)}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{safe_name(database)}`.`{safe_name(name)}` COMMENT {_quote(comment)} AS {query}")
 
 
 def table_comment(spark: SparkSession, qualified: str) -> str | None:

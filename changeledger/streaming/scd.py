@@ -1,141 +1,164 @@
 """Type-1 and type-2 dimensions kept up to date across micro-batches.
 
-Published silver loses what a late event needs (deletes, and for type 1 the
-sequence), so each dimension keeps a *state* table next to it:
-
-* type 1: each key's winning event, with its sequence and delete flag;
-* type 2: every event after tie reduction, deletes included.
-
-Each micro-batch reads the previous state, recomputes only the keys the batch
-touches and writes the new state and silver.  State and silver alternate
-between two slots by batch parity: batch ``n`` reads slot ``(n-1) % 2`` and
-overwrites slot ``n % 2``, so a retried batch recomputes the same result from
-the same input, and a restart resumes from the committed batch.  Readers get the
-slot of the last finished batch, which stays whole until the batch after the next
-one is written, so silver is never missing or half written.  Keys the batch
-does not touch are carried over by an anti join; when a batch touches few keys
-adaptive execution broadcasts them and the state streams through without a
-shuffle.
+Published silver lacks what a late event needs (deletes, and for type 1 the
+sequence), so a dimension is stored with them and readers get a view of it:
+
+* type 1: each key's winning event;
+* type 2: every event after tie reduction, deletes included, with its interval.
+
+The rows lie in hash buckets of the key.  A micro-batch recomputes the keys it
+touches and rewrites only their buckets.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeledger.operators import changes
 from changeledger.operators.changes import DELETE_FLAG, ChangeSpec
-from changeledger.sources.tables import read_if_exists, write_append, write_overwrite
+from changeledger.sources.tables import read_if_exists, register_view, write_append
 
+#: Hash buckets of a new dimension.  A large one needs more, so that a bucket stays a few hundred MB.
+BUCKETS = 64
 
-@dataclass(frozen=True)
-class DimensionPaths:
-    root: str
+_BUCKET = "_bucket"
+_REST = "_rest"  # event columns that silver does not show
 
-    def state(self, batch_id: int) -> str:
-        return os.path.join(self.root, "state", f"slot={batch_id % 2}")
 
-    def silver(self, batch_id: int) -> str:
-        return os.path.join(self.root, "silver", f"slot={batch_id % 2}")
+class DimensionTable:
+    """Rows of a dimension, in two copies that batches write in turn.
 
-    def changed(self, batch_id: int) -> str:
-        """Winning events that a batch brought."""
-        return os.path.join(self.root, "changed", f"slot={batch_id % 2}")
+    A batch reads the copy of the batch before it and writes the other one, where only the buckets that
+    these two batches touched differ.  So a retried batch computes the same result from the same input, and
+    the copy of the last finished batch stays whole for its readers until the batch after the next one.
+    """
 
-    @property
-    def finished(self) -> str:
-        """A row for every batch whose silver is complete."""
-        return os.path.join(self.root, "finished")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _last_batch(self, before: int | None = None) -> Row | None:
+        finished = read_if_exists(self.spark, os.path.join(self.root, "finished"))
+        if finished is None:
+            return None
+        if before is not None:
+            finished = finished.where(F.col("batch_id") < before)
+        return finished.agg(F.max_by(F.struct("*"), "finished_at")).first()[0]
+
+    def _copy(self, number: int) -> str:
+        return os.path.join(self.root, "rows", f"copy-{number}")
+
+    def _rows(self, batch: Row) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(json.loads(batch["schema"]))).parquet(self._copy(batch["copy"]))
+
+    def silver(self) -> DataFrame | None:
+        """Silver as the last finished batch left it; None before the first one."""
+        batch = self._last_batch()
+        return None if batch is None else self._rows(batch).where(~F.col(DELETE_FLAG)).drop(DELETE_FLAG, _REST, _BUCKET)
+
+    def register_silver(self, database: str, name: str, comment: str) -> None:
+        """Let a view show silver as the last finished batch left it."""
+        batch = self._last_batch()
+        if batch is not None and read_if_exists(self.spark, self._copy(batch["copy"])) is not None:
+            columns = ", ".join(f"`{c}`" for c in self.silver().columns)
+            register_view(self.spark, database, name, comment,
+                          f"SELECT {columns} FROM parquet.`{self._copy(batch['copy'])}` WHERE NOT {DELETE_FLAG}")
+
+    def update(self, batch_id: int, touched: DataFrame, recompute: Callable[[DataFrame | None], DataFrame],
+               buckets: int = BUCKETS) -> None:
+        """Replace the rows of the ``touched`` keys by what ``recompute`` makes of their old ones.
+
+        A table keeps the number of buckets that it began with.
+        """
+        keys = touched.columns
+        last = self._last_batch(before=batch_id)
+        buckets = last["buckets"] if last else buckets
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        mine = [r[0] for r in touched.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
+        if last is None:
+            rows, changed = recompute(None).withColumn(_BUCKET, bucket), list(range(buckets))
+            written = changed
+        else:
+            changed, written = mine, sorted({*mine, *last["changed"]})
+            before = self._rows(last)
+            old = before.where(F.col(_BUCKET).isin(mine)).join(touched, keys, "left_semi")
+            kept = before.where(F.col(_BUCKET).isin(written)).join(touched, keys, "left_anti")
+            rows = kept.unionByName(recompute(old.drop(_BUCKET)).withColumn(_BUCKET, bucket))
+        copy = 1 - last["copy"] if last else 0
+        (rows.hint("rebalance", _BUCKET).write.mode("overwrite").partitionBy(_BUCKET)
+         .option("partitionOverwriteMode", "static" if len(written) == buckets else "dynamic").parquet(self._copy(copy)))
+        finished = self.spark.range(1).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("finished_at"),
+            F.lit(copy).alias("copy"), F.lit(buckets).alias("buckets"),
+            F.array(*map(F.lit, changed)).cast("array<int>").alias("changed"), F.lit(rows.schema.json()).alias("schema"))
+        write_append(finished.coalesce(1), os.path.join(self.root, "finished"))
+
+
+class _Dimension:
+    """What both kinds of streams share."""
+
+    def __init__(self, spark: SparkSession, spec: ChangeSpec, root: str, event_columns: Sequence[str], buckets: int = BUCKETS):
+        self.spark, self.spec, self.root, self.buckets = spark, spec, root, buckets
+        self.event_columns = list(event_columns)
+        self.table = DimensionTable(spark, root)
 
-    def published(self, spark: SparkSession) -> str:
-        """Silver as readers see it: the slot of the last finished batch."""
-        finished = read_if_exists(spark, self.finished)
-        last = finished.agg(F.max_by("batch_id", "finished_at")).first()[0] if finished is not None else None
-        return self.silver(last or 0)
+    def _events(self, rows: DataFrame) -> DataFrame:
+        events = changes.clean_events(rows.select(*self.event_columns), self.spec)
+        return events.withColumn(DELETE_FLAG, self.spec.is_delete())
 
-    def publish(self, spark: SparkSession, batch_id: int) -> None:
-        """Let readers see the silver of a batch."""
-        row = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("finished_at"))
-        write_append(row.coalesce(1), self.finished)
+    def silver(self) -> DataFrame | None:
+        return self.table.silver()
 
-    @property
-    def checkpoint(self) -> str:
-        return os.path.join(self.root, "checkpoint")
+    def _run(self, writer, checkpoint: str | None) -> int:
+        query = (writer.option("checkpointLocation", checkpoint or os.path.join(self.root, "checkpoint"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        return len(query.recentProgress)
 
 
-class StatefulDimension:
+class StatefulDimension(_Dimension):
     """Applies micro-batches of change events to a type-1 or type-2 dimension."""
 
     def __init__(self, spark: SparkSession, spec: ChangeSpec, root: str, scd_type: int,
-                 event_columns: list[str]):
+                 event_columns: Sequence[str], buckets: int = BUCKETS):
         if scd_type not in (1, 2):
             raise ValueError("scd_type must be 1 or 2")
-        self.spark, self.spec, self.scd_type = spark, spec, scd_type
-        self.paths = DimensionPaths(root)
-        self.event_columns = list(event_columns)
-
-    # --- per-batch work -------------------------------------------------------------
-
-    def _events(self, batch: DataFrame) -> DataFrame:
-        ev = changes.clean_events(batch.select(*self.event_columns), self.spec)
-        return ev.withColumn(DELETE_FLAG, self.spec.is_delete())
-
-    def _previous(self, batch_id: int, schema) -> tuple[DataFrame, DataFrame | None]:
-        empty = self.spark.createDataFrame([], schema)
-        if batch_id == 0:
-            return empty, None
-        state = read_if_exists(self.spark, self.paths.state(batch_id - 1), schema)
-        silver = read_if_exists(self.spark, self.paths.silver(batch_id - 1))
-        return (state if state is not None else empty), silver
+        super().__init__(spark, spec, root, event_columns, buckets)
+        self.scd_type = scd_type
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = self._events(batch).persist()  # read several times below, its source only once
         try:
-            self._update(events, batch_id)
+            self.table.update(batch_id, events.select(*self.spec.keys).distinct(),
+                              lambda old: self._recompute(events, old), self.buckets)
         finally:
             events.unpersist()
-        self.paths.publish(self.spark, batch_id)
-
-    def _update(self, events: DataFrame, batch_id: int) -> None:
-        state_schema = events.schema
-        state, silver = self._previous(batch_id, state_schema)
-        keys = list(self.spec.keys)
-        touched = events.select(*keys).distinct()
-        kept_state = state.join(touched, keys, "left_anti")
-        affected = state.join(touched, keys, "left_semi").unionByName(events)
+
+    def _recompute(self, events: DataFrame, old: DataFrame | None) -> DataFrame:
+        """Stored rows of keys from their new events and their old rows."""
+        spec = self.spec
+        if old is not None:
+            events = events.unionByName(old.select(*spec.columns, f"{_REST}.*", DELETE_FLAG))
+        shown = list(spec.columns)
         if self.scd_type == 1:
-            winners = changes.latest_per_key(affected, self.spec)
-            new_state = kept_state.unionByName(winners.select(*state.columns))
-            new_state.write.mode("overwrite").parquet(self.paths.state(batch_id))
-            current = self.spark.read.parquet(self.paths.state(batch_id))
-            versions = current.where(~F.col(DELETE_FLAG)).select(*self.spec.columns)
+            rows = changes.latest_per_key(events, spec)
         else:
-            reduced = changes.reduce_ties(affected, self.spec)
-            new_state = kept_state.unionByName(reduced.select(*state.columns))
-            new_state.write.mode("overwrite").parquet(self.paths.state(batch_id))
-            versions = changes.apply_scd2(reduced, self.spec)
-            if silver is not None:
-                versions = silver.join(touched, keys, "left_anti").unionByName(versions)
-        write_overwrite(versions, self.paths.silver(batch_id))
-
-    # --- running the stream -----------------------------------------------------------
+            rows = changes.version_intervals(events, spec, start=spec.start_column, end=spec.end_column)
+            shown += [spec.start_column, spec.end_column]
+        rest = F.struct(*[c for c in self.event_columns if c not in spec.columns]).alias(_REST)
+        return rows.select(*shown, DELETE_FLAG, rest)
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> int:
         """Process everything available on ``stream`` and stop; return the number of progress reports."""
-        query = (stream.writeStream.foreachBatch(self.apply)
-                 .option("checkpointLocation", checkpoint or self.paths.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        return len(query.recentProgress)
+        return self._run(stream.writeStream.foreachBatch(self.apply), checkpoint)
 
-    def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.published(self.spark))
 
-
-class LatestStateStream:
+class LatestStateStream(_Dimension):
     """A type-1 dimension whose per-key state lives in Spark's state store.
 
     The stream is aggregated with ``max(struct(sequence, delete flag, tie
@@ -143,46 +166,23 @@ class LatestStateStream:
     its checkpointed state store, touches only the keys of each micro-batch, and
     emits just the keys whose winner changed.  A late event older than the
     stored winner changes nothing; a delete stays in the state as a tombstone.
-    ``foreachBatch`` then publishes silver: the previous silver minus the changed
-    keys, plus those whose winner is not a delete.  Silver alternates between two
-    slots by batch parity, so a retried batch writes the same result.
     """
 
-    def __init__(self, spark: SparkSession, spec: ChangeSpec, root: str, event_columns: list[str]):
-        self.spark, self.spec = spark, spec
-        self.paths = DimensionPaths(root)
-        self.event_columns = list(event_columns)
-
     def winners(self, stream: DataFrame) -> DataFrame:
-        ev = changes.clean_events(stream.select(*self.event_columns), self.spec)
-        ev = ev.withColumn(DELETE_FLAG, self.spec.is_delete())
-        ranking = self.spec.ranking_columns(ev)
+        events = self._events(stream)
+        ranking = self.spec.ranking_columns(events)
         best = F.max(F.struct(F.col(self.spec.sequence_by), F.col(DELETE_FLAG), *[F.col(c) for c in ranking]))
-        return ev.groupBy(*self.spec.keys).agg(best.alias("_best"))
+        return events.groupBy(*self.spec.keys).agg(best.alias("_best"))
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
-        write_overwrite(changed, self.paths.changed(batch_id))  # used twice below, but the stateful step runs once
-        self._update(self.spark.read.parquet(self.paths.changed(batch_id)), batch_id)
-        self.paths.publish(self.spark, batch_id)
-
-    def _update(self, changed: DataFrame, batch_id: int) -> None:
-        keys = list(self.spec.keys)
-        rows = changed.select(*keys, *[F.col("_best").getField(c).alias(c)
-                                      for c in self.spec.columns if c not in keys],
-                              F.col("_best").getField(DELETE_FLAG).alias(DELETE_FLAG))
-        live = rows.where(~F.col(DELETE_FLAG)).select(*self.spec.columns)
-        previous = read_if_exists(self.spark, self.paths.silver(batch_id - 1)) if batch_id > 0 else None
-        if previous is not None:
-            live = previous.join(rows.select(*keys), keys, "left_anti").unionByName(live)
-        write_overwrite(live, self.paths.silver(batch_id))
+        keys = self.spec.keys
+        changed = changed.select(*[F.col(c) if c in keys else F.col("_best")[c].alias(c) for c in self.spec.columns],
+                                 F.col("_best")[DELETE_FLAG].alias(DELETE_FLAG)).persist()  # the stateful step runs once
+        try:
+            self.table.update(batch_id, changed.select(*keys), lambda old: changed, self.buckets)
+        finally:
+            changed.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> int:
         """Process everything available on ``stream`` and stop; return the number of progress reports."""
-        query = (self.winners(stream).writeStream.outputMode("update").foreachBatch(self.publish)
-                 .option("checkpointLocation", checkpoint or self.paths.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        return len(query.recentProgress)
-
-    def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.published(self.spark))
+        return self._run(self.winners(stream).writeStream.outputMode("update").foreachBatch(self.publish), checkpoint)

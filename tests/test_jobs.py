@@ -23,8 +23,9 @@ def test_type1_and_type2_jobs_on_golden_feed(spark, scratch):
     assert gold_set(g1) == GOLDEN_GOLD
     assert gold_set(g2) == GOLDEN_GOLD
     layout2 = jobs.JobLayout(os.path.join(scratch, "t2"))
-    assert history_set(spark.read.parquet(layout2.silver(spark))) == GOLDEN_HISTORY
+    assert history_set(layout2.silver(spark)) == GOLDEN_HISTORY
     assert spark.read.parquet(layout2.bronze).count() == 10
+    assert history_set(spark.table("golden_t2.silver")) == GOLDEN_HISTORY
     assert "type 2" in table_comment(spark, "golden_t2.silver")
     assert table_comment(spark, "golden_t1.bronze").startswith("Raw customer change events")
 
@@ -54,7 +55,7 @@ def test_late_and_redelivered_files_splice_history(spark, scratch):
     gold = jobs.customer_job(spark, landing, root, 2)
     assert gold_set(gold) == GOLDEN_GOLD
     layout = jobs.JobLayout(root)
-    assert history_set(spark.read.parquet(layout.silver(spark))) == GOLDEN_HISTORY
+    assert history_set(layout.silver(spark)) == GOLDEN_HISTORY
     assert spark.read.parquet(layout.bronze).count() == 15
 
 
@@ -90,7 +91,7 @@ def test_full_refresh_rebuilds_without_duplicates(spark, scratch):
     layout = jobs.full_refresh(spark, landing, root, 2)
     assert gold_set(spark.read.parquet(layout.gold)) == GOLDEN_GOLD
     assert spark.read.parquet(layout.bronze).count() == 10
-    assert history_set(spark.read.parquet(layout.silver(spark))) == GOLDEN_HISTORY
+    assert history_set(layout.silver(spark)) == GOLDEN_HISTORY
 
 
 def test_runs_after_a_refresh_continue_the_refreshed_tables(spark, scratch):

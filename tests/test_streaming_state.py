@@ -62,9 +62,35 @@ def test_state_store_type1_stream_over_files(spark, scratch):
     # Publishing the same changes for the same batch again gives the same silver.
     changed = dim.winners(batch(spark, GOLDEN[:5]))
     dim.publish(changed, 7)
-    first = {tuple(r) for r in spark.read.parquet(dim.paths.silver(7)).collect()}
+    first = {tuple(r) for r in dim.silver().collect()}
     dim.publish(changed, 7)
-    assert {tuple(r) for r in spark.read.parquet(dim.paths.silver(7)).collect()} == first
+    assert {tuple(r) for r in dim.silver().collect()} == first
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS, buckets=16)
+
+    def files():
+        return {os.path.join(folder, f) for folder, _, names in os.walk(os.path.join(dim.root, "rows", "copy-0"))
+                for f in names if f.startswith("part-")}
+
+    dim.apply(batch(spark, [(f"C{n:03d}", "Austin", "TX", "INSERT", 1) for n in range(100)]), 0)
+    before = files()
+    for batch_id in (1, 2):
+        dim.apply(batch(spark, [("C001", "Dallas", "TX", "UPDATE", 1 + batch_id)]), batch_id)
+    assert len(before) >= 16 and len({os.path.dirname(f) for f in files() ^ before}) == 1
+    assert dim.silver().count() == 102
+
+
+def test_events_without_keys_leave_silver_empty_and_versions_can_vanish(spark, scratch):
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
+    dim.apply(batch(spark, [(None, "Austin", "TX", "INSERT", 1)]), 0)
+    assert dim.silver().collect() == []
+    dim.apply(batch(spark, [("C001", "Austin", "TX", "INSERT", 1)]), 1)
+    assert dim.silver().count() == 1
+    for batch_id in (2, 3):  # a delete of the same sequence wins over the insert
+        dim.apply(batch(spark, [("C001", None, None, "DELETE", 1)]), batch_id)
+        assert dim.silver().collect() == []
 
 
 def test_readers_keep_their_silver_while_the_next_batch_is_written(spark, scratch):
@@ -90,14 +116,13 @@ def test_each_batch_reads_its_source_once(spark, scratch):
     assert read.value == len(GOLDEN)
 
 
-def test_registered_silver_follows_a_new_location(spark, scratch):
-    from changeledger.sources.tables import register_table, repoint_table, table_comment
+def test_registered_silver_follows_the_last_batch(spark, scratch):
+    from changeledger.sources.tables import table_comment
 
-    for n in (1, 2):
-        spark.range(n).write.parquet(os.path.join(scratch, str(n)))
-    repoint_table(spark, "repointing", "silver", os.path.join(scratch, "1"))  # not registered: nothing happens
-    register_table(spark, "repointing", "silver", os.path.join(scratch, "1"), "Numbers")
-    assert spark.table("repointing.silver").count() == 1
-    repoint_table(spark, "repointing", "silver", os.path.join(scratch, "2"))
-    assert spark.table("repointing.silver").count() == 2
-    assert table_comment(spark, "repointing.silver") == "Numbers"
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 1, EVENT_COLUMNS)
+    dim.table.register_silver("following", "silver", "Customers")  # no batch yet: nothing happens
+    for batch_id, n in ((0, 3), (1, 9)):
+        dim.apply(batch(spark, GOLDEN[:n]), batch_id)
+        dim.table.register_silver("following", "silver", "Customers")
+        assert {tuple(r) for r in spark.table("following.silver").collect()} == {tuple(r) for r in dim.silver().collect()}
+    assert table_comment(spark, "following.silver") == "Customers"
