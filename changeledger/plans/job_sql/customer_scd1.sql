@@ -1,14 +1,3 @@
--- Bronze: every line of the landing files, cast to seven strings and a bigint.
-CREATE TABLE {database}.bronze
-USING parquet
-COMMENT 'Raw customer change events, one row per delivered event, cast to the declared schema.'
-LOCATION '{root}/bronze'
-AS SELECT CAST(customer_id AS STRING) AS customer_id, CAST(first_name AS STRING) AS first_name,
-          CAST(last_name AS STRING) AS last_name, CAST(email AS STRING) AS email,
-          CAST(city AS STRING) AS city, CAST(state AS STRING) AS state,
-          CAST(operation AS STRING) AS operation, CAST(sequence_num AS BIGINT) AS sequence_num
-   FROM IDENTIFIER('json.`' || :source_path || '`');
-
 -- Silver, type 1: per customer the highest-sequence event; ties prefer a delete, then the greatest payload.
 CREATE TABLE {database}.silver
 USING parquet

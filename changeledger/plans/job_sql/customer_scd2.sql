@@ -1,22 +1,9 @@
--- Bronze: every line of the landing files, cast to seven strings and a bigint.
-CREATE TABLE {database}.bronze
+-- One event per customer and sequence; ties prefer a delete, then the greatest payload.  The events are
+-- cut into ranges of about equal size, so a customer with very many events spans several of them.
+CREATE TABLE {database}.ordered_events
 USING parquet
-COMMENT 'Raw customer change events, one row per delivered event, cast to the declared schema.'
-LOCATION '{root}/bronze'
-AS SELECT CAST(customer_id AS STRING) AS customer_id, CAST(first_name AS STRING) AS first_name,
-          CAST(last_name AS STRING) AS last_name, CAST(email AS STRING) AS email,
-          CAST(city AS STRING) AS city, CAST(state AS STRING) AS state,
-          CAST(operation AS STRING) AS operation, CAST(sequence_num AS BIGINT) AS sequence_num
-   FROM IDENTIFIER('json.`' || :source_path || '`');
-
--- Silver, type 2: one event per (customer, sequence), then each upsert opens a version
--- that the customer's next event closes; deletes only close.  Customers holding more than
--- a task's share of events are cut into sequence ranges, so no task sorts a whole hot
--- customer; the first event of the next range closes the last version of a range.
-CREATE TABLE {database}.silver
-USING parquet
-COMMENT 'Customer history (type 2): one row per version, valid on [__START_AT, __END_AT).'
-LOCATION '{root}/silver'
+COMMENT 'Customer change events after tie reduction, in numbered ranges of customer and sequence.'
+LOCATION '{root}/ordered_events'
 AS WITH reduced AS (
      SELECT customer_id, sequence_num,
             max(struct(operation <=> 'DELETE' AS is_delete, first_name, last_name, email, city, state,
@@ -24,37 +11,31 @@ AS WITH reduced AS (
      FROM {database}.bronze
      WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL
      GROUP BY customer_id, sequence_num),
-   threshold AS (
-     SELECT greatest(CAST(:min_split_rows AS BIGINT), CAST(ceil(count(*) / :split_parts) AS BIGINT)) AS split_rows
-     FROM reduced),
-   key_sizes AS (
-     SELECT customer_id, count(*) AS n, min(sequence_num) AS lo, max(sequence_num) AS hi
-     FROM reduced GROUP BY customer_id),
-   hot AS (
-     SELECT customer_id, lo, hi, CAST(ceil(n / (SELECT split_rows FROM threshold)) AS INT) AS ranges
-     FROM key_sizes
-     WHERE n > (SELECT split_rows FROM threshold)),
    ranged AS (
-     SELECT /*+ BROADCAST(h) */ r.*, h.customer_id IS NOT NULL AS hot,
-            CASE WHEN h.customer_id IS NULL THEN 0
-                 ELSE least(h.ranges - 1, CAST(floor((CAST(r.sequence_num AS DOUBLE) - h.lo)
-                                                     / (h.hi - h.lo + 1) * h.ranges) AS INT)) END AS seq_range
-     FROM reduced r LEFT JOIN hot h ON r.customer_id = h.customer_id),
-   closed_in_range AS (
-     SELECT *, lead(sequence_num) OVER (PARTITION BY customer_id, seq_range ORDER BY sequence_num) AS next_in_range
-     FROM ranged),
-   range_starts AS (
-     SELECT customer_id, seq_range, min(sequence_num) AS first_sequence
-     FROM ranged WHERE hot GROUP BY customer_id, seq_range),
-   carried AS (
-     SELECT customer_id, seq_range,
-            lead(first_sequence) OVER (PARTITION BY customer_id ORDER BY seq_range) AS next_range_start
-     FROM range_starts)
-   SELECT /*+ BROADCAST(c) */ l.customer_id, l.w.first_name, l.w.last_name, l.w.email, l.w.city, l.w.state,
-          l.sequence_num AS __START_AT, coalesce(l.next_in_range, c.next_range_start) AS __END_AT
-   FROM closed_in_range l
-   LEFT JOIN carried c ON l.customer_id = c.customer_id AND l.seq_range = c.seq_range
-   WHERE NOT l.w.is_delete;
+     SELECT /*+ REPARTITION_BY_RANGE(customer_id, sequence_num) */ * FROM reduced)
+   SELECT *, spark_partition_id() AS event_range FROM ranged;
+
+-- Silver, type 2: each upsert opens a version that the customer's next event closes; deletes only close.
+-- The next event of the last one in a range is the first of the following range, if it is the same customer's.
+CREATE TABLE {database}.silver
+USING parquet
+COMMENT 'Customer history (type 2): one row per version, valid on [__START_AT, __END_AT).'
+LOCATION '{root}/silver'
+AS WITH range_starts AS (
+     SELECT event_range, min(struct(customer_id, sequence_num)) AS first_event
+     FROM {database}.ordered_events GROUP BY event_range),
+   followed AS (
+     SELECT event_range, lead(first_event) OVER (ORDER BY event_range) AS following
+     FROM range_starts),
+   closed AS (
+     SELECT *, lead(sequence_num) OVER (PARTITION BY event_range, customer_id ORDER BY sequence_num) AS next_in_range
+     FROM {database}.ordered_events)
+   SELECT /*+ BROADCAST(f) */ e.customer_id, e.w.first_name, e.w.last_name, e.w.email, e.w.city, e.w.state,
+          e.sequence_num AS __START_AT,
+          coalesce(e.next_in_range,
+                   CASE WHEN f.following.customer_id = e.customer_id THEN f.following.sequence_num END) AS __END_AT
+   FROM closed e JOIN followed f ON e.event_range = f.event_range
+   WHERE NOT e.w.is_delete;
 
 -- Gold: business columns of the open versions.
 CREATE TABLE {database}.gold

@@ -78,8 +78,13 @@ def test_sql_jobs_equal_dataframe_jobs(spark, scratch):
     assert gold_set(g2) == GOLDEN_GOLD
     assert history_set(spark.table("sql_t2.silver")) == GOLDEN_HISTORY
     assert table_comment(spark, "sql_t1.gold").startswith("Current customers")
-    # Every customer with more than one event cut into sequence ranges gives the same history.
-    sql_jobs.run_sql_job(spark, "customer_scd2", landing, os.path.join(scratch, "s3"), "sql_t3", min_split_rows=1)
+    # With ranges of one or two events, customers span several ranges and have the same history.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sql_jobs.run_sql_job(spark, "customer_scd2", landing, os.path.join(scratch, "s3"), "sql_t3")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.table("sql_t3.ordered_events").select("event_range").distinct().count() > 4
     assert history_set(spark.table("sql_t3.silver")) == GOLDEN_HISTORY
 
 
@@ -111,3 +116,4 @@ def test_sql_job_takes_new_files_when_run_again(spark, scratch):
     sql_jobs.run_sql_job(spark, "customer_scd1", landing, root, "sql_again")
     write_feed(landing, "b.jsonl", GOLDEN[6:])
     assert gold_set(sql_jobs.run_sql_job(spark, "customer_scd1", landing, root, "sql_again")) == GOLDEN_GOLD
+    assert spark.table("sql_again.bronze").count() == len(GOLDEN)  # the first file is not read again
