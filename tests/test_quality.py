@@ -132,3 +132,17 @@ def test_rule_file_round_trip(tmp_path):
     path.write_text("- name: x\n  criticality: fatal\n  check: {function: is_not_null, arguments: {column: c}}\n")
     with pytest.raises(ValueError):
         quality.load_rules(str(path))
+
+
+def test_named_tables_get_named_outputs(spark, scratch):
+    from changeledger.plans.validation import validate_named_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS named_checks LOCATION '{scratch}'")
+    df = spark.createDataFrame([row(), row(cid=None, seq=2), row(email="not-an-email", seq=3)], COLS)
+    df.write.mode("overwrite").saveAsTable("named_checks.feed")
+    for run_id in ("r1", "r2"):
+        outs = validate_named_table(spark, "named_checks.feed", rules(BRONZE_RULES), run_id)
+    assert sorted(r.sequence_num for r in spark.table(outs.output).collect()) == [1, 3]
+    assert sorted(r.sequence_num for r in spark.table(outs.quarantine).collect()) == [2, 3]
+    found = {(r.run_id, r.value) for r in spark.table("named_checks.feed__dq_metrics").where("metric = 'input_rows'").collect()}
+    assert found == {("r1", 3), ("r2", 3)}
