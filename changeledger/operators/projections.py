@@ -35,11 +35,6 @@ def business_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.select(*(columns or CUSTOMER_COLUMNS))
 
 
-def exclude_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop envelope columns from a target."""
-    return df.drop(*columns)
-
-
 def current_rows(df: DataFrame, end_column: str = END_COLUMN) -> DataFrame:
     """Open versions of a type-2 table."""
     return df.where(F.col(end_column).isNull())

@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeledger.functions.columns import all_not_null
+
 CHECKS = ("is_not_null", "is_not_null_and_not_empty", "regex_match", "sql_expression", "is_unique")
 CRITICALITIES = ("error", "warn")
 ISSUE_TYPE = "array<struct<name:string,message:string>>"
@@ -236,6 +238,21 @@ def valid_rows(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.size(ERRORS) == 0).drop(ERRORS, WARNINGS)
 
 
+def valid_keyed_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Valid rows without a NULL in the columns of the set's one ``is_unique`` error rule.
+
+    Rows that are alone under their key come out of one aggregate, combined map-side, so repeated keys need
+    not be looked up by a join.
+    """
+    rules = check_rule_set(rules)
+    [unique] = [r for r in rules if r.function == "is_unique" and r.criticality == "error"]
+    values = F.struct(*[c for c in df.columns if c not in unique.columns])
+    alone = (df.where(all_not_null(unique.columns)).groupBy(*unique.columns)
+             .agg(F.count(F.lit(1)).alias("_n"), F.first(values).alias("_row")).where(F.col("_n") == 1))
+    rows = alone.select(*[F.col(c) if c in unique.columns else F.col("_row")[c].alias(c) for c in df.columns])
+    return valid_rows(annotate(rows, [r for r in rules if r.criticality == "error" and r is not unique]))
+
+
 def quarantined_rows(annotated: DataFrame) -> DataFrame:
     """Rows with any error or warning, keeping the rule metadata."""
     return annotated.where((F.size(ERRORS) + F.size(WARNINGS)) > 0)

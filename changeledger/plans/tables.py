@@ -129,18 +129,18 @@ def contact_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- gated application: only events that pass the bronze error rules -------------------
 
-def bronze_valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.valid_rows(quality.annotate(customer_events(spark, tables_dir), rules(BRONZE_RULES)))
+def _gated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.valid_keyed_rows(customer_events(spark, tables_dir), rules(BRONZE_RULES))
 
 
 def gated_scd1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-1 state from the events without bronze errors."""
-    return changes.apply_scd1(bronze_valid_events(spark, tables_dir), CUSTOMER_SPEC)
+    return changes.apply_scd1(_gated_events(spark, tables_dir), CUSTOMER_SPEC)
 
 
 def gated_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history from the events without bronze errors."""
-    return changes.apply_scd2(bronze_valid_events(spark, tables_dir), CUSTOMER_SPEC)
+    return changes.apply_scd2(_gated_events(spark, tables_dir), CUSTOMER_SPEC)
 
 
 # --- snapshots ------------------------------------------------------------------------

@@ -42,13 +42,6 @@ def table_comment(spark: SparkSession, qualified: str) -> str | None:
     return None
 
 
-def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A catalog table by name, or a Parquet folder by path."""
-    if "/" in name_or_path or ":" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.read.table(name_or_path)
-
-
 def read_table_stream(spark: SparkSession, path: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows appended to a Parquet table, as a stream (a file-sink table is read through its commit log)."""

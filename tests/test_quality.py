@@ -146,3 +146,12 @@ def test_named_tables_get_named_outputs(spark, scratch):
     assert sorted(r.sequence_num for r in spark.table(outs.quarantine).collect()) == [2, 3]
     found = {(r.run_id, r.value) for r in spark.table("named_checks.feed__dq_metrics").where("metric = 'input_rows'").collect()}
     assert found == {("r1", 3), ("r2", 3)}
+
+
+def test_valid_keyed_rows_equal_valid_rows_with_a_key(spark):
+    df = spark.createDataFrame([row(), row(seq=2), row(seq=2), row(seq=3), row(op="UPSERT", seq=3), row(cid="", seq=4),
+                                row(cid=None, seq=5), row(seq=None), row(op=None, email=None, seq=6)], COLS)
+    got = quality.valid_keyed_rows(df, rules(BRONZE_RULES))
+    want = quality.valid_rows(quality.annotate(df, rules(BRONZE_RULES))).where("customer_id is not null and sequence_num is not null")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert {r.sequence_num for r in got.collect()} == {1, 6}
