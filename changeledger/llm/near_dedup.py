@@ -7,9 +7,12 @@ full shingle sets.  Similar documents part at each step only as often as they di
 trees bring nearly every similar pair together in some small node: a pair with similarity 0.85 is missed by
 one level of eight trees about once in four million times.
 
-Documents with equal sets are one before the trees start, so copies cost nothing.  A node that never gets
-small holds documents that are nearly all alike; it is compared in blocks that share its smallest document.
-Verified links give the groups: connected components, named by their smallest id.
+Documents with equal sets are one before the trees start, so copies cost nothing.  A node that stays large is
+a crowd around some text, mostly its altered copies.  All of a crowd is compared with its centre, the document
+most like the others.  Whatever that leaves apart is then compared with the whole crowd, block by block in
+separate tasks, so every pair of a crowd meets or is linked already.  This costs little where one original
+explains the crowd, and grows with the number of documents that it does not explain.  Verified links give the
+groups: connected components, named by their smallest id.
 
 Rows: texts without words, NULL ones included, have no shingles and are linked with nothing; a text with
 fewer than five words is one shingle.  A row with a NULL id is linked with nothing and stays.  Rows that
@@ -36,10 +39,13 @@ TOKENS = 128
 TREES = 8
 #: Documents that a node compares exhaustively.
 NODE_SIZE = 2048
-#: Levels after which documents that still share a node count as alike.
+#: Levels after which documents that still share a large node are a crowd.  More levels would part similar pairs.
 LEVELS = 6
+#: Documents of a node, about, that tell what is typical of it.
+TYPICAL_OF = 256
 #: Pairs whose tokens agree less are not compared in full: 3.2 standard deviations below the threshold.
 TOKEN_MARGIN = 0.10
+LEAST_AGREEING = round(TOKENS * (SIMILARITY_PERCENT / 100 - TOKEN_MARGIN))
 
 _FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"
@@ -136,16 +142,18 @@ def components_of(adjacent: np.ndarray) -> np.ndarray:
 
 
 def _similar_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of documents in a node whose tokens agree enough for a full comparison."""
-    least = round(TOKENS * (SIMILARITY_PERCENT / 100 - TOKEN_MARGIN))
+    """Groups of documents in a node whose tokens agree enough for a full comparison.
+
+    Documents with the same ``label`` are linked already and not compared with each other.
+    """
     for node in _grouped(batches):
         ids = node.column(1).to_numpy()
         tokens = np.frombuffer(b"".join(node.column(2).to_pylist()), np.uint8).reshape(-1, TOKENS)
         agree = np.zeros((len(ids), len(ids)), np.uint8)
         for k in range(TOKENS):
             agree += tokens[:, k, None] == tokens[None, :, k]
-        np.fill_diagonal(agree, 0)
-        groups = components_of(agree >= least)
+        labels = node.column(3).to_numpy()
+        groups = components_of((agree >= LEAST_AGREEING) & (labels[:, None] != labels[None, :]))
         counts = np.bincount(groups, minlength=len(ids))
         member = counts[groups] > 1
         # The same documents meet in several trees; a name made of the members lets one group stand for all.
@@ -155,6 +163,22 @@ def _similar_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                                          names=["cluster", "doc_id"])
 
 
+def _typical(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent value of each token among some documents of a node."""
+    for node in _grouped(batches):
+        tokens = np.frombuffer(b"".join(node.column(1).to_pylist()), np.uint8).reshape(-1, TOKENS)
+        typical = np.array([np.bincount(tokens[:, k]).argmax() for k in range(TOKENS)], np.uint8)
+        yield pa.RecordBatch.from_arrays([node.column(0).chunk(0)[:1], pa.array([typical.tobytes()], pa.binary())], names=["node", "typical"])
+
+
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many tokens of a document are typical of its node."""
+    for batch in batches:
+        own, typical = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, TOKENS) for k in (2, 3))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array((own == typical).sum(axis=1))],
+                                         names=["node", "doc_id", "agreeing"])
+
+
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections of some sets."""
     n = len(sets)
@@ -195,34 +219,79 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids[to != ids]), pa.array(to[to != ids])], names=["a", "b"])
 
 
-def _small_nodes(documents: DataFrame, path: str, node_size: int, trees: int) -> DataFrame:
-    """Grow all trees level by level; returns ``node, doc_id`` of nodes with at most ``node_size`` documents."""
+def _nodes(documents: DataFrame, path: str, node_size: int, trees: int) -> tuple[DataFrame, DataFrame | None]:
+    """Grow all trees level by level.
+
+    Returns ``node, doc_id`` of nodes with at most ``node_size`` documents, and ``node, size, doc_id`` of those
+    that stay larger, if there are any.
+    """
     spark = documents.sparkSession
     roots = F.explode(F.array(*[F.lit(-1 - tree).cast("long") for tree in range(trees)]))
     rows = documents.select(roots.alias("node"), "doc_id", "tokens")
-    leaves = []
+    small, crowded = [], None
     for level in range(LEVELS):
         rows.mapInArrow(_branch, "node long, doc_id long").write.parquet(f"{path}/paths-{level}")
         paths = spark.read.parquet(f"{path}/paths-{level}")
-        paths.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("pivot")) \
-            .where("size > 1").write.parquet(f"{path}/nodes-{level}")
+        paths.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1").write.parquet(f"{path}/nodes-{level}")
         nodes = spark.read.parquet(f"{path}/nodes-{level}")
-        leaves.append(paths.join(nodes.where(F.col("size") <= node_size), "node").select("node", "doc_id"))
+        small.append(paths.join(nodes.where(F.col("size") <= node_size), "node").select("node", "doc_id"))
         large = nodes.where(F.col("size") > node_size)
         if large.isEmpty():
             break
         rows = paths.join(large, "node").select("node", "doc_id").join(documents, "doc_id").select("node", "doc_id", "tokens")
     else:
-        blocks = F.ceil(2 * F.col("size") / node_size)
-        block = lambda number: F.xxhash64("node", number).alias("node")
-        members = paths.join(large, "node").select(block(F.pmod(F.xxhash64("node", "doc_id"), blocks)), "doc_id")
-        pivots = (large.select("node", "pivot", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("number"))
-                  .select(block(F.col("number")), F.col("pivot").alias("doc_id")))
-        leaves.append(members.unionByName(pivots).distinct())
-    out = leaves[0]
-    for more in leaves[1:]:
+        crowded = paths.join(large, "node").select("node", "size", "doc_id")
+    out = small[0]
+    for more in small[1:]:
         out = out.unionByName(more)
-    return out
+    return out, crowded
+
+
+def _crowds(crowded: DataFrame, sketches: DataFrame, path: str) -> DataFrame:
+    """``centre, doc_id, agreeing`` of large nodes; nodes around the same centre are one crowd."""
+    spark = crowded.sparkSession
+    crowded.join(sketches.hint("merge"), "doc_id").select("node", "size", "doc_id", "sketch").write.parquet(f"{path}/crowded")
+    members = spark.read.parquet(f"{path}/crowded")
+    some = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / TYPICAL_OF)) == 0
+    typical = (members.where(some).select("node", "sketch").repartition("node").sortWithinPartitions("node")
+               .mapInArrow(_typical, "node long, typical binary"))
+    (members.join(typical, "node").select("node", "doc_id", "sketch", "typical")
+     .mapInArrow(_agreement, "node long, doc_id long, agreeing long").write.parquet(f"{path}/agreement"))
+    agreement = spark.read.parquet(f"{path}/agreement")
+    centres = agreement.groupBy("node").agg(F.max(F.struct("agreeing", (-F.col("doc_id")).alias("id"))).alias("most"))
+    (agreement.join(centres.select("node", (-F.col("most.id")).alias("centre")), "node")
+     .groupBy("centre", "doc_id").agg(F.max("agreeing").alias("agreeing")).write.parquet(f"{path}/crowds"))
+    return spark.read.parquet(f"{path}/crowds")
+
+
+def _around_centres(crowds: DataFrame, node_size: int) -> DataFrame:
+    """Clusters of a crowd's centre and some documents like it."""
+    like = crowds.where((F.col("agreeing") >= LEAST_AGREEING) & (F.col("doc_id") != F.col("centre")))
+    blocks = like.groupBy("centre").agg(F.ceil(2 * F.count(F.lit(1)) / node_size).alias("blocks"))
+    placed = like.join(blocks, "centre").select(
+        F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("cluster"), "centre", "doc_id")
+    return placed.select("cluster", "doc_id").unionByName(placed.select("cluster", F.col("centre").alias("doc_id")).distinct())
+
+
+def _apart_in_crowds(crowds: DataFrame, groups: DataFrame, node_size: int) -> DataFrame:
+    """``node, doc_id, label``: blocks in which every pair of a crowd meets that ``groups`` has not linked.
+
+    Documents outside the largest group of a crowd meet all of the crowd.
+    """
+    labelled = (crowds.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("centre", "doc_id", F.coalesce("component", "doc_id").alias("label")))
+    sizes = labelled.groupBy("centre", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("centre").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("largest"))
+    blocks = lambda n: F.ceil(2 * n / node_size)
+    sizes = sizes.where(F.col("size") > F.col("largest.n")).select(
+        "centre", F.col("largest.label").alias("main"), blocks(F.col("size")).alias("all"),
+        blocks(F.col("size") - F.col("largest.n")).alias("others"))
+    members = labelled.join(sizes, "centre")
+    place = lambda count: F.pmod(F.xxhash64("doc_id"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    whole = members.select("centre", "doc_id", "label", place("all").alias("block"), every("others").alias("other"))
+    apart = members.where("label <> main").select("centre", "doc_id", "label", every("all").alias("block"), place("others").alias("other"))
+    return whole.unionByName(apart).select(F.xxhash64("centre", "block", "other").alias("node"), "doc_id", "label").distinct()
 
 
 def near_duplicates(docs: DataFrame, node_size: int = NODE_SIZE, trees: int = TREES) -> DataFrame:
@@ -244,16 +313,29 @@ def near_duplicates(docs: DataFrame, node_size: int = NODE_SIZE, trees: int = TR
     documents = sets.select("doc_id", "tokens")
 
     sketches = documents.mapInArrow(_sketch, "doc_id long, sketch binary")
-    clusters = (_small_nodes(documents, path, node_size, trees).join(sketches.hint("merge"), "doc_id").select("node", "doc_id", "sketch")
-                .repartition("node").sortWithinPartitions("node")
-                .mapInArrow(_similar_in_nodes, "cluster long, doc_id long").distinct())
-    clusters.write.parquet(f"{path}/clusters")
-    # A broadcast would serve small inputs only; the merge join is the same plan at every size.
-    (spark.read.parquet(f"{path}/clusters").join(texts.hint("merge"), "doc_id").select("cluster", "doc_id", "text")
-     .repartition("cluster").sortWithinPartitions("cluster")
-     .mapInArrow(_verify, "a long, b long").write.parquet(f"{path}/links"))
-
-    groups = connected_components(spark.read.parquet(f"{path}/links"), f"{path}/groups")
+
+    def verified(clusters: DataFrame, name: str) -> DataFrame:
+        clusters.write.parquet(f"{path}/{name}-clusters")
+        # A broadcast would serve small inputs only; the merge join is the same plan at every size.
+        (spark.read.parquet(f"{path}/{name}-clusters").join(texts.hint("merge"), "doc_id").select("cluster", "doc_id", "text")
+         .repartition("cluster").sortWithinPartitions("cluster")
+         .mapInArrow(_verify, "a long, b long").write.parquet(f"{path}/{name}-links"))
+        return spark.read.parquet(f"{path}/{name}-links")
+
+    nodes, crowded = _nodes(documents, path, node_size, trees)
+    nodes = nodes.withColumn("label", F.col("doc_id"))
+    links = None
+    if crowded is not None:
+        crowds = _crowds(crowded, sketches, path)
+        links = verified(_around_centres(crowds, node_size), "centre")
+        nodes = nodes.unionByName(_apart_in_crowds(crowds, connected_components(links, f"{path}/centre-groups"), node_size))
+    similar = (nodes.join(sketches.hint("merge"), "doc_id").select("node", "doc_id", "sketch", "label")
+               .repartition("node").sortWithinPartitions("node")
+               .mapInArrow(_similar_in_nodes, "cluster long, doc_id long").distinct())
+    found = verified(similar, "node")
+    links = found if links is None else links.unionByName(found)
+
+    groups = connected_components(links, f"{path}/groups")
     (sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
      .select("n_shingles", "set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id"))
      .write.parquet(f"{path}/set-groups"))

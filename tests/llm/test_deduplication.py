@@ -93,6 +93,15 @@ def test_near_duplicates(spark, texts, node_size):
         (i, len(sets[i]), groups[i], groups[i] == i) for i in range(len(texts))]
 
 
+def test_altered_copies_are_linked_through_an_original_with_any_id(spark):
+    base, words = prose(5, 300), random.Random(6)
+    # Each copy alters its own four places: about 0.88 like the original, and less than 0.85 like another copy.
+    copies = [" ".join(f"{w}{k}" if p in places else w for p, w in enumerate(base))
+              for k in range(400) for places in [set(words.sample(range(10, 290), 4))]]
+    rows = near_dedup.near_duplicates(table(spark, [*copies, " ".join(base)]), node_size=32).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 def removed_by_brute_force(texts):
     words, first = [(t or "").split() for t in texts], {}
     for i, w in enumerate(words):
