@@ -281,7 +281,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 def remove_phrases(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without those that hold a benchmark phrase; all columns stay.
 
-    Rows whose id is NULL, or shared with a contaminated row, follow that id.
+    Every row is judged by its text, named by a hash, so ids may be NULL or repeat.
     """
-    leaking = benchmark_hits(docs, benchmark, window).where(F.size("spans") > 0).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking_id"]), "left_anti")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaking = benchmark_hits(texts, benchmark, window).where(F.size("spans") > 0).select(F.col("doc_id").alias("leaking_text")).distinct()
+    return docs.join(leaking, F.xxhash64(docs["text"]) == leaking["leaking_text"], "left_anti")

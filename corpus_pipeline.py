@@ -9,17 +9,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeledger.llm import bpe, decontamination, exact_dedup, near_dedup, quality
 from changeledger.session import new_work_dir
 
 
-def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that are decided to stay; of rows that repeat an id, one."""
-    stays = decisions.where("kept").select(F.col("doc_id").alias("staying_id")).distinct()
-    return docs.join(stays.hint("merge"), docs["doc_id"].eqNullSafe(stays["staying_id"]), "left_semi").dropDuplicates(["doc_id"])
+def _digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def _only(docs: DataFrame, stays: DataFrame) -> DataFrame:
+    """The documents whose id and text are in ``stays`` (``staying_id, staying_text``), each of them once.
+
+    Ids may be NULL or repeat, so an id alone does not tell which row is meant.
+    """
+    rows = docs.withColumn("text_digest", _digest())
+    same = rows["doc_id"].eqNullSafe(stays["staying_id"]) & (rows["text_digest"] == stays["staying_text"])
+    return rows.join(stays.distinct().hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "text_digest"]).drop("text_digest")
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +38,20 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents with the same text."""
-    return _only(docs, exact_dedup.exact_duplicates(docs))
+    decisions = exact_dedup.exact_duplicates(docs).where("kept")
+    return _only(docs, decisions.select(F.col("doc_id").alias("staying_id"), F.col("text_sha256").alias("staying_text")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs))
+    """Keep one document of every group of near duplicates, the one with the smallest id.
+
+    Groups are made of texts, named by a hash, so that rows with a NULL or repeated id are judged by their own.
+    """
+    key = F.xxhash64("text")
+    groups = near_dedup.near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    rows = docs.select(key.alias("key"), F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", _digest().alias("text")).alias("row"))
+    first = rows.join(groups, "key").groupBy("component_id").agg(F.min("row").alias("row"))
+    return _only(docs, first.select(F.col("row.doc_id").alias("staying_id"), F.col("row.text").alias("staying_text")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
