@@ -22,6 +22,7 @@ repeat an id share its group.  An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from changeledger.llm.words import SPACED_FOLDED, Words, mix, scan_texts, shingl
 from changeledger.session import new_work_dir
 
 SHINGLE_WORDS = 5
-#: Documents are linked from this share of common shingles, in percent of all shingles of the two.
+#: Documents are linked from this share of common shingles on, in percent of all shingles of the two, unless told otherwise.
 SIMILARITY_PERCENT = 85
 TOKENS = 128
 TREES = 8
@@ -43,9 +44,8 @@ NODE_SIZE = 2048
 LEVELS = 6
 #: Documents of a node, about, that tell what is typical of it.
 TYPICAL_OF = 256
-#: Pairs whose tokens agree less are not compared in full: 3.2 standard deviations below the threshold.
-TOKEN_MARGIN = 0.10
-LEAST_AGREEING = round(TOKENS * (SIMILARITY_PERCENT / 100 - TOKEN_MARGIN))
+#: Pairs whose tokens agree so many standard deviations less than the threshold are not compared in full.
+TOKEN_MARGIN = 3.2
 
 _FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"
@@ -82,7 +82,13 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(tokens, pa.binary())], names=["doc_id", "n_shingles", "set_a", "set_b", "tokens"])
 
 
-def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _least_agreeing(similarity: int) -> int:
+    """Tokens that two documents have in common if they may be similar."""
+    share = similarity / 100
+    return round(TOKENS * share - TOKEN_MARGIN * (TOKENS * share * (1 - share)) ** 0.5)
+
+
+def _branch(similarity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send documents from their nodes to children, one or two each: 1 / threshold on average."""
     for batch in batches:
         if not batch.num_rows:
@@ -92,7 +98,7 @@ def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.arange(len(nodes))
         chosen = (nodes % np.uint64(TOKENS)).astype(np.int64)
         children = mix(nodes ^ (tokens[rows, chosen].astype(np.uint64) << np.uint64(7) | chosen.astype(np.uint64)))
-        twice = (nodes >> np.uint64(32)) % np.uint64(1000) < round(1000 * (100 / SIMILARITY_PERCENT - 1))
+        twice = (nodes >> np.uint64(32)) % np.uint64(1000) < round(1000 * (100 / similarity - 1))
         other = ((nodes >> np.uint64(16)) % np.uint64(TOKENS)).astype(np.int64)
         again = np.flatnonzero(twice & (other != chosen))
         more = mix(nodes[again] ^ (tokens[again, other[again]].astype(np.uint64) << np.uint64(7) | other[again].astype(np.uint64)))
@@ -141,11 +147,12 @@ def components_of(adjacent: np.ndarray) -> np.ndarray:
         labels = fresh
 
 
-def _similar_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar_in_nodes(similarity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of documents in a node whose tokens agree enough for a full comparison.
 
     Documents with the same ``label`` are linked already and not compared with each other.
     """
+    least = _least_agreeing(similarity)
     for node in _grouped(batches):
         ids = node.column(1).to_numpy()
         tokens = np.frombuffer(b"".join(node.column(2).to_pylist()), np.uint8).reshape(-1, TOKENS)
@@ -153,7 +160,7 @@ def _similar_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for k in range(TOKENS):
             agree += tokens[:, k, None] == tokens[None, :, k]
         labels = node.column(3).to_numpy()
-        groups = components_of((agree >= LEAST_AGREEING) & (labels[:, None] != labels[None, :]))
+        groups = components_of((agree >= least) & (labels[:, None] != labels[None, :]))
         counts = np.bincount(groups, minlength=len(ids))
         member = counts[groups] > 1
         # The same documents meet in several trees; a name made of the members lets one group stand for all.
@@ -201,7 +208,7 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(similarity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link the documents of each cluster on their full sets; every document points to its smallest partner."""
     for cluster in _grouped(batches):
         table = cluster.combine_chunks().to_batches()[0]
@@ -211,7 +218,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = common_shingles(sets)
         sizes = np.array([len(s) for s in sets])
         either = sizes[:, None] + sizes[None, :] - common
-        linked = (100 * common >= SIMILARITY_PERCENT * either) & (common > 0)
+        linked = (100 * common >= similarity * either) & (common > 0)
         groups = components_of(linked)
         smallest = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(smallest, groups, ids)
@@ -219,7 +226,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids[to != ids]), pa.array(to[to != ids])], names=["a", "b"])
 
 
-def _nodes(documents: DataFrame, path: str, node_size: int, trees: int) -> tuple[DataFrame, DataFrame | None]:
+def _nodes(documents: DataFrame, path: str, node_size: int, trees: int, similarity: int) -> tuple[DataFrame, DataFrame | None]:
     """Grow all trees level by level.
 
     Returns ``node, doc_id`` of nodes with at most ``node_size`` documents, and ``node, size, doc_id`` of those
@@ -230,7 +237,7 @@ def _nodes(documents: DataFrame, path: str, node_size: int, trees: int) -> tuple
     rows = documents.select(roots.alias("node"), "doc_id", "tokens")
     small, crowded = [], None
     for level in range(LEVELS):
-        rows.mapInArrow(_branch, "node long, doc_id long").write.parquet(f"{path}/paths-{level}")
+        rows.mapInArrow(partial(_branch, similarity), "node long, doc_id long").write.parquet(f"{path}/paths-{level}")
         paths = spark.read.parquet(f"{path}/paths-{level}")
         paths.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1").write.parquet(f"{path}/nodes-{level}")
         nodes = spark.read.parquet(f"{path}/nodes-{level}")
@@ -264,9 +271,9 @@ def _crowds(crowded: DataFrame, sketches: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/crowds")
 
 
-def _around_centres(crowds: DataFrame, node_size: int) -> DataFrame:
+def _around_centres(crowds: DataFrame, node_size: int, similarity: int) -> DataFrame:
     """Clusters of a crowd's centre and some documents like it."""
-    like = crowds.where((F.col("agreeing") >= LEAST_AGREEING) & (F.col("doc_id") != F.col("centre")))
+    like = crowds.where((F.col("agreeing") >= _least_agreeing(similarity)) & (F.col("doc_id") != F.col("centre")))
     blocks = like.groupBy("centre").agg(F.ceil(2 * F.count(F.lit(1)) / node_size).alias("blocks"))
     placed = like.join(blocks, "centre").select(
         F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("cluster"), "centre", "doc_id")
@@ -294,9 +301,11 @@ def _apart_in_crowds(crowds: DataFrame, groups: DataFrame, node_size: int) -> Da
     return whole.unionByName(apart).select(F.xxhash64("centre", "block", "other").alias("node"), "doc_id", "label").distinct()
 
 
-def near_duplicates(docs: DataFrame, node_size: int = NODE_SIZE, trees: int = TREES) -> DataFrame:
+def near_duplicates(docs: DataFrame, node_size: int = NODE_SIZE, trees: int = TREES,
+                    similarity: int = SIMILARITY_PERCENT) -> DataFrame:
     """The group of every document: ``doc_id, n_shingles, component_id, kept``.
 
+    Documents are linked if they share ``similarity`` percent of their shingles.
     ``component_id`` is the smallest id that links lead to, and the document with that id stays.
     """
     spark = docs.sparkSession
@@ -319,19 +328,19 @@ def near_duplicates(docs: DataFrame, node_size: int = NODE_SIZE, trees: int = TR
         # A broadcast would serve small inputs only; the merge join is the same plan at every size.
         (spark.read.parquet(f"{path}/{name}-clusters").join(texts.hint("merge"), "doc_id").select("cluster", "doc_id", "text")
          .repartition("cluster").sortWithinPartitions("cluster")
-         .mapInArrow(_verify, "a long, b long").write.parquet(f"{path}/{name}-links"))
+         .mapInArrow(partial(_verify, similarity), "a long, b long").write.parquet(f"{path}/{name}-links"))
         return spark.read.parquet(f"{path}/{name}-links")
 
-    nodes, crowded = _nodes(documents, path, node_size, trees)
+    nodes, crowded = _nodes(documents, path, node_size, trees, similarity)
     nodes = nodes.withColumn("label", F.col("doc_id"))
     links = None
     if crowded is not None:
         crowds = _crowds(crowded, sketches, path)
-        links = verified(_around_centres(crowds, node_size), "centre")
+        links = verified(_around_centres(crowds, node_size, similarity), "centre")
         nodes = nodes.unionByName(_apart_in_crowds(crowds, connected_components(links, f"{path}/centre-groups"), node_size))
     similar = (nodes.join(sketches.hint("merge"), "doc_id").select("node", "doc_id", "sketch", "label")
                .repartition("node").sortWithinPartitions("node")
-               .mapInArrow(_similar_in_nodes, "cluster long, doc_id long").distinct())
+               .mapInArrow(partial(_similar_in_nodes, similarity), "cluster long, doc_id long").distinct())
     found = verified(similar, "node")
     links = found if links is None else links.unionByName(found)
 

@@ -16,6 +16,10 @@ from changeledger.llm import bpe, decontamination, exact_dedup, near_dedup, qual
 from changeledger.session import new_work_dir
 
 
+#: Documents that share this part of their shingles, in percent, are near copies.
+NEAR_PERCENT = 80
+
+
 def _digest() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")), 256)
 
@@ -48,7 +52,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Groups are made of texts, named by a hash, so that rows with a NULL or repeated id are judged by their own.
     """
     key = F.xxhash64("text")
-    groups = near_dedup.near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    groups = (near_dedup.near_duplicates(docs.select(key.alias("doc_id"), "text"), similarity=NEAR_PERCENT)
+              .select(F.col("doc_id").alias("key"), "component_id").distinct())
     rows = docs.select(key.alias("key"), F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", _digest().alias("text")).alias("row"))
     first = rows.join(groups, "key").groupBy("component_id").agg(F.min("row").alias("row"))
     return _only(docs, first.select(F.col("row.doc_id").alias("staying_id"), F.col("row.text").alias("staying_text")))

@@ -31,6 +31,13 @@ def test_near_dedup_judges_rows_by_id_and_text(spark):
     assert len(found) == 4 and {(None, b), (7, c), (3, d + " end")} < set(found)
 
 
+def test_near_dedup_drops_copies_from_four_fifths_on(spark):
+    words = prose(1, 204).split()  # 200 shingles
+    copy = " ".join([*words[:-18], *prose(2, 18).split()])  # 182 of them in common: 182 / 218 = 0.83
+    docs = table(spark, [(1, " ".join(words), "x"), (2, copy, "x")])
+    assert kept(corpus_pipeline.drop_near_copies(spark, docs, "")) == [(1, " ".join(words))]
+
+
 def test_decontamination_judges_rows_by_text(spark, scratch):
     a, b, c = map(prose, range(3))
     spark.createDataFrame([("item", a)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
