@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeledger.llm.words import ALPHANUMERIC_FOLDED, Words, scan_texts, small_batches, text_column
+from changeledger.session import new_work_dir
 
 #: Words in a phrase.
 WINDOW = 10
@@ -33,7 +34,7 @@ BENCHMARK_BYTES = 16 << 20
 #: Every so many positions of a shard keep their place in it.
 SAMPLE_EVERY = 8
 
-_HITS = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+_HITS = "row long, doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
 
 class WaveletMatrix:
@@ -233,8 +234,8 @@ def _searcher(shared):
                     spans[words.row + doc] = _merged(begin, begin + widths[mine])
                     items[words.row + doc] = [phrases.item_ids[i] for i in np.unique(found[mine])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words), pa.array(spans, spans_type), pa.array(items, pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "spans", "items"])
+                [batch.column(0), batch.column(1), pa.array(n_words), pa.array(spans, spans_type), pa.array(items, pa.list_(pa.string()))],
+                names=["row", "doc_id", "n_words", "spans", "items"])
 
     return search
 
@@ -256,26 +257,30 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """Where documents hold benchmark phrases: ``doc_id, n_words, spans, items``.
 
     ``spans`` are word positions, ends exclusive.  The phrases go to every task, so their size is checked
-    first: a benchmark above ``benchmark_bytes`` is searched in several passes, whose results are merged.
+    first: a benchmark above ``benchmark_bytes`` is searched in several passes, whose results are merged by row.
     """
     spark = docs.sparkSession
     rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(total / benchmark_bytes))
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if passes > 1:  # stored, so that a row has the same number in every pass
+        path = f"{new_work_dir(spark, 'numbered-texts')}/texts"
+        texts.write.parquet(path)
+        texts = spark.read.parquet(path)
     found = []
     for k in range(passes):
         block = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         phrases = Phrases.of([(r["item_id"], r["text"]) for r in block.collect()], window)
         found.append(texts.mapInArrow(_searcher(spark.sparkContext.broadcast(phrases)), _HITS))
     if passes == 1:
-        return found[0]
+        return found[0].drop("row")
     merged = found[0]
     for other in found[1:]:
         merged = merged.unionByName(other)
-    return merged.groupBy("doc_id", "n_words").agg(
+    return merged.groupBy("row", "doc_id", "n_words").agg(
         merge_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).drop("row")
 
 
 def remove_phrases(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -68,6 +68,15 @@ def test_benchmark_phrases_are_found_where_they_stand(spark, benchmark_bytes):
     assert decontamination.benchmark_hits(table(spark, []), benchmark).count() == 0
 
 
+def test_rows_with_the_same_id_are_reported_each_in_any_number_of_passes(spark):
+    first, second = (" ".join(prose(s, 12)) for s in (71, 72))
+    docs = spark.createDataFrame([(None, first), (None, second), (None, second), (4, first), (4, second)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", first), ("b", second)], "item_id string, text string")
+    found = [sorted((r.doc_id or 0, *r["items"]) for r in decontamination.benchmark_hits(docs, benchmark, benchmark_bytes=size).collect())
+             for size in (1 << 20, 20)]
+    assert found == [[(0, "a"), (0, "b"), (0, "b"), (4, "a"), (4, "b")]] * 2
+
+
 def test_secrets(spark):
     """The credentials are made up for the test."""
     key = "q7Zr2LxVb94TnKc81WmYs5Jd0HfGpE3u"
