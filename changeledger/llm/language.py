@@ -4,8 +4,8 @@ Known words score by their log frequency in each language.  A word that training
 of its letters the longest known character n-gram counts, from four letters down to one.  A text gets the
 language with the highest sum, and its probability against the others.
 
-The model is fitted on a bounded sample of labelled documents, chosen by a hash of their ids, and keeps a
-bounded number of words and n-grams.  Prediction reads whole texts and nothing else.
+The model is fitted on a bounded sample of the labelled documents of each language, chosen by a hash, so rare
+languages are learned too.  It keeps a bounded number of words and n-grams.  Prediction reads whole texts and nothing else.
 
 Rows: a text that is NULL, empty or without letters is ``und`` with score 0, and so is every text if nothing
 was labelled.  Ids may repeat or be NULL.  Rows with a NULL language or text teach nothing.  An empty table
@@ -28,7 +28,7 @@ from changeledger.llm.words import small_batches
 from changeledger.session import new_work_dir
 
 UNKNOWN = "und"
-#: Labelled documents that the model is fitted on, about.
+#: Labelled documents of each language that the model is fitted on, about; all of them if there are fewer.
 SAMPLE_DOCUMENTS = 8_000
 KNOWN_WORDS = 50_000
 KNOWN_GRAMS = 50_000
@@ -72,13 +72,13 @@ def _log_frequencies(rows: list, languages: list[str]) -> tuple[dict[str, int],
 
 
 def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit a model on rows of ``doc_id, lang, text``; about ``sample_documents`` of them are read."""
+    """Fit a model on rows of ``doc_id, lang, text``; about ``sample_documents`` of each language are read."""
     spark = labelled.sparkSession
     usable = labelled.where("lang is not null and text is not null")
-    share = min(1.0, sample_documents / max(1, labelled.where("lang is not null").count()))
-    chosen = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1 << 20)) < round(share * (1 << 20))
+    shares = usable.groupBy("lang").agg((sample_documents / F.count(F.lit(1))).alias("share"))
+    place = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id", "text"), F.lit(1 << 40)) / F.lit(1 << 40)
     path = new_work_dir(spark, "language-words")
-    (usable.where(chosen).select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
+    (usable.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
      .groupBy("lang", "word").agg(F.sum("n").alias("n")).write.parquet(f"{path}/words"))
     words = spark.read.parquet(f"{path}/words")
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())

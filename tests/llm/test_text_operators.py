@@ -132,6 +132,13 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(table(spark, texts), untaught).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    common = [(k, "aa", " ".join(prose(k, 20))) for k in range(3_000)]
+    rare = [(5_000 + k, "zz", " ".join(prose(k, 20, "stuvwxyz"))) for k in range(2)]
+    labelled = spark.createDataFrame([*common, *rare], "doc_id long, lang string, text string")
+    assert language.fit(labelled, sample_documents=30).languages == ["aa", "zz"]
+
+
 def test_quality_sample_keeps_text_like_the_target(spark):
     good = [" ".join(prose(s, 60)) for s in range(200)]
     poor = [" ".join(w.upper() + "###" for w in prose(s, 60)) for s in range(60)]
