@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeledger.llm import bpe, decontamination, exact_dedup, language, near_dedup, quality, repeated_passages, secrets, sharding
+from changeledger.llm import (
+    alignment, bpe, decontamination, exact_dedup, language, near_dedup, quality, quality_rules, repeated_passages, secrets, sharding,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +82,14 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     predicted = language.identify(docs, language.fit(docs.where(~held_out).select("doc_id", "lang", "text")))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document, and whether fixed limits and the usual texts of its group let it stay."""
+    return quality_rules.apply_rules(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, weighted by the whole corpus."""
+    return alignment.align_documents(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), _vocabulary("piece_bpe_32k.model"))
