@@ -61,6 +61,17 @@ def write_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def finished_writes(spark: SparkSession, folders: str) -> list[tuple[str, int]]:
+    """Location and bytes of the folders that match a pattern and hold a complete write.
+
+    Spark puts an empty ``_SUCCESS`` file into a folder when all tasks of a write have committed.
+    """
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folders}/_SUCCESS")
+    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parents = [status.getPath().getParent() for status in files.globStatus(done) or []]
+    return [(parent.toString(), files.getContentSummary(parent).getLength()) for parent in parents]
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet folder at ``path``, or None when nothing was written there yet."""
     try:

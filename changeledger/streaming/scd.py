@@ -6,104 +6,45 @@ sequence), so a dimension is stored with them and readers get a view of it:
 * type 1: each key's winning event;
 * type 2: every event after tie reduction, deletes included, with its interval.
 
-The rows lie in hash buckets of the key.  A micro-batch recomputes the keys it
-touches and rewrites only their buckets.
+A micro-batch adds the rows that it changed (see ``changed_rows``): for type 1
+those of its keys, for type 2 new versions and the ones they close.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from changeledger.operators import changes
 from changeledger.operators.changes import DELETE_FLAG, ChangeSpec
-from changeledger.sources.tables import read_if_exists, register_view, write_append
+from changeledger.streaming.changed_rows import ChangedRows
 
-#: Hash buckets of a new dimension.  A large one needs more, so that a bucket stays a few hundred MB.
-BUCKETS = 64
-
-_BUCKET = "_bucket"
 _REST = "_rest"  # event columns that silver does not show
 
 
-class DimensionTable:
-    """Rows of a dimension, in two copies that batches write in turn.
-
-    A batch reads the copy of the batch before it and writes the other one, where only the buckets that
-    these two batches touched differ.  So a retried batch computes the same result from the same input, and
-    the copy of the last finished batch stays whole for its readers until the batch after the next one.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def _last_batch(self, before: int | None = None) -> Row | None:
-        finished = read_if_exists(self.spark, os.path.join(self.root, "finished"))
-        if finished is None:
-            return None
-        if before is not None:
-            finished = finished.where(F.col("batch_id") < before)
-        return finished.agg(F.max_by(F.struct("*"), "finished_at")).first()[0]
-
-    def _copy(self, number: int) -> str:
-        return os.path.join(self.root, "rows", f"copy-{number}")
-
-    def _rows(self, batch: Row) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(json.loads(batch["schema"]))).parquet(self._copy(batch["copy"]))
+class DimensionTable(ChangedRows):
+    """The stored rows of a dimension, and silver as readers see it."""
 
     def silver(self) -> DataFrame | None:
         """Silver as the last finished batch left it; None before the first one."""
-        batch = self._last_batch()
-        return None if batch is None else self._rows(batch).where(~F.col(DELETE_FLAG)).drop(DELETE_FLAG, _REST, _BUCKET)
+        rows = self.current()
+        return None if rows is None else rows.where(~F.col(DELETE_FLAG)).drop(DELETE_FLAG, _REST)
 
     def register_silver(self, database: str, name: str, comment: str) -> None:
         """Let a view show silver as the last finished batch left it."""
-        batch = self._last_batch()
-        if batch is not None and read_if_exists(self.spark, self._copy(batch["copy"])) is not None:
-            columns = ", ".join(f"`{c}`" for c in self.silver().columns)
-            register_view(self.spark, database, name, comment,
-                          f"SELECT {columns} FROM parquet.`{self._copy(batch['copy'])}` WHERE NOT {DELETE_FLAG}")
-
-    def update(self, batch_id: int, touched: DataFrame, recompute: Callable[[DataFrame | None], DataFrame],
-               buckets: int = BUCKETS) -> None:
-        """Replace the rows of the ``touched`` keys by what ``recompute`` makes of their old ones.
-
-        A table keeps the number of buckets that it began with.
-        """
-        keys = touched.columns
-        last = self._last_batch(before=batch_id)
-        buckets = last["buckets"] if last else buckets
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        mine = [r[0] for r in touched.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
-        if last is None:
-            rows, changed = recompute(None).withColumn(_BUCKET, bucket), list(range(buckets))
-            written = changed
-        else:
-            changed, written = mine, sorted({*mine, *last["changed"]})
-            before = self._rows(last)
-            old = before.where(F.col(_BUCKET).isin(mine)).join(touched, keys, "left_semi")
-            kept = before.where(F.col(_BUCKET).isin(written)).join(touched, keys, "left_anti")
-            rows = kept.unionByName(recompute(old.drop(_BUCKET)).withColumn(_BUCKET, bucket))
-        copy = 1 - last["copy"] if last else 0
-        (rows.hint("rebalance", _BUCKET).write.mode("overwrite").partitionBy(_BUCKET)
-         .option("partitionOverwriteMode", "static" if len(written) == buckets else "dynamic").parquet(self._copy(copy)))
-        finished = self.spark.range(1).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("finished_at"),
-            F.lit(copy).alias("copy"), F.lit(buckets).alias("buckets"),
-            F.array(*map(F.lit, changed)).cast("array<int>").alias("changed"), F.lit(rows.schema.json()).alias("schema"))
-        write_append(finished.coalesce(1), os.path.join(self.root, "finished"))
+        silver = self.silver()
+        if silver is not None:
+            self.register(database, name, comment, silver.columns, f"NOT {DELETE_FLAG}")
 
 
 class _Dimension:
     """What both kinds of streams share."""
 
-    def __init__(self, spark: SparkSession, spec: ChangeSpec, root: str, event_columns: Sequence[str], buckets: int = BUCKETS):
-        self.spark, self.spec, self.root, self.buckets = spark, spec, root, buckets
+    def __init__(self, spark: SparkSession, spec: ChangeSpec, root: str, event_columns: Sequence[str]):
+        self.spark, self.spec, self.root = spark, spec, root
         self.event_columns = list(event_columns)
         self.table = DimensionTable(spark, root)
 
@@ -111,6 +52,13 @@ class _Dimension:
         events = changes.clean_events(rows.select(*self.event_columns), self.spec)
         return events.withColumn(DELETE_FLAG, self.spec.is_delete())
 
+    def _is_retry(self, batch_id: int) -> bool:
+        """Whether the batch is stored already.  Older numbers mean that the stream lost its progress."""
+        last = self.table.last_batch()
+        if last is not None and batch_id < last:
+            raise ValueError(f"batch {batch_id} is older than the dimension in {self.root}, which has batch {last}")
+        return batch_id == last
+
     def silver(self) -> DataFrame | None:
         return self.table.silver()
 
@@ -118,32 +66,52 @@ class _Dimension:
         query = (writer.option("checkpointLocation", checkpoint or os.path.join(self.root, "checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        self.table.compact()
         return len(query.recentProgress)
 
 
 class StatefulDimension(_Dimension):
     """Applies micro-batches of change events to a type-1 or type-2 dimension."""
 
-    def __init__(self, spark: SparkSession, spec: ChangeSpec, root: str, scd_type: int,
-                 event_columns: Sequence[str], buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, spec: ChangeSpec, root: str, scd_type: int, event_columns: Sequence[str]):
         if scd_type not in (1, 2):
             raise ValueError("scd_type must be 1 or 2")
-        super().__init__(spark, spec, root, event_columns, buckets)
+        super().__init__(spark, spec, root, event_columns)
         self.scd_type = scd_type
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._is_retry(batch_id):
+            return
+        spec = self.spec
+        row_key = spec.keys if self.scd_type == 1 else (*spec.keys, spec.start_column)
         events = self._events(batch).persist()  # read several times below, its source only once
-        try:
-            self.table.update(batch_id, events.select(*self.spec.keys).distinct(),
-                              lambda old: self._recompute(events, old), self.buckets)
-        finally:
-            events.unpersist()
-
-    def _recompute(self, events: DataFrame, old: DataFrame | None) -> DataFrame:
-        """Stored rows of keys from their new events and their old rows."""
+        old = self._old_rows(events)
+        if old is None:
+            self.table.add(batch_id, self._recompute(events), row_key)
+        else:
+            old = old.persist()
+            rows = self._recompute(events.unionByName(old.select(*spec.columns, f"{_REST}.*", DELETE_FLAG)))
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rows.columns]
+            self.table.add(batch_id, rows.alias("new").join(old.alias("old"), same, "left_anti"), row_key)
+            old.unpersist()
+        events.unpersist()
+
+    def _old_rows(self, events: DataFrame) -> DataFrame | None:
+        """Stored rows that the events may change.
+
+        For type 2 these are a key's versions that are still open at its earliest new event, or begin after it.
+        """
+        spec = self.spec
+        touched = events.groupBy(*spec.keys).agg(F.min(spec.sequence_by).alias("_earliest"))
+        old = self.table.of(touched.select(*spec.keys))
+        if old is None or self.scd_type == 1:
+            return old
+        end = F.col(spec.end_column)
+        return old.join(touched, list(spec.keys)).where(end.isNull() | (end > F.col("_earliest"))).drop("_earliest")
+
+    def _recompute(self, events: DataFrame) -> DataFrame:
+        """Stored rows that follow from events."""
         spec = self.spec
-        if old is not None:
-            events = events.unionByName(old.select(*spec.columns, f"{_REST}.*", DELETE_FLAG))
         shown = list(spec.columns)
         if self.scd_type == 1:
             rows = changes.latest_per_key(events, spec)
@@ -164,8 +132,8 @@ class LatestStateStream(_Dimension):
     The stream is aggregated with ``max(struct(sequence, delete flag, tie
     columns))`` per key in update mode: Spark keeps one winning event per key in
     its checkpointed state store, touches only the keys of each micro-batch, and
-    emits just the keys whose winner changed.  A late event older than the
-    stored winner changes nothing; a delete stays in the state as a tombstone.
+    emits the keys it touched.  A late event older than the stored winner changes
+    nothing; a delete stays in the state as a tombstone.
     """
 
     def winners(self, stream: DataFrame) -> DataFrame:
@@ -175,13 +143,11 @@ class LatestStateStream(_Dimension):
         return events.groupBy(*self.spec.keys).agg(best.alias("_best"))
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
-        keys = self.spec.keys
-        changed = changed.select(*[F.col(c) if c in keys else F.col("_best")[c].alias(c) for c in self.spec.columns],
-                                 F.col("_best")[DELETE_FLAG].alias(DELETE_FLAG)).persist()  # the stateful step runs once
-        try:
-            self.table.update(batch_id, changed.select(*keys), lambda old: changed, self.buckets)
-        finally:
-            changed.unpersist()
+        if self._is_retry(batch_id):
+            changed.write.format("noop").mode("overwrite").save()  # the state store still has to commit
+        else:
+            columns = [F.col(c) if c in self.spec.keys else F.col("_best")[c].alias(c) for c in self.spec.columns]
+            self.table.add(batch_id, changed.select(*columns, F.col("_best")[DELETE_FLAG].alias(DELETE_FLAG)), self.spec.keys)
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> int:
         """Process everything available on ``stream`` and stop; return the number of progress reports."""

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from changeledger.plans.presets import CUSTOMER_SPEC
 from changeledger.sources.schemas import EVENT_COLUMNS
 from changeledger.streaming.scd import StatefulDimension
@@ -67,19 +69,47 @@ def test_state_store_type1_stream_over_files(spark, scratch):
     assert {tuple(r) for r in dim.silver().collect()} == first
 
 
-def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
-    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS, buckets=16)
+def stored_rows(spark, dim, batch_id):
+    """Rows that one batch wrote."""
+    return spark.read.parquet(f"{dim.root}/rows").where(f"_batch = {batch_id}").count()
+
 
-    def files():
-        return {os.path.join(folder, f) for folder, _, names in os.walk(os.path.join(dim.root, "rows", "copy-0"))
-                for f in names if f.startswith("part-")}
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_a_batch_writes_only_the_rows_it_changes(spark, scratch, scd_type):
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), scd_type, EVENT_COLUMNS)
+    keys = [f"C{n:05d}" for n in range(20_000)]
+    dim.apply(batch(spark, [(k, "Austin", "TX", "INSERT", 10) for k in keys]), 0)
+    dim.apply(batch(spark, [(k, "Dallas", "TX", "UPDATE", 20) for k in keys[:500]]), 1)
+    dim.apply(batch(spark, [(k, "Dallas", "TX", "UPDATE", 20) for k in keys[:500]]), 2)  # a redelivery
+    dim.apply(batch(spark, [(k, "Houston", "TX", "UPDATE", 15) for k in keys[:100]]), 3)  # late events
+    # Type 2 writes each new version and the one before it.
+    assert [stored_rows(spark, dim, b) for b in range(4)] == ([20_000, 500, 0, 0] if scd_type == 1 else [20_000, 1000, 0, 200])
+    assert dim.silver().count() == (20_000 if scd_type == 1 else 20_600)
 
-    dim.apply(batch(spark, [(f"C{n:03d}", "Austin", "TX", "INSERT", 1) for n in range(100)]), 0)
-    before = files()
-    for batch_id in (1, 2):
-        dim.apply(batch(spark, [("C001", "Dallas", "TX", "UPDATE", 1 + batch_id)]), batch_id)
-    assert len(before) >= 16 and len({os.path.dirname(f) for f in files() ^ before}) == 1
-    assert dim.silver().count() == 102
+
+def test_compaction_keeps_silver_and_the_files_of_earlier_readers(spark, scratch):
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
+    for batch_id, n in enumerate((0, 3, 6)):
+        dim.apply(batch(spark, GOLDEN[n:n + 3]), batch_id)
+    opened = dim.silver()
+    before = history(opened)
+    assert dim.table.compact(at=0.1) and not dim.table.compact(at=0.1)
+    assert history(dim.silver()) == history(opened) == before
+    dim.apply(batch(spark, GOLDEN[9:]), 3)
+    assert history(dim.silver()) == GOLDEN_HISTORY
+
+
+def test_an_unfinished_batch_is_not_seen_and_is_replaced(spark, scratch):
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
+    dim.apply(batch(spark, GOLDEN[:5]), 0)
+    before = history(dim.silver())
+    dim.apply(batch(spark, GOLDEN[5:8]), 1)
+    os.remove(f"{dim.root}/rows/_generation=0/_batch=1/_SUCCESS")  # as if the writer had died before this file
+    assert history(dim.silver()) == before
+    dim.apply(batch(spark, GOLDEN[5:]), 1)
+    assert history(dim.silver()) == GOLDEN_HISTORY
+    with pytest.raises(ValueError, match="older than the dimension"):
+        dim.apply(batch(spark, GOLDEN), 0)
 
 
 def test_events_without_keys_leave_silver_empty_and_versions_can_vanish(spark, scratch):
