@@ -1,22 +1,12 @@
 -- Silver, type 1: per customer the highest-sequence event; ties prefer a delete, then the greatest payload.
-CREATE TABLE {database}.silver
-USING parquet
-COMMENT 'Current customer records (type 1), kept by customer_id in sequence order.'
-LOCATION '{root}/silver'
-AS WITH latest AS (
-     SELECT customer_id,
-            max(struct(sequence_num, operation <=> 'DELETE' AS is_delete, first_name, last_name, email,
-                       city, state, operation)) AS w
-     FROM {database}.bronze
-     WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL
-     GROUP BY customer_id)
-   SELECT customer_id, w.first_name, w.last_name, w.email, w.city, w.state
-   FROM latest
-   WHERE NOT w.is_delete;
+-- {events} are a customer's new events and the one that won before.
+SELECT customer_id, w.first_name, w.last_name, w.email, w.city, w.state, w.is_delete AS _is_delete,
+       struct(w.operation, w.sequence_num) AS _rest
+FROM (SELECT customer_id,
+             max(struct(sequence_num, operation <=> 'DELETE' AS is_delete, first_name, last_name, email, city,
+                        state, operation)) AS w
+      FROM {events}
+      GROUP BY customer_id);
 
--- Gold: the current customers' business columns.
-CREATE TABLE {database}.gold
-USING parquet
-COMMENT 'Current customers with business columns only, refreshed from silver on every run.'
-LOCATION '{root}/gold'
-AS SELECT customer_id, first_name, last_name, email, city, state FROM {database}.silver;
+-- Gold: the changed customers' business columns; deleted ones leave it.
+SELECT customer_id, first_name, last_name, email, city, state, _is_delete FROM {changes};

@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeledger.operators import projections
-from changeledger.operators.changes import ChangeSpec
+from changeledger.operators.changes import DELETE_FLAG, ChangeSpec
 from changeledger.plans.presets import CUSTOMER_SPEC
 from changeledger.sources.json_files import infer_json_schema
-from changeledger.sources.schemas import CUSTOMER_COLUMNS, EVENT_SCHEMA
-from changeledger.sources.tables import read_if_exists, read_table_stream, register_table, write_append, write_overwrite
+from changeledger.sources.schemas import END_COLUMN, EVENT_SCHEMA
+from changeledger.sources.tables import read_if_exists, read_table_stream, register_view, write_append
 from changeledger.streaming import bronze as bronze_stream
 from changeledger.streaming.scd import DimensionTable, LatestStateStream, StatefulDimension
 
@@ -29,7 +29,7 @@ COMMENTS = {
     "bronze": "Raw customer change events, one row per delivered event, cast to the declared schema.",
     "silver_scd1": "Current customer records (type 1), kept by customer_id in sequence order.",
     "silver_scd2": "Customer history (type 2): one row per version, valid on [__START_AT, __END_AT).",
-    "gold": "Current customers with business columns only, refreshed from silver on every run.",
+    "gold": "Current customers with business columns only, following the changes of silver.",
 }
 
 
@@ -55,13 +55,16 @@ class JobLayout:
     def silver_checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoints", "silver")
 
+    def gold_table(self, spark: SparkSession) -> DimensionTable:
+        return DimensionTable(spark, os.path.join(self.root, "gold"))
+
     def silver(self, spark: SparkSession) -> DataFrame | None:
         """Silver as the last finished batch left it; ask again after every run."""
-        return DimensionTable(spark, self.dimension).silver()
+        return DimensionTable(spark, self.dimension).shown()
 
-    @property
-    def gold(self) -> str:
-        return os.path.join(self.root, "gold")
+    def gold(self, spark: SparkSession) -> DataFrame | None:
+        """Gold as the last refresh left it; ask again after every run."""
+        return self.gold_table(spark).shown()
 
 
 def current_layout(spark: SparkSession, root: str) -> JobLayout:
@@ -71,15 +74,54 @@ def current_layout(spark: SparkSession, root: str) -> JobLayout:
     return JobLayout(os.path.join(root, latest["folder"]) if latest else root)
 
 
-def refresh_gold(spark: SparkSession, layout: JobLayout, scd_type: int,
-                 columns: list[str] = CUSTOMER_COLUMNS) -> DataFrame | None:
-    """Recompute gold from silver and replace it."""
-    silver = layout.silver(spark)
-    if silver is None:
-        return None
-    gold = projections.gold_from_scd1(silver, columns) if scd_type == 1 else projections.gold_from_scd2(silver, columns)
-    write_overwrite(gold, layout.gold)
-    return spark.read.parquet(layout.gold)
+def gold_changes(changed: DataFrame, scd_type: int, columns: Sequence[str]) -> DataFrame:
+    """What changed silver rows, deletes among them, mean for gold.
+
+    A type-2 row without an end is its key's last event, so it decides on the key alone.
+    """
+    if scd_type == 2:
+        changed = changed.where(F.col(END_COLUMN).isNull())
+    return changed.select(*columns, DELETE_FLAG)
+
+
+def refresh_gold(spark: SparkSession, layout: JobLayout, keys: Sequence[str], changes: Callable[[DataFrame], DataFrame]) -> None:
+    """Carry the rows that silver changed since the last refresh over to gold."""
+    silver, gold = DimensionTable(spark, layout.dimension), layout.gold_table(spark)
+    changed = silver.changed_since(gold.last_batch())
+    if changed is not None:
+        gold.add(silver.last_batch(), changes(changed), keys)
+
+
+def register_layers(spark: SparkSession, layout: JobLayout, scd_type: int, database: str) -> None:
+    """Let the views ``bronze``, ``silver`` and ``gold`` show this layout's tables; each switches at once."""
+    if read_if_exists(spark, layout.bronze) is not None:
+        register_view(spark, database, "bronze", COMMENTS["bronze"], f"SELECT * FROM parquet.`{layout.bronze}`")
+    DimensionTable(spark, layout.dimension).register_shown(database, "silver", COMMENTS[f"silver_scd{scd_type}"])
+    layout.gold_table(spark).register_shown(database, "gold", COMMENTS["gold"])
+
+
+def update_dimension(spark: SparkSession, bronze: str, layout: JobLayout, dimension: StatefulDimension | LatestStateStream,
+                     changes: Callable[[DataFrame], DataFrame], schema: StructType = EVENT_SCHEMA,
+                     files_per_trigger: int | None = None, gold_every_batch: bool = False) -> None:
+    """Apply what bronze gained since the last run to a dimension and to its gold.
+
+    Several dimensions can follow one bronze table, each with a layout of its own.
+    """
+    refresh = lambda: refresh_gold(spark, layout, dimension.spec.keys, changes)
+    if gold_every_batch:
+        dimension.after_batch = refresh
+    dimension.run(read_table_stream(spark, bronze, schema, files_per_trigger), layout.silver_checkpoint)
+    refresh()
+    dimension.table.compact()
+    layout.gold_table(spark).compact()
+
+
+def dimension_stream(spark: SparkSession, layout: JobLayout, scd_type: int, spec: ChangeSpec = CUSTOMER_SPEC,
+                     schema: StructType = EVENT_SCHEMA) -> StatefulDimension | LatestStateStream:
+    """Type 1 keeps each key's winner in Spark's state store, type 2 keeps every event in the dimension's table."""
+    if scd_type == 1:
+        return LatestStateStream(spark, spec, layout.dimension, schema.fieldNames())
+    return StatefulDimension(spark, spec, layout.dimension, scd_type, schema.fieldNames())
 
 
 def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_type: int,
@@ -89,73 +131,52 @@ def run_change_job(spark: SparkSession, source_dir: str, layout: JobLayout, scd_
                    gold_every_batch: bool = False, silver_files_per_trigger: int | None = None) -> JobLayout:
     """One run of a files -> bronze -> silver -> gold job.
 
-    Bronze is an append-only file-sink stream over the landing folder; silver is a
-    stateful stream over bronze (type 1 keeps each key's winner in Spark's state
-    store, type 2 keeps every event in a state table); gold is recomputed from
-    silver at the end of the run (and after every silver batch with
-    ``gold_every_batch``).  ``max_files_per_trigger`` bounds the landing files of a
-    bronze batch, ``silver_files_per_trigger`` the bronze files of a silver one.  With a
-    ``database`` the three layers are registered in the catalog with comments, and the
-    silver view follows every batch.
+    Bronze is an append-only file-sink stream over the landing folder, silver a stateful stream over bronze.
+    Gold takes over the rows that silver changed, at the end of the run (and after every silver batch with
+    ``gold_every_batch``).  ``max_files_per_trigger`` bounds the landing files of a bronze batch,
+    ``silver_files_per_trigger`` the bronze files of a silver one.  With a ``database`` views with comments show
+    the three layers as the run left them.
     """
     bronze_stream.ingest(spark, source_dir, layout.bronze, layout.bronze_checkpoint, schema=schema,
                          read_schema=read_schema, max_files_per_trigger=max_files_per_trigger, lenient=lenient)
     if read_if_exists(spark, layout.bronze) is not None:
-        columns = [f.name for f in schema.fields]
-        if scd_type == 1:
-            dim = LatestStateStream(spark, spec, layout.dimension, columns)
-            step = "publish"
-        else:
-            dim = StatefulDimension(spark, spec, layout.dimension, scd_type, columns)
-            step = "apply"
-        if gold_every_batch or database:
-            inner = getattr(dim, step)
-
-            def step_and_publish(batch, batch_id):
-                inner(batch, batch_id)
-                if database:
-                    dim.table.register_silver(database, "silver", COMMENTS[f"silver_scd{scd_type}"])
-                if gold_every_batch:
-                    refresh_gold(spark, layout, scd_type, list(spec.columns))
-
-            setattr(dim, step, step_and_publish)
-        changes_stream = read_table_stream(spark, layout.bronze, schema, silver_files_per_trigger)
-        dim.run(changes_stream, layout.silver_checkpoint)
-    refresh_gold(spark, layout, scd_type, list(spec.columns))
+        update_dimension(spark, layout.bronze, layout, dimension_stream(spark, layout, scd_type, spec, schema),
+                         lambda changed: gold_changes(changed, scd_type, spec.columns), schema, silver_files_per_trigger, gold_every_batch)
     if database:
         register_layers(spark, layout, scd_type, database)
     return layout
 
 
-def register_layers(spark: SparkSession, layout: JobLayout, scd_type: int, database: str) -> None:
-    """Register bronze and gold as tables and silver as a view, with comments."""
-    for name, path in (("bronze", layout.bronze), ("gold", layout.gold)):
-        if read_if_exists(spark, path) is not None:
-            register_table(spark, database, name, path, COMMENTS[name])
-    DimensionTable(spark, layout.dimension).register_silver(database, "silver", COMMENTS[f"silver_scd{scd_type}"])
+def customer_job(spark: SparkSession, source_dir: str, root: str, scd_type: int, **options) -> DataFrame | None:
+    """Run the customer job once and return its gold table; None before any file has landed."""
+    return run_change_job(spark, source_dir, current_layout(spark, root), scd_type, **options).gold(spark)
 
 
-def customer_job(spark: SparkSession, source_dir: str, root: str, scd_type: int, **options) -> DataFrame:
-    """Run the customer job once and return its gold table."""
-    layout = run_change_job(spark, source_dir, current_layout(spark, root), scd_type, **options)
-    return spark.read.parquet(layout.gold)
+def start_generation(root: str) -> JobLayout:
+    """Empty tables, state and progress for a rebuild of the job in ``root``."""
+    return JobLayout(os.path.join(root, f"generation-{uuid.uuid4().hex[:8]}"))
 
 
-def full_refresh(spark: SparkSession, source_dir: str, root: str, scd_type: int, **options) -> JobLayout:
-    """Rebuild every layer from the first landing file.
-
-    The rebuild starts a new generation under ``root`` with empty checkpoints
-    and state, so nothing of the previous generation is read or appended to.
-    Once it is complete it becomes the job's live generation, which the next
-    run of ``customer_job`` continues; the folders of the previous one are left
-    for the caller to drop.
-    """
+def make_current(spark: SparkSession, root: str, layout: JobLayout) -> None:
+    """Let later runs of the job in ``root`` go on with a rebuilt generation."""
     generations = os.path.join(root, "_generations")
-    folder = f"generation-{uuid.uuid4().hex[:8]}"
-    layout = run_change_job(spark, source_dir, JobLayout(os.path.join(root, folder)), scd_type, **options)
     earlier = read_if_exists(spark, generations)
     number = earlier.count() + 1 if earlier is not None else 1
-    write_append(spark.createDataFrame([(number, folder)], "number int, folder string"), generations)
+    write_append(spark.createDataFrame([(number, os.path.basename(layout.root))], "number int, folder string"), generations)
+
+
+def full_refresh(spark: SparkSession, source_dir: str, root: str, scd_type: int, database: str | None = None, **options) -> JobLayout:
+    """Rebuild every layer from the first landing file.
+
+    The rebuild starts a new generation under ``root`` with empty checkpoints and state, so nothing of the
+    previous one is read or appended to.  Readers keep the previous tables until it is complete.  Then it becomes
+    the generation that ``customer_job`` continues, and the views of ``database`` switch to it.  The folders of
+    the previous one are left for the caller to drop.
+    """
+    layout = run_change_job(spark, source_dir, start_generation(root), scd_type, **options)
+    make_current(spark, root, layout)
+    if database:
+        register_layers(spark, layout, scd_type, database)
     return layout
 
 
@@ -168,7 +189,7 @@ def partner_job(spark: SparkSession, source_dir: str, root: str, **options) -> D
     """
     inferred = infer_json_schema(spark, source_dir)
     layout = run_change_job(spark, source_dir, JobLayout(root), 1, read_schema=inferred, lenient=True, **options)
-    return spark.read.parquet(layout.gold)
+    return layout.gold(spark)
 
 
 def partner_stream_read(spark: SparkSession, source_dir: str, sink_path: str, checkpoint: str,

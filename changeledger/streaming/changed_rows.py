@@ -75,13 +75,21 @@ class ChangedRows:
         finished = self._finished()
         return self._newest(self._read(finished).join(keys, keys.columns, "left_semi")) if finished else None
 
+    def changed_since(self, batch: int | None) -> DataFrame | None:
+        """Current rows that batches after ``batch`` wrote, NULL meaning all; None if there is no such batch.
+
+        A compaction since then counts as a change of every row.
+        """
+        later = [f for f in self._finished() if batch is None or f[1] > batch]
+        return self._newest(self._read(later)) if later else None
+
     def last_batch(self) -> int | None:
         finished = self._finished()
         return finished[-1][1] if finished else None
 
     def _write(self, generation: int, batch: int, rows: DataFrame, key: Sequence[str]) -> None:
         """Write one folder.  A retry replaces what an unfinished try left."""
-        marked = [F.col(c).alias(c, metadata={_ROW_KEY: True}) if c in key else F.col(c) for c in rows.columns]
+        marked = [F.col(c).alias(c, metadata={_ROW_KEY: True} if c in key else {}) for c in rows.columns]
         rows.select(*marked).write.mode("overwrite").parquet(self._folder(generation, batch))
 
     def add(self, batch: int, rows: DataFrame, key: Sequence[str]) -> None:

@@ -13,7 +13,7 @@ those of its keys, for type 2 new versions and the ones they close.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +26,18 @@ _REST = "_rest"  # event columns that silver does not show
 
 
 class DimensionTable(ChangedRows):
-    """The stored rows of a dimension, and silver as readers see it."""
+    """Stored rows, deletes among them, and the table that readers see."""
 
-    def silver(self) -> DataFrame | None:
-        """Silver as the last finished batch left it; None before the first one."""
+    def shown(self) -> DataFrame | None:
+        """The rows for readers as the last finished batch left them; None before the first one."""
         rows = self.current()
         return None if rows is None else rows.where(~F.col(DELETE_FLAG)).drop(DELETE_FLAG, _REST)
 
-    def register_silver(self, database: str, name: str, comment: str) -> None:
-        """Let a view show silver as the last finished batch left it."""
-        silver = self.silver()
-        if silver is not None:
-            self.register(database, name, comment, silver.columns, f"NOT {DELETE_FLAG}")
+    def register_shown(self, database: str, name: str, comment: str) -> None:
+        """Let a view show the rows for readers as the last finished batch left them."""
+        shown = self.shown()
+        if shown is not None:
+            self.register(database, name, comment, shown.columns, f"NOT {DELETE_FLAG}")
 
 
 class _Dimension:
@@ -47,6 +47,7 @@ class _Dimension:
         self.spark, self.spec, self.root = spark, spec, root
         self.event_columns = list(event_columns)
         self.table = DimensionTable(spark, root)
+        self.after_batch: Callable[[], None] = lambda: None
 
     def _events(self, rows: DataFrame) -> DataFrame:
         events = changes.clean_events(rows.select(*self.event_columns), self.spec)
@@ -60,13 +61,12 @@ class _Dimension:
         return batch_id == last
 
     def silver(self) -> DataFrame | None:
-        return self.table.silver()
+        return self.table.shown()
 
     def _run(self, writer, checkpoint: str | None) -> int:
         query = (writer.option("checkpointLocation", checkpoint or os.path.join(self.root, "checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-        self.table.compact()
         return len(query.recentProgress)
 
 
@@ -95,6 +95,7 @@ class StatefulDimension(_Dimension):
             self.table.add(batch_id, rows.alias("new").join(old.alias("old"), same, "left_anti"), row_key)
             old.unpersist()
         events.unpersist()
+        self.after_batch()
 
     def _old_rows(self, events: DataFrame) -> DataFrame | None:
         """Stored rows that the events may change.
@@ -148,6 +149,7 @@ class LatestStateStream(_Dimension):
         else:
             columns = [F.col(c) if c in self.spec.keys else F.col("_best")[c].alias(c) for c in self.spec.columns]
             self.table.add(batch_id, changed.select(*columns, F.col("_best")[DELETE_FLAG].alias(DELETE_FLAG)), self.spec.keys)
+        self.after_batch()
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> int:
         """Process everything available on ``stream`` and stop; return the number of progress reports."""

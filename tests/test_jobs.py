@@ -1,7 +1,11 @@
 """The customer jobs end to end on the ten-event feed, plus late and repeated files."""
 
 import os
+import threading
 
+import pytest
+
+from changeledger.operators import projections
 from changeledger.plans import jobs, sql_jobs, validation
 from changeledger.sources.tables import table_comment
 from tests.feeds import GOLDEN, GOLDEN_GOLD, GOLDEN_HISTORY, write_feed
@@ -84,7 +88,6 @@ def test_sql_jobs_equal_dataframe_jobs(spark, scratch):
         sql_jobs.run_sql_job(spark, "customer_scd2", landing, os.path.join(scratch, "s3"), "sql_t3")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert spark.table("sql_t3.ordered_events").select("event_range").distinct().count() > 4
     assert history_set(spark.table("sql_t3.silver")) == GOLDEN_HISTORY
 
 
@@ -94,7 +97,7 @@ def test_full_refresh_rebuilds_without_duplicates(spark, scratch):
     root = os.path.join(scratch, "job")
     jobs.customer_job(spark, landing, root, 2)
     layout = jobs.full_refresh(spark, landing, root, 2)
-    assert gold_set(spark.read.parquet(layout.gold)) == GOLDEN_GOLD
+    assert gold_set(layout.gold(spark)) == GOLDEN_GOLD
     assert spark.read.parquet(layout.bronze).count() == 10
     assert history_set(layout.silver(spark)) == GOLDEN_HISTORY
 
@@ -110,10 +113,60 @@ def test_runs_after_a_refresh_continue_the_refreshed_tables(spark, scratch):
     assert spark.read.parquet(refreshed.bronze).count() == 10
 
 
-def test_sql_job_takes_new_files_when_run_again(spark, scratch):
-    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "sql")
-    write_feed(landing, "a.jsonl", GOLDEN[:6])
-    sql_jobs.run_sql_job(spark, "customer_scd1", landing, root, "sql_again")
-    write_feed(landing, "b.jsonl", GOLDEN[6:])
-    assert gold_set(sql_jobs.run_sql_job(spark, "customer_scd1", landing, root, "sql_again")) == GOLDEN_GOLD
-    assert spark.table("sql_again.bronze").count() == len(GOLDEN)  # the first file is not read again
+def files_below(*folders):
+    return {os.path.join(at, name) for folder in folders for at, _, names in os.walk(folder) for name in names}
+
+
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_sql_jobs_update_silver_and_gold_by_new_events(spark, scratch, scd_type):
+    landing, root, name = os.path.join(scratch, "landing"), os.path.join(scratch, "sql"), f"sql_again{scd_type}"
+    run = lambda **options: sql_jobs.run_sql_job(spark, f"customer_scd{scd_type}", landing, root, name, **options)
+    write_feed(landing, "a.jsonl", [GOLDEN[7], *GOLDEN[2:6]])  # a delete arrives before the insert
+    run()
+    write_feed(landing, "b.jsonl", [*GOLDEN[:2], *GOLDEN[6:7], *GOLDEN[8:]])
+    assert gold_set(run()) == GOLDEN_GOLD
+    tables = [os.path.join(root, t) for t in ("bronze", "dimension", "gold")]
+    before = files_below(*tables)
+    assert gold_set(run()) == GOLDEN_GOLD and files_below(*tables) == before  # nothing new, nothing written
+    assert spark.table(f"{name}.bronze").count() == len(GOLDEN)  # no file is read again
+    assert gold_set(run(refresh=True)) == gold_set(spark.table(f"{name}.gold")) == GOLDEN_GOLD
+    assert files_below(*tables) == before  # a refresh builds tables of its own
+    if scd_type == 2:
+        assert history_set(spark.table(f"{name}.silver")) == GOLDEN_HISTORY
+
+
+def test_gold_takes_over_only_changed_keys(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    write_feed(landing, "a.jsonl", [(f"C{n}", "Austin", "TX", "INSERT", n) for n in range(1000)])
+    jobs.customer_job(spark, landing, root, 2)
+    before = files_below(os.path.join(root, "gold"))
+    write_feed(landing, "b.jsonl", [("C7", "Dallas", "TX", "UPDATE", 2000), ("C8", None, None, "DELETE", 2001), ("C9", "Reno", "NV", "INSERT", 1)])
+    gold = jobs.customer_job(spark, landing, root, 2)
+    layout = jobs.JobLayout(root)
+    assert before < files_below(os.path.join(root, "gold"))
+    assert layout.gold_table(spark).changed_since(0).count() == 2  # the late event changes no current row
+    assert gold_set(gold) == gold_set(projections.gold_from_scd2(layout.silver(spark))) and gold.count() == 999
+
+
+def test_readers_see_the_old_tables_until_a_refresh_is_complete(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    for k, event in enumerate(GOLDEN):
+        write_feed(landing, f"{k}.jsonl", [event])
+    jobs.customer_job(spark, landing, root, 2, database="polled")
+    write_feed(landing, "more.jsonl", [("C005", "Reno", "NV", "INSERT", 1020)])
+    count = lambda: tuple(spark.table(f"polled.{layer}").count() for layer in ("bronze", "silver", "gold"))
+    old, done, seen = count(), threading.Event(), []
+
+    def refresh():
+        try:
+            jobs.full_refresh(spark, landing, root, 2, database="polled", max_files_per_trigger=4)
+        finally:
+            done.set()
+
+    writer = threading.Thread(target=refresh)
+    writer.start()
+    while not done.is_set():
+        seen.append(spark.table("polled.silver").count())
+    writer.join()
+    assert old == (10, 8, 2) and count() == (11, 9, 3)
+    assert len(seen) > 2 and seen == sorted(seen) and set(seen) <= {8, 9}

@@ -150,9 +150,9 @@ def test_registered_silver_follows_the_last_batch(spark, scratch):
     from changeledger.sources.tables import table_comment
 
     dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 1, EVENT_COLUMNS)
-    dim.table.register_silver("following", "silver", "Customers")  # no batch yet: nothing happens
+    dim.table.register_shown("following", "silver", "Customers")  # no batch yet: nothing happens
     for batch_id, n in ((0, 3), (1, 9)):
         dim.apply(batch(spark, GOLDEN[:n]), batch_id)
-        dim.table.register_silver("following", "silver", "Customers")
+        dim.table.register_shown("following", "silver", "Customers")
         assert {tuple(r) for r in spark.table("following.silver").collect()} == {tuple(r) for r in dim.silver().collect()}
     assert table_comment(spark, "following.silver") == "Customers"
