@@ -68,7 +68,7 @@ class ChangedRows:
         if len(finished) == 1:
             return first
         later = self._newest(self._read(finished[1:]))
-        return first.join(later, self._key(first), "left_anti").unionByName(later)
+        return first.join(later, self._key(first), "left_anti").select(*first.columns).unionByName(later)
 
     def of(self, keys: DataFrame) -> DataFrame | None:
         """Current rows whose values in the columns of ``keys`` occur there."""

@@ -85,6 +85,7 @@ def test_a_batch_writes_only_the_rows_it_changes(spark, scratch, scd_type):
     # Type 2 writes each new version and the one before it.
     assert [stored_rows(spark, dim, b) for b in range(4)] == ([20_000, 500, 0, 0] if scd_type == 1 else [20_000, 1000, 0, 200])
     assert dim.silver().count() == (20_000 if scd_type == 1 else 20_600)
+    assert dim.silver().columns[:2] == ["customer_id", "first_name"]
 
 
 def test_compaction_keeps_silver_and_the_files_of_earlier_readers(spark, scratch):
