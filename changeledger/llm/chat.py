@@ -13,13 +13,15 @@ Messages are never gathered by conversation, so one of any length does no harm.
 if the call depends on itself; for results ``result``, or ``orphan`` if no call has the identifier.  Of calls
 or results that repeat an identifier the first by turn is linked, and the others are ``repeated``.  ``valid``
 is NULL for anything but calls; it is false for arguments that are no JSON object, break the schema, or
-belong to an unknown tool.  NULL texts are written as JSON null, NULL identifiers link to nothing, and an empty
+belong to an unknown tool.  Arguments that are not JSON, are nested deeper than ``DEEPEST`` or cannot be
+written in UTF-8 count as plain text.  A tool whose schema is not a JSON object with known types accepts nothing.  NULL texts are written as JSON null, NULL identifiers link to nothing, and an empty
 table gives an empty result.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,11 +31,44 @@ from pyspark.sql import functions as F
 from changeledger.session import new_work_dir
 
 _TYPES = {"string": str, "boolean": bool, "array": list, "object": dict, "null": type(None)}
+#: Objects and lists within each other in arguments and schemas, at most.
+DEEPEST = 100
 _CHECKED = "`references` array<string>, valid boolean, message string"
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _depth_fits(text: str) -> bool:
+    """Whether no more than ``DEEPEST`` brackets are open at once, counting those in strings too."""
+    depth = 0
+    for bracket in re.findall(r"[\[{\]}]", text):
+        depth += 1 if bracket in "[{" else -1
+        if depth > DEEPEST:
+            return False
+    return True
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def parse(text: str | None) -> object:
+    """The value of a JSON text, or ``ValueError``; stricter than Python, which also reads NaN and lone surrogates."""
+    if not _depth_fits(text or ""):
+        raise ValueError("nested too deeply")
+    value = json.loads(text or "", parse_constant=_no_number)
+    canonical(value).encode()  # UnicodeEncodeError is a ValueError
+    return value
+
+
+def _accepts(schema: str | None, arguments: object) -> bool:
+    """Whether a tool's schema is sound and the arguments meet it."""
+    try:
+        return isinstance(arguments, dict) and fits(arguments, parse(schema))
+    except (ValueError, TypeError, AttributeError, KeyError):
+        return False
 
 
 def _has_type(value: object, kind: str) -> bool:
@@ -82,11 +117,11 @@ def _write_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, valid, messages = [], [], []
         for name, call_id, text, schema in zip(*(c.to_pylist() for c in batch.columns[-4:]), strict=True):
             try:
-                arguments = json.loads(text or "")
-            except (ValueError, RecursionError):
+                arguments = parse(text)
+            except ValueError:
                 arguments = text
             used.append(references(arguments))
-            valid.append(schema is not None and isinstance(arguments, dict) and fits(arguments, json.loads(schema)))
+            valid.append(_accepts(schema, arguments))
             messages.append(canonical({"role": "assistant", "tool_call": {"id": call_id, "name": name, "arguments": arguments}}))
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:-4], batch.column(batch.num_columns - 3), pa.array(used, pa.list_(pa.string())),

@@ -49,8 +49,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that every document loses because a passage of 50 words stands in an earlier one."""
     every, cut = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"))
-    cut = cut.select("doc_id", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
-    return every.join(cut, "doc_id", "left").select(
+    cut = cut.select("doc_id", "text_key", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return every.join(cut, ["doc_id", "text_key"], "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256"))
 
@@ -80,8 +80,8 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them, chosen by id, is held out of training."""
     docs = _table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    predicted = language.identify(docs, language.fit(docs.where(~held_out).select("doc_id", "lang", "text")))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predicted = language.identify(docs, language.fit(docs.where(~F.coalesce(held_out, F.lit(False))).select("doc_id", "lang", "text")))
+    return predicted.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
 def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

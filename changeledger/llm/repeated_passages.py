@@ -32,9 +32,9 @@ MINIMISER_WORDS = 8
 #: Different strings in a bucket above which its windows are dealt out one by one.
 BUCKET_STRINGS = 20_000
 
-_PROFILE = "doc_id long, n_words long, words_sha256 string, runs array<struct<minimiser:long,start:int,windows:int>>"
+_PROFILE = "doc_id long, text_key long, n_words long, words_sha256 string, runs array<struct<minimiser:long,start:int,windows:int>>"
 _RUNS = pa.list_(pa.struct([("minimiser", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())]))
-_STRING = "minimiser long, doc_id long, start int, packed string"
+_STRING = "minimiser long, doc_id long, text_key long, start int, packed string"
 _FIRST = "minimiser long, string_key long, first_window int, windows int, first_id long"
 
 
@@ -73,24 +73,23 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (np.int64, np.int32, np.int32)
         flat = [pa.array(np.concatenate([np.zeros(0, t), *c]).astype(t)) for c, t in zip(columns, kinds, strict=True)]
         runs = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.StructArray.from_arrays(flat, fields=list(_RUNS.value_type)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), runs],
-                                         names=["doc_id", "n_words", "words_sha256", "runs"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(digests, pa.string()), runs],
+                                         names=["doc_id", "text_key", "n_words", "words_sha256", "runs"])
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the strings of shared minimisers out of their documents, words joined by one space."""
     for batch in small_batches(batches):
-        rows: list[tuple[int, int, int, str]] = []
-        for doc_id, text, runs in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+        rows: list[tuple[int, int, int, int, str]] = []
+        for doc_id, text_key, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             words = text.encode().split()
             for run in runs:
                 last = run["start"] + run["windows"] + WINDOW - 1
-                if last <= len(words):  # an id repeated with another text may be shorter
-                    rows.append((run["minimiser"], doc_id, run["start"], b" ".join(words[run["start"]:last]).decode()))
-        columns = zip(*rows, strict=True) if rows else ((), (), (), ())
-        types = (pa.int64(), pa.int64(), pa.int32(), pa.string())
+                rows.append((run["minimiser"], doc_id, text_key, run["start"], b" ".join(words[run["start"]:last]).decode()))
+        columns = zip(*rows, strict=True) if rows else ((),) * 5
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                         names=["minimiser", "doc_id", "start", "packed"])
+                                         names=["minimiser", "doc_id", "text_key", "start", "packed"])
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,39 +177,40 @@ def _first_documents(strings: DataFrame, path: str, bucket_strings: int) -> Data
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         removed, kept = [], []
-        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+        for text, spans in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
             words = text.encode().split()
             gone = np.zeros(len(words) + 1, np.int64)
             begins = np.array([s["begin"] for s in spans])
             ends = np.array([s["end"] for s in spans])
-            np.add.at(gone, np.minimum(begins, len(words)), 1)
-            np.add.at(gone, np.minimum(ends, len(words)), -1)
+            np.add.at(gone, begins, 1)
+            np.add.at(gone, ends, -1)
             stays = np.cumsum(gone)[:-1] == 0
             removed.append(int(len(words) - stays.sum()))
             kept.append(b" ".join([words[i] for i in np.flatnonzero(stays)]).decode())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                         names=["doc_id", "n_removed", "kept_text"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                                         names=["doc_id", "text_key", "n_removed", "kept_text"])
 
 
 def remove_repeats(docs: DataFrame, bucket_strings: int = BUCKET_STRINGS) -> tuple[DataFrame, DataFrame]:
     """Two tables: all documents, and those that lose words.
 
-    The first has ``doc_id, n_words, words_sha256`` (of the words joined by one space), the second
-    ``doc_id, n_removed, kept_text``.
+    The first has ``doc_id, text_key, n_words, words_sha256`` (of the words joined by one space), the second
+    ``doc_id, text_key, n_removed, kept_text``.  ``text_key`` is a hash of the text, since ids may repeat.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "repeated-passages")
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "xxhash64(text) text_key", "text")
     texts.mapInArrow(_profile, _PROFILE).write.parquet(f"{path}/profiles")
     profiles = spark.read.parquet(f"{path}/profiles")
 
-    runs = profiles.where("doc_id is not null").select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
+    row = ["doc_id", "text_key"]
+    runs = profiles.where("doc_id is not null").select(*row, F.explode("runs").alias("run")).select(*row, "run.*")
     (runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
      .where("low < high").select("minimiser").write.parquet(f"{path}/shared"))
     # Merge joins throughout: the same plan at every size, and skewed partitions can be split.
     shared = (runs.join(spark.read.parquet(f"{path}/shared").hint("merge"), "minimiser")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("minimiser", "start", "windows")).alias("runs")))
-    texts.join(shared.hint("merge"), "doc_id").select("doc_id", "text", "runs").write.parquet(f"{path}/sharing")
+              .groupBy(*row).agg(F.collect_list(F.struct("minimiser", "start", "windows")).alias("runs")))
+    texts.join(shared.hint("merge"), row).select(*row, "text", "runs").write.parquet(f"{path}/sharing")
     sharing = spark.read.parquet(f"{path}/sharing")
     sharing.mapInArrow(_pack, _STRING).withColumn("string_key", F.xxhash64("packed")).write.parquet(f"{path}/strings")
     found = spark.read.parquet(f"{path}/strings")
@@ -219,9 +219,9 @@ def remove_repeats(docs: DataFrame, bucket_strings: int = BUCKET_STRINGS) -> tup
     _first_documents(strings.select("minimiser", "string_key", "first_id", "last_id", "packed"), path, bucket_strings) \
         .write.parquet(f"{path}/first")
     begin = F.col("start") + F.col("first_window")
-    spans = (found.select("minimiser", "string_key", "doc_id", "start")
+    spans = (found.select("minimiser", "string_key", *row, "start")
              .join(spark.read.parquet(f"{path}/first").hint("merge"), ["minimiser", "string_key"]).where("first_id < doc_id")
-             .groupBy("doc_id").agg(F.collect_list(F.struct(begin.alias("begin"), (begin + F.col("windows") + WINDOW - 1).alias("end"))).alias("spans")))
-    cut = (sharing.select("doc_id", "text").dropDuplicates(["doc_id"]).join(spans.hint("merge"), "doc_id").select("doc_id", "text", "spans")
-           .mapInArrow(_remove, "doc_id long, n_removed long, kept_text string"))
-    return profiles.select("doc_id", "n_words", "words_sha256"), cut
+             .groupBy(*row).agg(F.collect_list(F.struct(begin.alias("begin"), (begin + F.col("windows") + WINDOW - 1).alias("end"))).alias("spans")))
+    cut = (sharing.select(*row, "text").dropDuplicates(row).join(spans.hint("merge"), row).select(*row, "text", "spans")
+           .mapInArrow(_remove, "doc_id long, text_key long, n_removed long, kept_text string"))
+    return profiles.select(*row, "n_words", "words_sha256"), cut

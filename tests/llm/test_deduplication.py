@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from changeledger.llm import exact_dedup, near_dedup, repeated_passages
+from changeledger.llm import exact_dedup, near_dedup, queries, repeated_passages
 
 SCHEMA = "doc_id long, text string, hash_key string, kept string"  # the last two clash with the operators' own names
 
@@ -132,3 +132,11 @@ def test_empty_tables_and_rows_without_ids(spark):
     assert Counter(r.keep_id for r in exact_dedup.exact_duplicates(nameless).collect()) == {5: 4}
     assert sorted((r.component_id or 0, r.kept) for r in near_dedup.near_duplicates(nameless).collect()) == [(0, True)] * 2 + [(5, True)] * 2
     assert repeated_passages.remove_repeats(nameless)[1].count() == 0
+
+
+def test_passages_are_removed_by_row_where_ids_repeat(spark, scratch):
+    passage, other = prose(1, 60), prose(2, 70)
+    table(spark, [" ".join(passage), " ".join(passage), " ".join(other), None], [1, 2, 2, None]).write.parquet(f"{scratch}/documents.parquet")
+    sha = lambda words: hashlib.sha256(" ".join(words).encode()).hexdigest()
+    rows = {tuple(r) for r in queries.repeated_passage_removal(spark, scratch).collect()}
+    assert rows == {(1, 60, 0, sha(passage)), (2, 60, 60, sha([])), (2, 70, 0, sha(other)), (None, 0, 0, sha([]))}

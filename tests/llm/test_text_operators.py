@@ -1,5 +1,6 @@
 """Encoding, phrase search, secrets, shards, languages, quality and tool calls on small made-up rows."""
 
+import json
 import os
 import random
 import re
@@ -178,3 +179,18 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert ("cyclic", "p", True) in told and ("cyclic", "q", False) in told
     assert found[1].message == '{"role":"assistant","tool_call":{"arguments":{"x":2},"id":"a","name":"add"}}'
     assert chat.format_messages(messages.limit(0), tools).count() == 0
+
+
+def test_odd_arguments_and_schemas_make_calls_invalid(spark):
+    """All calls are made up for the test."""
+    deep = '{"a":' * 1000 + "1" + "}" * 1000
+    sound, odd = '{"type":"object"}', ["null", "not json", None, '{"type":"thing"}', '{"type":5}', '{"minimum":"x","properties":{"a":{"minimum":"x"}}}', deep]
+    arguments = ['{"a":1}', deep, '{"a":"\\ud800"}', '{"a":NaN}', '{"a":1e999}', "[1]", "", None, '{"a":"\\ud83d\\ude00"}']
+    tools = spark.createDataFrame([("sound", sound), *[(f"odd{i}", schema) for i, schema in enumerate(odd)]], "name string, parameters string")
+    calls = [(f"c{i}", "sound", a) for i, a in enumerate(arguments)] + [(f"d{i}", f"odd{i}", '{"a":1}') for i in range(len(odd))]
+    messages = spark.createDataFrame([("c", 0, "assistant", None, calls, None)],
+                                     "conv_id string, turn int, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    rows = {r.call_id: r for r in chat.format_messages(messages, tools).collect()}
+    assert {k for k, r in rows.items() if r.valid} == {"c0", "c8"} and len(rows) == len(calls)
+    assert all(json.loads(r.message)["tool_call"]["id"] == k for k, r in rows.items())
+    assert json.loads(rows["c3"].message)["tool_call"]["arguments"] == '{"a":NaN}'
