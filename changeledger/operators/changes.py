@@ -25,7 +25,7 @@ whole in one task.  Per-key neighbours (the next event's sequence) use
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -190,27 +190,73 @@ def track_history(df: DataFrame, spec: ChangeSpec, tracked: Sequence[str]) -> Da
         F.col("_open").getField("_next_start").alias(spec.end_column))
 
 
-def merge_into_base(base: DataFrame, df: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Type-1 upsert of a feed into an initial state.
+def join_version_at(rows: DataFrame, at: Column, events: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Every row beside the version of its key that was valid at ``at``, a value in the feed's sequence units.
 
-    Every base row counts as an upsert ordered before all feed events, so a
-    key without feed events keeps its base row.  ``base`` must be unique on the key.
+    Adds the version's columns other than the key, and its start; they are NULL where no version was valid.
+    Rows and events are merged in key and sequence order and each row takes the last event before it, so no row
+    meets more than one version and a key of any size spreads over several tasks.
     """
+    keys, payload = list(spec.keys), [c for c in spec.columns if c not in spec.keys]
+    shown = F.struct(*payload, F.col(spec.sequence_by).alias(spec.start_column), DELETE_FLAG)
+    versions = reduce_ties(events, spec).select(*keys, F.col(spec.sequence_by).alias("_at"), F.lit(0).alias("_kind"), shown.alias("_version"))
+    asked = rows.select(F.struct("*").alias("_row"), *keys, at.cast(events.schema[spec.sequence_by].dataType).alias("_at"), F.lit(1).alias("_kind"))
+    known = all_not_null([*keys, "_at"])
+    merged = versions.unionByName(asked.where(known), allowMissingColumns=True)
+    found = (ordered_scan(merged, keys, ["_at", "_kind"], ScanOutputs(last_non_null={"_valid": "_version"}), ranges=spec.ranges)
+             .where("_kind = 1").select("_row", F.when(~F.col("_valid")[DELETE_FLAG], F.col("_valid")).alias("_valid")))
+    unknown = asked.where(~known).select("_row")
+    return (found.unionByName(unknown, allowMissingColumns=True)
+            .select("_row.*", *[F.col("_valid")[c].alias(c) for c in [*payload, spec.start_column]]))
+
+
+def _upon_base(base: DataFrame, df: DataFrame, spec: ChangeSpec) -> tuple[DataFrame, Column]:
+    """Feed events and base rows together, and what orders them: each base row counts as an upsert before all events."""
     feed = _flagged(clean_events(df, spec), spec)
     ranking = [c for c in spec.ranking_columns(feed) if c in spec.columns or c in spec.tie_order]
-    feed_rows = feed.select(*spec.keys, F.lit(1).alias("_src"), F.col(spec.sequence_by).alias("_seq"),
-                            F.col(DELETE_FLAG), *[F.col(c) for c in ranking if c not in spec.keys])
+    rest = [c for c in ranking if c not in spec.keys]
+    feed_rows = feed.select(*spec.keys, F.lit(1).alias("_src"), F.col(spec.sequence_by).alias("_seq"), DELETE_FLAG, *rest)
     base_rows = base.where(all_not_null(spec.keys)).select(
         *spec.keys, F.lit(0).alias("_src"), F.lit(None).cast(feed.schema[spec.sequence_by].dataType).alias("_seq"),
         F.lit(False).alias(DELETE_FLAG),
-        *[(F.col(c) if c in base.columns else F.lit(None).cast(feed.schema[c].dataType)).alias(c)
-          for c in ranking if c not in spec.keys])
-    rest = [c for c in ranking if c not in spec.keys]
-    both = feed_rows.unionByName(base_rows)
-    best = F.max(F.struct("_src", "_seq", DELETE_FLAG, *rest)).alias("_best")
-    out = both.groupBy(*spec.keys).agg(best)
-    return (out.where(~F.col("_best").getField(DELETE_FLAG))
-            .select(*[F.col(c) if c in spec.keys else F.col("_best").getField(c).alias(c) for c in spec.columns]))
+        *[(F.col(c) if c in base.columns else F.lit(None).cast(feed.schema[c].dataType)).alias(c) for c in rest])
+    return feed_rows.unionByName(base_rows), F.struct("_src", "_seq", DELETE_FLAG, *rest)
+
+
+def _from_best(rows: DataFrame, spec: ChangeSpec, *others: str) -> DataFrame:
+    """The target's columns of each key's winning row in ``_best``; keys that a delete won are left out."""
+    return (rows.where(~F.col("_best")[DELETE_FLAG])
+            .select(*others, *[F.col(c) if c in spec.keys else F.col("_best")[c].alias(c) for c in spec.columns]))
+
+
+def merge_into_base(base: DataFrame, df: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Type-1 upsert of a feed into an initial state.
+
+    Every base row counts as an upsert ordered before all feed events, so a
+    key without feed events keeps its base row.  ``base`` must be unique on the key.
+    """
+    both, order = _upon_base(base, df, spec)
+    return _from_best(both.groupBy(*spec.keys).agg(F.max(order).alias("_best")), spec)
+
+
+def states_before(base: DataFrame, df: DataFrame, spec: ChangeSpec, limits: Mapping, name: str) -> DataFrame:
+    """Type-1 states at several points of a feed that continues an initial state.
+
+    ``limits`` maps each point to the sequence that its events lie below; the points come back in column ``name``.
+    The feed is read and aggregated once: events reduce to one winner for each key and stretch between two limits,
+    and every state takes the last winner before it.
+    """
+    points = sorted(limits.items(), key=lambda item: item[1])
+    both, order = _upon_base(base, df, spec)
+    stretch = sum((F.when(F.col("_seq") >= F.lit(limit), 1).otherwise(0) for _, limit in points), F.lit(0))
+    winners = (both.withColumn("_stretch", stretch).where(F.col("_stretch") < len(points))
+               .groupBy(*spec.keys, "_stretch").agg(F.max(order).alias("_best")))
+    # At most one winner for each stretch, whatever the size of the key.
+    by_key = winners.groupBy(*spec.keys).agg(F.collect_list(F.struct("_stretch", "_best")).alias("_winners"))
+    point = F.explode(F.array(*[F.struct(F.lit(k).alias("_stretch"), F.lit(value).alias(name)) for k, (value, _) in enumerate(points)]))
+    before = F.array_max(F.filter("_winners", lambda w: w["_stretch"] <= F.col("_point._stretch")))
+    states = by_key.withColumn("_point", point).select(*spec.keys, F.col(f"_point.{name}").alias(name), before["_best"].alias("_best"))
+    return _from_best(states.where(F.col("_best").isNotNull()), spec, name)
 
 
 def continue_history(legacy: DataFrame, df: DataFrame, spec: ChangeSpec) -> DataFrame:

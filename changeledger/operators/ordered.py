@@ -39,6 +39,7 @@ class ScanOutputs:
     lag: Mapping[str, str] = field(default_factory=dict)  # previous row's value
     running_sum: Mapping[str, str] = field(default_factory=dict)  # inclusive running sum, NULL as 0
     next_non_null: Mapping[str, str] = field(default_factory=dict)  # nearest later non-NULL value
+    last_non_null: Mapping[str, str] = field(default_factory=dict)  # nearest earlier non-NULL value
 
 
 def _values(sources: Mapping[str, str]) -> Column:
@@ -96,7 +97,9 @@ class OrderedRows:
             F.max_by(_values(outputs.lag), place).alias("_last"),
             *[total.alias(f"_sum_{out}") for out, total in sums.items()],
             *[F.min_by(source, F.when(F.col(source).isNotNull(), place)).alias(f"_later_{out}")
-              for out, source in outputs.next_non_null.items()])
+              for out, source in outputs.next_non_null.items()],
+            *[F.max_by(source, F.when(F.col(source).isNotNull(), place)).alias(f"_earlier_{out}")
+              for out, source in outputs.last_non_null.items()])
         by_range = Window.partitionBy(*self.keys).orderBy(_RANGE)
         before = by_range.rowsBetween(Window.unboundedPreceding, -1)
         after = by_range.rowsBetween(1, Window.unboundedFollowing)
@@ -106,12 +109,14 @@ class OrderedRows:
             F.lead("_first").over(by_range).alias("_first"),
             F.lag("_last").over(by_range).alias("_last"),
             *[F.sum(f"_sum_{out}").over(before).alias(f"_sum_{out}") for out in outputs.running_sum],
-            *[F.first(f"_later_{out}", ignorenulls=True).over(after).alias(f"_later_{out}") for out in outputs.next_non_null])
+            *[F.first(f"_later_{out}", ignorenulls=True).over(after).alias(f"_later_{out}") for out in outputs.next_non_null],
+            *[F.last(f"_earlier_{out}", ignorenulls=True).over(before).alias(f"_earlier_{out}") for out in outputs.last_non_null])
 
     def _add(self, rows: DataFrame, carried: DataFrame, outputs: ScanOutputs) -> DataFrame:
         forward = Window.partitionBy(_RANGE, *self.keys).orderBy(*self.order)
         backward = Window.partitionBy(_RANGE, *self.keys).orderBy(*[F.desc(c) for c in self.order])
         so_far = forward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
         later = backward.rowsBetween(Window.unboundedPreceding, -1)  # a growing frame is cheaper than a shrinking one
         # Values within the range, then what other ranges add to them.
         local, total = {}, {}
@@ -130,6 +135,9 @@ class OrderedRows:
         for out, source in outputs.next_non_null.items():
             local[f"_near_{out}"] = F.last(source, ignorenulls=True).over(later)
             total[out] = F.coalesce(f"_near_{out}", f"_later_{out}")
+        for out, source in outputs.last_non_null.items():
+            local[f"_near_{out}"] = F.last(source, ignorenulls=True).over(earlier)
+            total[out] = F.coalesce(f"_near_{out}", f"_earlier_{out}")
         scanned = rows.select("*", *[value.alias(name) for name, value in local.items()])
         return self._join(scanned, carried, self.keys, "left").select(
             *rows.columns, *[value.alias(out) for out, value in total.items()])

@@ -191,21 +191,24 @@ def _issues(rules: Iterable[Rule], dup_flags: Mapping[str, str]) -> Column:
     return F.array_compact(F.array(*entries)).cast(ISSUE_TYPE)
 
 
-#: Partitions over which the rows of one key are dealt when uniqueness is checked.
-KEY_SALTS = 16
+#: Keys with more rows than this find out that they repeat from a broadcast table.  Of a billion rows these are
+#: a thousand keys at most.
+HEAVY_KEY_ROWS = 1_000_000
 
 
-def duplicate_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Key tuples, free of NULLs, that occur on two or more rows.
+def _mark_repeated(rows: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``: TRUE where the key tuple is free of NULLs and occurs on two or more rows, else NULL.
 
-    The count is combined map-side, so a tuple repeated on a large share of the
-    rows is reduced before it is shuffled.
+    Counting is combined map-side.  Rows of heavy keys, and rows without a key, are not shuffled, so none of them
+    meet in one task, however many or alike they are.
     """
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return (df.where(cond).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).select(*columns))
+    has_key = all_not_null(columns)
+    repeated = rows.where(has_key).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    marked = lambda keys: keys.select(*columns, F.lit(True).alias(flag))
+    looked_up = rows.join(F.broadcast(marked(repeated.where(F.col("_n") > HEAVY_KEY_ROWS))), list(columns), "left")
+    settled = F.col(flag).isNotNull() | ~has_key
+    others = looked_up.where(~settled).drop(flag).join(marked(repeated.where(F.col("_n") <= HEAVY_KEY_ROWS)), list(columns), "left")
+    return looked_up.where(settled).unionByName(others)
 
 
 def annotate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -215,24 +218,14 @@ def annotate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     dup_flags: dict[str, str] = {}
     for i, rule in enumerate(r for r in rules if r.function == "is_unique"):
         flag = f"_dq_dup_{i}"
-        # Rows of one key are dealt to several partitions, whatever their number, and each finds its copy
-        # of the duplicate key there; so no task holds all rows of a hot key, or all rows without one.
-        salt = f"_dq_salt_{i}"
-        dups = duplicate_keys(df, rule.columns).select(
-            "*", F.lit(True).alias(flag), F.explode(F.sequence(F.lit(0), F.lit(KEY_SALTS - 1))).alias(salt))
-        out = (out.withColumn(salt, F.pmod(F.monotonically_increasing_id(), F.lit(KEY_SALTS)).cast("int"))
-               .join(dups, [*rule.columns, salt], "left"))
+        out = _mark_repeated(out, rule.columns, flag)
         dup_flags[rule.name] = flag
     errors = _issues([r for r in rules if r.criticality == "error"], dup_flags)
     warnings = _issues([r for r in rules if r.criticality == "warn"], dup_flags)
-    return out.select(*[df[c] if c not in rule_columns(rules) else F.col(c) for c in df.columns],
+    return out.select(*[f"`{c}`" for c in df.columns],
                       errors.alias(ERRORS), warnings.alias(WARNINGS))
 
 
-def rule_columns(rules: Sequence[Rule]) -> set[str]:
-    return {c for r in rules if r.function == "is_unique" for c in r.columns}
-
-
 def valid_rows(annotated: DataFrame) -> DataFrame:
     """Rows without errors (warnings allowed), without the rule metadata."""
     return annotated.where(F.size(ERRORS) == 0).drop(ERRORS, WARNINGS)

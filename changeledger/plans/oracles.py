@@ -29,6 +29,8 @@ QUERY_SQL = {
     "gated_scd1": "gated_current_customers",
     "gated_scd2": "gated_customer_history",
     "scd2_apply_onto_history": "legacy_history_continued",
+    "contact_changes_with_customer": "contact_changes_with_customer",
+    "snapshot_reconciliation_job": "snapshot_disagreements",
     "snapshot_changes": "snapshot_change_events",
     "snapshot_scd2": "snapshot_history",
     "scd1_merge_into_snapshot": "snapshot_merged_customers",

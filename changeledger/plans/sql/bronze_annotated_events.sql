@@ -18,7 +18,7 @@ annotated AS (
     ], lambda x: x IS NOT NULL) AS _errors,
     list_filter([
       CASE WHEN NOT regexp_matches(e.email, '^[^@\s]+@[^@\s]+\.[^@\s]+$')
-           THEN {'name': 'email_format', 'message': 'Column ''email'' does not match pattern ''^[^@\s]+@[^@\s]+\.[^@\s]+$'''} END
+           THEN {'name': 'email_format', 'message': 'Column ''email'' does not match pattern ''^[^@\s]+@[^@\s]+\.[^@\s]+\z'''} END
     ], lambda x: x IS NOT NULL) AS _warnings
   FROM cdc_events e
   LEFT JOIN dup d ON e.customer_id = d.customer_id AND e.sequence_num = d.sequence_num)

@@ -15,7 +15,7 @@ annotated AS (
     list_filter([
       CASE WHEN NOT regexp_matches(s.email, '^[^@\s]+@[^@\s]+\.[^@\s]+$')
            THEN {'name': 'snapshot_email_shape',
-                 'message': 'Column ''email'' does not match pattern ''^[^@\s]+@[^@\s]+\.[^@\s]+$'''} END,
+                 'message': 'Column ''email'' does not match pattern ''^[^@\s]+@[^@\s]+\.[^@\s]+\z'''} END,
       CASE WHEN NOT regexp_matches(s.state, '^[A-Z]{2}$')
            THEN {'name': 'snapshot_state_code', 'message': 'Column ''state'' does not match pattern ''^[A-Z]{2}$'''} END
     ], lambda x: x IS NOT NULL) AS _warnings

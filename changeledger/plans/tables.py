@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeledger.operators import changes, projections, quality
+from changeledger.operators import changes, projections, quality, setops
 from changeledger.plans.presets import CONTACT_SPEC, CUSTOMER_SPEC, SNAPSHOT_SPEC
 from changeledger.plans.rulesets import BRONZE_RULES, GOLD_RULES, SILVER_SCD1_RULES, SILVER_SCD2_RULES, rules
 from changeledger.plans.validation import validate_stored_rule_set, validate_table
@@ -161,14 +161,42 @@ def snapshot_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.apply_scd2(events, SNAPSHOT_SPEC)
 
 
+def _unique_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer snapshots with one row per date and customer, the greatest."""
+    payload = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
+    return (snapshots(spark, tables_dir).where(F.col("customer_id").isNotNull()).groupBy("snapshot_date", "customer_id")
+            .agg(F.max(F.struct(*payload)).alias("_r"))
+            .select("snapshot_date", "customer_id", *[F.col("_r").getField(c).alias(c) for c in payload]))
+
+
+def snapshot_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the customers kept from the feed disagree with the source's later full extracts.
+
+    The earliest extract and the feed give the customers expected at the end of each later extract's day.
+    """
+    actual = _unique_snapshots(spark, tables_dir)
+    first, *later = [r[0] for r in actual.select("snapshot_date").distinct().orderBy("snapshot_date").collect()] or [None]
+    if not later:
+        nothing = actual.select("snapshot_date", "customer_id", F.lit("").alias("status"), F.array().cast("array<string>").alias("different_columns"))
+        return nothing.limit(0)
+    day_end = lambda day: ((day - dt.date(1970, 1, 1)).days + 1) * DAY_SEQUENCE
+    base = actual.where(F.col("snapshot_date") == F.lit(first)).drop("snapshot_date")
+    expected = changes.states_before(base, customer_events(spark, tables_dir), CUSTOMER_SPEC, {d: day_end(d) for d in later}, "snapshot_date")
+    return setops.row_differences(actual.where(F.col("snapshot_date") > F.lit(first)), expected, ["snapshot_date", "customer_id"],
+                                  [c for c in CUSTOMER_COLUMNS if c != "customer_id"])
+
+
+def contact_changes_with_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contact change beside the customer version that was valid when it was made."""
+    contacts = read(spark, tables_dir, "contact_cdc", ["customer_id", "channel", "address", "op", "changed_at"])
+    made_at = F.unix_micros("changed_at") * (DAY_SEQUENCE // 86_400_000_000)
+    return changes.join_version_at(contacts, made_at, customer_events(spark, tables_dir), CUSTOMER_SPEC)
+
+
 def scd1_merge_into_snapshot(spark: SparkSession, tables_dir: str,
                              base_date: dt.date = DEFAULT_BASE_SNAPSHOT) -> DataFrame:
     """The feed upserted into a snapshot taken as the initial customer state."""
-    snap = snapshots(spark, tables_dir).where(F.col("snapshot_date") == F.lit(base_date))
-    payload = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
-    base = (snap.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-            .agg(F.max(F.struct(*payload)).alias("_r"))
-            .select("customer_id", *[F.col("_r").getField(c).alias(c) for c in payload]))
+    base = _unique_snapshots(spark, tables_dir).where(F.col("snapshot_date") == F.lit(base_date)).drop("snapshot_date")
     return changes.merge_into_base(base, customer_events(spark, tables_dir), CUSTOMER_SPEC)
 
 

@@ -3,8 +3,12 @@
 Names, emails and keys below are made up for the tests; some are deliberately malformed.
 """
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from changeledger.functions import patterns
 from changeledger.operators import quality
 from changeledger.operators.quality import Rule
 from changeledger.plans.rulesets import BRONZE_RULES, GOLD_RULES, rules
@@ -155,3 +159,21 @@ def test_valid_keyed_rows_equal_valid_rows_with_a_key(spark):
     want = quality.valid_rows(quality.annotate(df, rules(BRONZE_RULES))).where("customer_id is not null and sequence_num is not null")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert {r.sequence_num for r in got.collect()} == {1, 6}
+
+
+def test_heavy_keys_and_rows_without_keys_are_marked_without_a_shuffle_of_their_own(spark, monkeypatch):
+    rows = [("hot", 1)] * 40 + [("warm", 1)] * 3 + [("one", 1), ("hot", None)] + [(None, 2)] * 30
+    df = spark.createDataFrame(rows, "`a.b` string, n int").repartition(6)
+    df = df.select(F.col("`a.b`").alias("k"), "n", F.lit("x").alias("odd.name"))
+    for heavy in (quality.HEAVY_KEY_ROWS, 10):
+        monkeypatch.setattr(quality, "HEAVY_KEY_ROWS", heavy)
+        found = quality.annotate(df, [Rule("u", "error", "is_unique", columns=("k", "n"))])
+        assert found.columns == ["k", "n", "odd.name", "_errors", "_warnings"]
+        assert Counter((r.k, r.n, len(r["_errors"])) for r in found.collect()) == {
+            ("hot", 1, 1): 40, ("warm", 1, 1): 3, ("one", 1, 0): 1, ("hot", None, 0): 1, (None, 2, 0): 30}
+
+
+def test_a_line_break_at_the_end_is_part_of_the_value(spark):
+    values = spark.createDataFrame([("a@b.co", "TX"), ("a@b.co\n", "TX\n")], "email string, state string")
+    for column, pattern in (("email", patterns.EMAIL_LOOSE), ("email", patterns.EMAIL_STRICT), ("state", patterns.STATE_CODE)):
+        assert [r[0] for r in values.select(F.col(column).rlike(pattern)).collect()] == [True, False]

@@ -3,7 +3,12 @@
 Customers, names and emails below are made up for the tests.
 """
 
+import dataclasses
 import datetime as dt
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from changeledger.operators import changes, setops
 from changeledger.plans.presets import CUSTOMER_SPEC, SNAPSHOT_SPEC
@@ -70,3 +75,37 @@ def test_continue_history(spark):
                   for r in changes.continue_history(legacy, feed, CUSTOMER_SPEC).collect()), key=repr)
     assert got == sorted([("A", "old", 1, 4), ("B", "closed", 1, 3), ("C", "open", 5, None),
                           ("A", "same-start", 1, 4), ("A", "again", 9, None), ("C", "earlier", 2, None)], key=repr)
+
+
+EVENTS = f"{B_DDL}, operation string, sequence_num long"
+
+
+def change(cid, city, op, seq):
+    return (cid, "Ann", "Lee", "ann@example.com", city, "TX", op, seq)
+
+
+@pytest.mark.parametrize("ranges", [None, 6])
+def test_rows_get_the_version_that_was_valid(spark, ranges):
+    spec = dataclasses.replace(CUSTOMER_SPEC, ranges=ranges)
+    events = [change("A", "x", "INSERT", 10), change("A", "y", "UPDATE", 20), change("A", None, "DELETE", 30), change("A", "z", "INSERT", 40)]
+    events += [change("hot", f"c{n}", "UPDATE", 10 * n) for n in range(1, 60)]
+    asked = [("A", 9), ("A", 10), ("A", 10), ("A", 19), ("A", 20), ("A", 30), ("A", 39), ("A", 99), ("B", 50), (None, 50), ("A", None)]
+    asked += [("hot", n) for n in range(5, 600, 7)]
+    rows = spark.createDataFrame(asked, "customer_id string, at long")
+    found = changes.join_version_at(rows, F.col("at"), spark.createDataFrame(events, EVENTS), spec)
+    assert found.columns == ["customer_id", "at", "first_name", "last_name", "email", "city", "state", "__START_AT"]
+    by_hand = {("A", 10): ("x", 10), ("A", 19): ("x", 10), ("A", 20): ("y", 20), ("A", 99): ("z", 40)}
+    by_hand |= {("hot", n): (f"c{n // 10}", n // 10 * 10) for n in range(10, 600)}
+    assert Counter((r.customer_id, r["at"], r.city, r["__START_AT"]) for r in found.collect()) == Counter((*a, *by_hand.get(a, (None, None))) for a in asked)
+
+
+def test_states_at_several_points_and_their_differences(spark):
+    base = spark.createDataFrame([("A", "Ann", "Lee", "a", "x", "TX"), ("B", "Bo", "Lee", "b", "x", "TX"), (None, "No", "Key", "c", "x", "TX")], B_DDL)
+    events = spark.createDataFrame([change("A", "y", "UPDATE", 5), change("B", None, "DELETE", 15), change("C", "q", "INSERT", 10), change("D", "q", "INSERT", 99)], EVENTS)
+    states = changes.states_before(base, events, CUSTOMER_SPEC, {"late": 20, "early": 10}, "point")
+    assert {(r.point, r.customer_id, r.city) for r in states.collect()} == {
+        ("early", "A", "y"), ("early", "B", "x"), ("late", "A", "y"), ("late", "C", "q")}
+    actual = spark.createDataFrame([("early", "A", "Ann", "Lee", "ann@example.com", "z", None), ("early", "E", *["e"] * 5)], f"point string, {B_DDL}")
+    found = setops.row_differences(actual, states.where("point = 'early'"), ["point", "customer_id"], B[1:])
+    assert {(r.customer_id, r.status, tuple(r.different_columns)) for r in found.collect()} == {
+        ("A", "different", ("city", "state")), ("B", "extra", ()), ("E", "missing", ())}
