@@ -296,6 +296,22 @@ def continue_history(legacy: DataFrame, df: DataFrame, spec: ChangeSpec) -> Data
     return typed.unionByName(versions)
 
 
+def repair_history(history: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Make the versions of a type-2 dimension unique, ordered and free of overlaps.
+
+    Of versions with the same key and start the greatest row stays.  An end that is not after its start counts as
+    open, and each version ends at the latest where the key's next one starts.  Gaps stay.  Keys and starts must
+    not be NULL.
+    """
+    start, end = spec.start_column, spec.end_column
+    payload = [c for c in spec.columns if c not in spec.keys]
+    unique = (history.groupBy(*spec.keys, start).agg(F.max(F.struct(*payload, end)).alias("_row"))
+              .select(*spec.keys, start, "_row.*"))
+    scanned = ordered_scan(unique, spec.keys, [start], ScanOutputs(lead={"_next": start}), ranges=spec.ranges)
+    own_end = F.when(F.col(end) > F.col(start), F.col(end))
+    return scanned.select(*spec.columns, start, F.least(own_end, "_next").alias(end))
+
+
 def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], date_column: str,
                      columns: Sequence[str], operation: str = "operation") -> DataFrame:
     """Compare consecutive full snapshots and emit INSERT, UPDATE and DELETE events.

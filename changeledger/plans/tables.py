@@ -9,6 +9,7 @@ prunes the rest and receives the NULL filters.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from changeledger.operators import changes, projections, quality, setops
 from changeledger.plans.presets import CONTACT_SPEC, CUSTOMER_SPEC, SNAPSHOT_SPEC
 from changeledger.plans.rulesets import BRONZE_RULES, GOLD_RULES, SILVER_SCD1_RULES, SILVER_SCD2_RULES, rules
-from changeledger.plans.validation import validate_stored_rule_set, validate_table
+from changeledger.plans.validation import validate_named_tables, validate_stored_rule_set, validate_table
 from changeledger.session import new_work_dir, table_path
 from changeledger.sources.schemas import (CONTACT_COLUMNS, CUSTOMER_COLUMNS, END_COLUMN, EVENT_COLUMNS,
                                           START_COLUMN)
+from changeledger.sources.tables import register_view, safe_name, write_overwrite
 
 # 2026-02-15 00:00 UTC in the customer feed's sequence units (epoch seconds x 10^8).
 DEFAULT_AS_OF_SEQUENCE = 177111360000000000
@@ -305,6 +307,31 @@ def history_rules_quarantine(spark: SparkSession, tables_dir: str, rule_set: str
     return quality.quarantined_rows(quality.annotate(hist, stored))
 
 
+def history_repair_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the legacy type-2 dimension: unique, ordered versions without overlaps.
+
+    Versions without a customer or a start cannot be placed; they are saved in ``dim_history__unplaced``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "history-repair")
+    history = read(spark, tables_dir, "dim_history", HISTORY_COLUMNS)
+    placed = F.coalesce(F.col("customer_id") != "", F.lit(False)) & F.col(START_COLUMN).isNotNull()
+    write_overwrite(history.where(~placed), f"{out_dir}/dim_history__unplaced")
+    return changes.repair_history(history.where(placed), CUSTOMER_SPEC)
+
+
+def stored_tables_validation_job(spark: SparkSession, tables_dir: str, run_id: str = "run-1") -> DataFrame:
+    """Check the tables that have a stored rule set, by name, and save valid rows, quarantine and metrics of each.
+
+    The tables are registered in a database of this run.  Returns the saved metrics.
+    """
+    database = safe_name(os.path.basename(new_work_dir(spark, "stored_tables")))
+    rule_sets = {"contact_cdc": "contact_feed", "customer_snapshots": "snapshot_current", "dim_history": "history_versions"}
+    for table in rule_sets:
+        register_view(spark, database, table, "As delivered.", f"SELECT * FROM parquet.`{table_path(tables_dir, table)}`")
+    by_name = {f"{database}.{table}": rule_set for table, rule_set in rule_sets.items()}
+    return validate_named_tables(spark, by_name, read(spark, tables_dir, "dq_rules"), run_id)
+
+
 def daily_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change events per arrival day (UTC) and operation as delivered, with the landing files they came in.
 

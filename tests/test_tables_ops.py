@@ -5,12 +5,14 @@ Customers, names and emails below are made up for the tests.
 
 import dataclasses
 import datetime as dt
+import uuid
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from changeledger.operators import changes, setops
+from changeledger.plans import validation
 from changeledger.plans.presets import CUSTOMER_SPEC, SNAPSHOT_SPEC
 
 B = ["customer_id", "first_name", "last_name", "email", "city", "state"]
@@ -109,3 +111,29 @@ def test_states_at_several_points_and_their_differences(spark):
     found = setops.row_differences(actual, states.where("point = 'early'"), ["point", "customer_id"], B[1:])
     assert {(r.customer_id, r.status, tuple(r.different_columns)) for r in found.collect()} == {
         ("A", "different", ("city", "state")), ("B", "extra", ()), ("E", "missing", ())}
+
+
+def test_repaired_versions_are_unique_and_do_not_overlap(spark):
+    version = lambda cid, city, start, end: (cid, "Ann", "Lee", "ann@example.com", city, "TX", start, end)
+    rows = [version("A", "x", 10, 40), version("A", "y", 10, None), version("A", "z", 20, 25), version("A", "w", 30, 30), version("B", "x", 5, None),
+            version("B", "x", 5, None), version("B", "y", 9, 7)]
+    schema = f"{B_DDL}, __START_AT long, __END_AT long"
+    repaired = changes.repair_history(spark.createDataFrame(rows, schema), CUSTOMER_SPEC)
+    found = {(r.customer_id, r.city, r["__START_AT"], r["__END_AT"]) for r in repaired.collect()}
+    assert found == {("A", "y", 10, 20), ("A", "z", 20, 25), ("A", "w", 30, None), ("B", "x", 5, 9), ("B", "y", 9, None)}
+    assert set(changes.repair_history(repaired, CUSTOMER_SPEC).collect()) == set(repaired.collect())
+
+
+def test_tables_are_checked_by_name_and_malformed_sets_left_out(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS checked_by_name")
+    for name in ("good", "bad"):
+        spark.sql(f"CREATE OR REPLACE VIEW checked_by_name.{name} AS SELECT * FROM VALUES ('a'), (NULL) AS t(k)")
+    arguments = "struct<column:string,columns:array<string>,regex:string,expression:string,msg:string>"
+    stored = spark.createDataFrame([("sound", 1, "k_given", "error", "is_not_null", ("k", None, None, None, None)), ("broken", 1, "x", "fatal", "is_not_null", None)],
+                                   f"rule_set string, rule_order int, name string, criticality string, function string, arguments {arguments}")
+    run_id = uuid.uuid4().hex
+    metrics = validation.validate_named_tables(spark, {"checked_by_name.bad": "broken", "checked_by_name.good": "sound"}, stored, run_id)
+    assert {(r.run_name, r.metric, r.value) for r in metrics.collect()} == {
+        ("sound", "input_rows", 2), ("sound", "error_rows", 1), ("sound", "warning_rows", 0), ("sound", "valid_rows", 1),
+        ("sound", "quarantined_rows", 1), ("sound", "rule:k_given", 1)}
+    assert [r.k for r in spark.table("checked_by_name.good__dq_output").collect()] == ["a"]
