@@ -124,7 +124,7 @@ RULE_FILE = r"""
     function: regex_match
     arguments:
       column: email
-      regex: '^[^@\s]+@[^@\s]+\.[^@\s]+$'
+      regex: '^[^@\s]+@[^@\s]+\.[^@\s]+\z'
 """
 
 

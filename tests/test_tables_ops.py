@@ -125,15 +125,16 @@ def test_repaired_versions_are_unique_and_do_not_overlap(spark):
 
 
 def test_tables_are_checked_by_name_and_malformed_sets_left_out(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS checked_by_name")
+    run_id = uuid.uuid4().hex
+    database = f"checked_{run_id}"  # the warehouse folder may hold tables of earlier sessions
+    spark.sql(f"CREATE DATABASE {database}")
     for name in ("good", "bad"):
-        spark.sql(f"CREATE OR REPLACE VIEW checked_by_name.{name} AS SELECT * FROM VALUES ('a'), (NULL) AS t(k)")
+        spark.sql(f"CREATE VIEW {database}.{name} AS SELECT * FROM VALUES ('a'), (NULL) AS t(k)")
     arguments = "struct<column:string,columns:array<string>,regex:string,expression:string,msg:string>"
     stored = spark.createDataFrame([("sound", 1, "k_given", "error", "is_not_null", ("k", None, None, None, None)), ("broken", 1, "x", "fatal", "is_not_null", None)],
                                    f"rule_set string, rule_order int, name string, criticality string, function string, arguments {arguments}")
-    run_id = uuid.uuid4().hex
-    metrics = validation.validate_named_tables(spark, {"checked_by_name.bad": "broken", "checked_by_name.good": "sound"}, stored, run_id)
+    metrics = validation.validate_named_tables(spark, {f"{database}.bad": "broken", f"{database}.good": "sound"}, stored, run_id)
     assert {(r.run_name, r.metric, r.value) for r in metrics.collect()} == {
         ("sound", "input_rows", 2), ("sound", "error_rows", 1), ("sound", "warning_rows", 0), ("sound", "valid_rows", 1),
         ("sound", "quarantined_rows", 1), ("sound", "rule:k_given", 1)}
-    assert [r.k for r in spark.table("checked_by_name.good__dq_output").collect()] == ["a"]
+    assert [r.k for r in spark.table(f"{database}.good__dq_output").collect()] == ["a"]
