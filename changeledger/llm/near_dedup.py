@@ -8,11 +8,13 @@ trees bring nearly every similar pair together in some small node: a pair with s
 one level of eight trees about once in four million times.
 
 Documents with equal sets are one before the trees start, so copies cost nothing.  A node that stays large is
-a crowd around some text, mostly its altered copies.  All of a crowd is compared with its centre, the document
-most like the others.  Whatever that leaves apart is then compared with the whole crowd, block by block in
-separate tasks, so every pair of a crowd meets or is linked already.  This costs little where one original
-explains the crowd, and grows with the number of documents that it does not explain.  Verified links give the
-groups: connected components, named by their smallest id.
+a crowd around some text: its altered copies, or pages made from one template.  All of a crowd is compared with
+its centre, the document most like the others.  Then the crowd is parted by what its documents have and the
+centre lacks: one path for each such token, so the shared template no longer holds them together.  Two similar
+documents either share such a token, or are both as much like the centre as like each other.  The work grows in
+proportion to the crowd.  Parts that stay large are crowds with centres of their own; after ``PARTINGS`` rounds
+whatever is still together is compared pair by pair, in blocks.  Verified links give the groups: connected
+components, named by their smallest id.
 
 Rows: texts without words, NULL ones included, have no shingles and are linked with nothing; a text with
 fewer than five words is one shingle.  A row with a NULL id is linked with nothing and stays.  Rows that
@@ -42,6 +44,10 @@ TREES = 8
 NODE_SIZE = 2048
 #: Levels after which documents that still share a large node are a crowd.  More levels would part similar pairs.
 LEVELS = 6
+#: Times that a crowd is parted by what its centre lacks, before its documents are compared pair by pair.
+PARTINGS = 4
+#: Shingles, about, that a task compares at once.  A cluster of longer texts is compared in blocks.
+CLUSTER_SHINGLES = 8_000_000
 #: Documents of a node, about, that tell what is typical of it.
 TYPICAL_OF = 256
 #: Pairs whose tokens agree so many standard deviations less than the threshold are not compared in full.
@@ -186,6 +192,17 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["node", "doc_id", "agreeing"])
 
 
+def _beyond_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send documents of a crowd to one node for each token that its centre lacks."""
+    for batch in batches:
+        own, centre = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, TOKENS) for k in (3, 4))
+        rows, places = np.nonzero(own != centre)
+        crowds = mix(batch.column(0).to_numpy().view(np.uint64))
+        nodes = mix(crowds[rows] ^ (own[rows, places].astype(np.uint64) << np.uint64(7) | places.astype(np.uint64)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), *(batch.column(k).take(pa.array(rows)) for k in (1, 2))],
+                                         names=["node", "doc_id", "label"])
+
+
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections of some sets."""
     n = len(sets)
@@ -280,25 +297,47 @@ def _around_centres(crowds: DataFrame, node_size: int, similarity: int) -> DataF
     return placed.select("cluster", "doc_id").unionByName(placed.select("cluster", F.col("centre").alias("doc_id")).distinct())
 
 
-def _apart_in_crowds(crowds: DataFrame, groups: DataFrame, node_size: int) -> DataFrame:
-    """``node, doc_id, label``: blocks in which every pair of a crowd meets that ``groups`` has not linked.
-
-    Documents outside the largest group of a crowd meet all of the crowd.
-    """
+def _labelled(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """``centre, doc_id, label`` of crowds that ``groups`` has not linked as a whole."""
     labelled = (crowds.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .select("centre", "doc_id", F.coalesce("component", "doc_id").alias("label")))
-    sizes = labelled.groupBy("centre", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("centre").agg(
-        F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("largest"))
-    blocks = lambda n: F.ceil(2 * n / node_size)
-    sizes = sizes.where(F.col("size") > F.col("largest.n")).select(
-        "centre", F.col("largest.label").alias("main"), blocks(F.col("size")).alias("all"),
-        blocks(F.col("size") - F.col("largest.n")).alias("others"))
-    members = labelled.join(sizes, "centre")
-    place = lambda count: F.pmod(F.xxhash64("doc_id"), count)
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    whole = members.select("centre", "doc_id", "label", place("all").alias("block"), every("others").alias("other"))
-    apart = members.where("label <> main").select("centre", "doc_id", "label", every("all").alias("block"), place("others").alias("other"))
-    return whole.unionByName(apart).select(F.xxhash64("centre", "block", "other").alias("node"), "doc_id", "label").distinct()
+    apart = labelled.groupBy("centre").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    return labelled.join(apart.select("centre"), "centre", "left_semi")
+
+
+def _part(labelled: DataFrame, documents: DataFrame, path: str, node_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Part crowds by the tokens that their centres lack.
+
+    Returns ``node, doc_id, label`` of nodes with at most ``node_size`` documents, and ``node, size, doc_id`` of
+    larger ones, if there are any.  Nodes with the same documents are one, and linked documents need no node.
+    """
+    spark = documents.sparkSession
+    centres = documents.select(F.col("doc_id").alias("centre"), F.col("tokens").alias("centre_tokens"))
+    (labelled.join(documents, "doc_id").join(centres, "centre").select("centre", "doc_id", "label", "tokens", "centre_tokens")
+     .mapInArrow(_beyond_centre, "node long, doc_id long, label long").write.parquet(f"{path}/parts"))
+    parts = spark.read.parquet(f"{path}/parts")
+    (parts.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+                               F.min("label").alias("least"), F.max("label").alias("most"))
+     .where("least < most").groupBy("size", "members").agg(F.min("node").alias("node")).write.parquet(f"{path}/part-sizes"))
+    sizes = spark.read.parquet(f"{path}/part-sizes").select("node", "size")
+    large = sizes.where(F.col("size") > node_size)
+    small = parts.join(sizes.where(F.col("size") <= node_size), "node").select("node", "doc_id", "label")
+    return small, None if large.isEmpty() else parts.join(large, "node").select("node", "size", "doc_id")
+
+
+def _in_blocks(rows: DataFrame, name: str, blocks: DataFrame) -> DataFrame:
+    """Deal the documents of each ``name`` into its number of ``blocks``; every two blocks meet under a new name."""
+    block, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = rows.join(blocks, name).withColumn("_block", block).withColumn("_other", other)
+    pair = F.xxhash64(name, F.least("_block", "_other"), F.greatest("_block", "_other"))
+    return dealt.withColumn(name, pair).select(*rows.columns)
+
+
+def _bounded(clusters: DataFrame, sizes: DataFrame, most: int) -> DataFrame:
+    """Clusters of at most ``most`` shingles, about; larger ones are cut into blocks."""
+    total = clusters.join(sizes.hint("merge"), "doc_id").groupBy("cluster").agg(F.sum("n_shingles").alias("total"))
+    heavy = total.where(F.col("total") > most).select("cluster", F.ceil(2 * F.col("total") / most).alias("blocks"))
+    return clusters.join(heavy, "cluster", "left_anti").unionByName(_in_blocks(clusters, "cluster", heavy))
 
 
 def near_duplicates(docs: DataFrame, node_size: int = NODE_SIZE, trees: int = TREES,
@@ -325,19 +364,28 @@ def near_duplicates(docs: DataFrame, node_size: int = NODE_SIZE, trees: int = TR
 
     def verified(clusters: DataFrame, name: str) -> DataFrame:
         clusters.write.parquet(f"{path}/{name}-clusters")
+        bounded = _bounded(spark.read.parquet(f"{path}/{name}-clusters"), sets.select("doc_id", "n_shingles"), CLUSTER_SHINGLES)
         # A broadcast would serve small inputs only; the merge join is the same plan at every size.
-        (spark.read.parquet(f"{path}/{name}-clusters").join(texts.hint("merge"), "doc_id").select("cluster", "doc_id", "text")
+        (bounded.join(texts.hint("merge"), "doc_id").select("cluster", "doc_id", "text")
          .repartition("cluster").sortWithinPartitions("cluster")
          .mapInArrow(partial(_verify, similarity), "a long, b long").write.parquet(f"{path}/{name}-links"))
         return spark.read.parquet(f"{path}/{name}-links")
 
     nodes, crowded = _nodes(documents, path, node_size, trees, similarity)
-    nodes = nodes.withColumn("label", F.col("doc_id"))
-    links = None
-    if crowded is not None:
-        crowds = _crowds(crowded, sketches, path)
-        links = verified(_around_centres(crowds, node_size, similarity), "centre")
-        nodes = nodes.unionByName(_apart_in_crowds(crowds, connected_components(links, f"{path}/centre-groups"), node_size))
+    nodes, links, parting = nodes.withColumn("label", F.col("doc_id")), None, 0
+    while crowded is not None:
+        at = f"{path}/parting-{parting}"
+        crowds = _crowds(crowded, sketches, at)
+        found = verified(_around_centres(crowds, node_size, similarity), f"centre-{parting}")
+        links = found if links is None else links.unionByName(found)
+        labelled = _labelled(crowds, connected_components(links, f"{at}/groups"))
+        if parting == PARTINGS:
+            rest = labelled.withColumnRenamed("centre", "node")
+            blocks = rest.groupBy("node").agg(F.ceil(2 * F.count(F.lit(1)) / node_size).alias("blocks"))
+            parts, crowded = _in_blocks(rest, "node", blocks), None
+        else:
+            parts, crowded = _part(labelled, documents, at, node_size)
+        nodes, parting = nodes.unionByName(parts), parting + 1
     similar = (nodes.join(sketches.hint("merge"), "doc_id").select("node", "doc_id", "sketch", "label")
                .repartition("node").sortWithinPartitions("node")
                .mapInArrow(partial(_similar_in_nodes, similarity), "cluster long, doc_id long").distinct())

@@ -140,3 +140,26 @@ def test_passages_are_removed_by_row_where_ids_repeat(spark, scratch):
     sha = lambda words: hashlib.sha256(" ".join(words).encode()).hexdigest()
     rows = {tuple(r) for r in queries.repeated_passage_removal(spark, scratch).collect()}
     assert rows == {(1, 60, 0, sha(passage)), (2, 60, 60, sha([])), (2, 70, 0, sha(other)), (None, 0, 0, sha([]))}
+
+
+def test_pages_of_one_template_are_linked_only_to_their_own_copies(spark):
+    template, words = prose(7, 240), random.Random(8)
+
+    def page(k):  # about 0.8 like any other page
+        return [*template[:120], *prose(1000 + k, 14), *template[120:], *prose(5000 + k, 14)]
+
+    pages = [page(k) for k in range(600)]
+    copies = [changed(p, [words.randrange(5, 260), words.randrange(5, 260)]) for p in pages[::10]]
+    texts = [" ".join(p) for p in [*pages, *copies]]
+    sets, groups = groups_by_brute_force(texts)
+    rows = near_dedup.near_duplicates(table(spark, texts), node_size=64).collect()
+    assert len({g for g in groups}) >= 600
+    wrong = [r for r in rows if r.component_id != groups[r.doc_id]]
+    assert not wrong
+
+
+def test_clusters_of_long_texts_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CLUSTER_SHINGLES", 500)
+    base = prose(11, 300)
+    texts = [" ".join(changed(base, [9 * k])) for k in range(12)]
+    assert {r.component_id for r in near_dedup.near_duplicates(table(spark, texts)).collect()} == {0}
