@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from changeledger.functions.columns import all_not_null
@@ -267,7 +267,7 @@ def _long_form(wide_aggs: Sequence[Column], names: Sequence[str], df: DataFrame,
     return long.select(label[F.col("_slot")].alias(name_col), F.col("_value").cast("bigint").alias(value_col))
 
 
-def summary_counts(annotated: DataFrame) -> list[Column]:
+def summary_counts() -> list[Column]:
     has_err = F.size(ERRORS) > 0
     has_warn = F.size(WARNINGS) > 0
     return [F.count(F.lit(1)).alias("input_rows"),
@@ -289,6 +289,14 @@ def rule_counts(rules: Sequence[Rule]) -> list[Column]:
     return out
 
 
+def metric_columns(rules: Sequence[Rule] | None = None, rule_prefix: str = "rule:") -> dict[str, Column]:
+    """The counts of one run over annotated rows by metric name, with ``rules`` also each rule's failing rows."""
+    counts = dict(zip(METRICS, summary_counts(), strict=True))
+    if rules:
+        counts |= {f"{rule_prefix}{r.name}": count for r, count in zip(rules, rule_counts(rules), strict=True)}
+    return counts
+
+
 def metrics(annotated: DataFrame, run_name: str, run_id: str,
             rules: Sequence[Rule] | None = None, rule_prefix: str = "rule:") -> DataFrame:
     """Row-level quality counts of one run, in long form (run_name, run_id, metric, value).
@@ -296,15 +304,20 @@ def metrics(annotated: DataFrame, run_name: str, run_id: str,
     With ``rules``, one more metric per rule (``rule:<name>``) counts its failing rows.
     All counts come from a single aggregate.
     """
-    aggs = summary_counts(annotated)
-    names = list(METRICS)
-    if rules:
-        aggs += rule_counts(rules)
-        names += [f"{rule_prefix}{r.name}" for r in rules]
-    long = _long_form(aggs, names, annotated, "metric", "value")
+    counts = metric_columns(rules, rule_prefix)
+    long = _long_form(list(counts.values()), list(counts), annotated, "metric", "value")
     return long.select(F.lit(run_name).alias("run_name"), F.lit(run_id).alias("run_id"), "metric", "value")
 
 
+def write_counted(annotated: DataFrame, path: str, run_name: str, run_id: str, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Write annotated rows and return what ``metrics`` gives for them, counted during the write."""
+    counts, seen = metric_columns(rules), Observation()
+    slots = [count.alias(f"_m{i}") for i, count in enumerate(counts.values())]
+    annotated.observe(seen, *slots).write.parquet(path)
+    values = [(run_name, run_id, name, seen.get[f"_m{i}"]) for i, name in enumerate(counts)]
+    return annotated.sparkSession.createDataFrame(values, "run_name string, run_id string, metric string, value bigint")
+
+
 def per_rule_failures(annotated: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: rule_name, criticality and failed_rows (0 when it never fails)."""
     long = _long_form(rule_counts(rules), [r.name for r in rules], annotated, "rule_name", "failed_rows")

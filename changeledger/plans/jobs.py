@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from changeledger.operators.changes import DELETE_FLAG, ChangeSpec
 from changeledger.plans.presets import CUSTOMER_SPEC
-from changeledger.sources.json_files import infer_json_schema
 from changeledger.sources.schemas import END_COLUMN, EVENT_SCHEMA
 from changeledger.sources.tables import read_if_exists, read_table_stream, register_view, write_append
 from changeledger.streaming import bronze as bronze_stream
@@ -47,6 +46,14 @@ class JobLayout:
     def bronze_checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoints", "bronze")
 
+    @property
+    def inferred_schema(self) -> str:
+        return os.path.join(self.root, "_inferred_schema")
+
+    @property
+    def schema_checkpoint(self) -> str:
+        return os.path.join(self.root, "_checkpoints", "schema")
+
     @property
     def dimension(self) -> str:
         return os.path.join(self.root, "dimension")
@@ -183,12 +190,13 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, scd_type: int,
 def partner_job(spark: SparkSession, source_dir: str, root: str, **options) -> DataFrame:
     """Partner files with inferred types to bronze, type-1 silver and gold.
 
-    The schema is inferred from the files first (a stream needs a declared
-    schema); bronze then casts to the eight event fields, turning values that
-    cannot be cast into NULL instead of failing.
+    A stream needs a declared schema, so the job keeps the inferred one between
+    runs and first widens it by the new files.  Bronze then casts to the eight
+    event fields, turning values that cannot be cast into NULL instead of failing.
     """
-    inferred = infer_json_schema(spark, source_dir)
-    layout = run_change_job(spark, source_dir, JobLayout(root), 1, read_schema=inferred, lenient=True, **options)
+    layout = JobLayout(root)
+    inferred = bronze_stream.widen_schema(spark, source_dir, layout.inferred_schema, layout.schema_checkpoint)
+    run_change_job(spark, source_dir, layout, 1, read_schema=inferred, lenient=True, **options)
     return layout.gold(spark)
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, DataType, DecimalType, DoubleType, LongType, NullType, NumericType, StringType,
+                               StructField, StructType)
 
 from changeledger.session import new_work_dir
 from changeledger.sources.schemas import CORRUPT_COLUMN, EVENT_SCHEMA, EVENT_SCHEMA_WITH_CORRUPT
@@ -78,17 +79,67 @@ def read_json_typed(spark: SparkSession, path: str, schema: StructType = EVENT_S
     return _parse(spark.read.text(path), schema)
 
 
+def _store_objects(lines: DataFrame) -> str:
+    """Write the lines that are one JSON object to the shared folder, where Spark's own inference reads them."""
+    objects = f"{new_work_dir(lines.sparkSession, 'json-objects')}/lines"
+    _with_object(lines).where(F.col(_OBJECT).isNotNull()).select("value").write.text(objects)
+    return objects
+
+
 def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     """Column names and types inferred from every line that is one JSON object.
 
     Integers infer as bigint; a single string value makes a field string; a field that is only ever NULL is
-    string; objects become sorted structs.  Folder-derived columns are not part of it.  The lines that count
-    are written to the shared folder first, where Spark's own inference reads them.
+    string; objects become sorted structs.  Folder-derived columns are not part of it.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    objects = f"{new_work_dir(spark, 'json-objects')}/lines"
-    _with_object(lines).where(F.col(_OBJECT).isNotNull()).select("value").write.text(objects)
-    return spark.read.json(objects).schema
+    return spark.read.json(_store_objects(spark.read.option("recursiveFileLookup", "true").text(path))).schema
+
+
+def _void_without_values(named: DataType, valued: DataType | None) -> DataType:
+    """A type in which fields that never had a value are void; ``valued`` lacks them."""
+    if isinstance(named, StructType):
+        types = {f.name: f.dataType for f in valued.fields} if isinstance(valued, StructType) else {}
+        return StructType([StructField(f.name, _void_without_values(f.dataType, types.get(f.name))) for f in named.fields])
+    if isinstance(named, ArrayType):
+        return ArrayType(_void_without_values(named.elementType, valued.elementType if isinstance(valued, ArrayType) else None))
+    return NullType() if valued is None else named
+
+
+def value_types(lines: DataFrame) -> StructType:
+    """Like ``infer_json_schema`` for lines of text, but a field that is only ever NULL is void.
+
+    Such a field takes the type of later values in ``wider_type``.
+    """
+    objects, read = _store_objects(lines), lines.sparkSession.read
+    return _void_without_values(read.json(objects).schema, read.option("dropFieldIfAllNull", "true").json(objects).schema)
+
+
+def wider_type(a: DataType, b: DataType) -> DataType:
+    """The type that inference gives to values of both types together."""
+    if a == b or isinstance(b, NullType):
+        return a
+    if isinstance(a, NullType):
+        return b
+    if isinstance(a, StructType) and isinstance(b, StructType):
+        left, right = ({f.name: f.dataType for f in t.fields} for t in (a, b))
+        return StructType([StructField(n, wider_type(left.get(n, NullType()), right.get(n, NullType()))) for n in sorted({*left, *right})])
+    if isinstance(a, ArrayType) and isinstance(b, ArrayType):
+        return ArrayType(wider_type(a.elementType, b.elementType))
+    if isinstance(a, NumericType) and isinstance(b, NumericType):
+        if isinstance(a, DoubleType) or isinstance(b, DoubleType):
+            return DoubleType()
+        # Integers beyond bigint infer as decimals without a fraction; every bigint fits 20 digits.
+        return DecimalType(max(t.precision if isinstance(t, DecimalType) else 20 for t in (a, b)), 0)
+    return StringType()
+
+
+def readable_type(inferred: DataType) -> DataType:
+    """The type to read with: fields without any value yet are strings."""
+    if isinstance(inferred, StructType):
+        return StructType([StructField(f.name, readable_type(f.dataType)) for f in inferred.fields])
+    if isinstance(inferred, ArrayType):
+        return ArrayType(readable_type(inferred.elementType))
+    return StringType() if isinstance(inferred, NullType) else inferred
 
 
 def schema_fields(spark: SparkSession, schema: StructType) -> DataFrame:

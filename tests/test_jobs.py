@@ -8,6 +8,7 @@ import pytest
 from changeledger.operators import projections
 from changeledger.plans import jobs, sql_jobs, validation
 from changeledger.sources.tables import table_comment
+from changeledger.streaming import bronze
 from tests.feeds import GOLDEN, GOLDEN_GOLD, GOLDEN_HISTORY, write_feed
 
 
@@ -170,3 +171,22 @@ def test_readers_see_the_old_tables_until_a_refresh_is_complete(spark, scratch):
     writer.join()
     assert old == (10, 8, 2) and count() == (11, 9, 3)
     assert len(seen) > 2 and seen == sorted(seen) and set(seen) <= {8, 9}
+
+
+def test_partner_job_widens_its_schema_by_new_files_only(spark, scratch):
+    landing, layout = os.path.join(scratch, "landing"), jobs.JobLayout(os.path.join(scratch, "partner"))
+    event = {"customer_id": "C1", "first_name": "A", "last_name": "B", "email": None, "city": "X", "state": None, "operation": "INSERT"}
+    types = lambda: {f.name: f.dataType.simpleString() for f in bronze.stored_schema(spark, layout.inferred_schema).fields}
+
+    first = write_feed(landing, "a.jsonl", [{**event, "sequence_num": 5, "score": None, "address": {"zip": 1}}])
+    assert gold_set(jobs.partner_job(spark, landing, layout.root)) == {("C1", "A", "B", None, "X", None)}
+    assert (types()["sequence_num"], types()["score"], types()["address"]) == ("bigint", "string", "struct<zip:bigint>")
+
+    with open(first, "w") as changed:  # a second reading would notice this made-up field
+        changed.write('{"read_again": 1}\n')
+    write_feed(landing, "b.jsonl", [{**event, "sequence_num": "7", "city": "Y", "score": 3, "address": {"area": None, "zip": "2"}}, ["no object"]])
+    assert gold_set(jobs.partner_job(spark, landing, layout.root)) == {("C1", "A", "B", None, "Y", None)}
+    assert (types()["sequence_num"], types()["score"], types()["address"]) == ("string", "bigint", "struct<area:string,zip:string>")
+    before = types()
+    jobs.partner_job(spark, landing, layout.root)
+    assert types() == before and "read_again" not in before and spark.read.parquet(layout.bronze).count() == 3

@@ -177,3 +177,14 @@ def test_a_line_break_at_the_end_is_part_of_the_value(spark):
     values = spark.createDataFrame([("a@b.co", "TX"), ("a@b.co\n", "TX\n")], "email string, state string")
     for column, pattern in (("email", patterns.EMAIL_LOOSE), ("email", patterns.EMAIL_STRICT), ("state", patterns.STATE_CODE)):
         assert [r[0] for r in values.select(F.col(column).rlike(pattern)).collect()] == [True, False]
+
+
+@pytest.mark.parametrize("rows", [[("a", 1), (None, 2), ("", 3), ("a", 1)], []])
+def test_metrics_counted_during_the_write_equal_those_of_the_written_rows(spark, scratch, rows):
+    rule_set = [Rule("named", "error", "is_not_null", column="k"), Rule("filled", "warn", "is_not_null_and_not_empty", column="k"),
+                Rule("once", "error", "is_unique", columns=("k", "n"))]
+    annotated = quality.annotate(spark.createDataFrame(rows, "k string, n int"), rule_set)
+    counted = quality.write_counted(annotated, f"{scratch}/rows", "t", "r1", rule_set)
+    stored = quality.metrics(spark.read.parquet(f"{scratch}/rows"), "t", "r1", rule_set)
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, stored.collect()))
+    assert {r.metric: r.value for r in counted.collect()}["rule:once"] == (2 if rows else 0)
