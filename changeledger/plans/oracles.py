@@ -49,6 +49,8 @@ QUERY_SQL = {
     "snapshot_rules_split": "snapshot_rule_quarantine",
     "contact_scd2_as_of": "contacts_as_of",
     "late_arrival_report": "late_arrivals_by_day",
+    "quarantine_release_job": "repaired_quarantine",
+    "gold_change_feed_job": "daily_customer_changes",
     "daily_customers_by_state": "live_customers_by_day",
 }
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeledger.operators import changes, projections, quality, setops
@@ -22,6 +23,7 @@ from changeledger.session import new_work_dir, table_path
 from changeledger.sources.schemas import (CONTACT_COLUMNS, CUSTOMER_COLUMNS, END_COLUMN, EVENT_COLUMNS,
                                           START_COLUMN)
 from changeledger.sources.tables import register_view, safe_name, write_overwrite
+from changeledger.streaming.published_changes import publish_daily_changes
 
 # 2026-02-15 00:00 UTC in the customer feed's sequence units (epoch seconds x 10^8).
 DEFAULT_AS_OF_SEQUENCE = 177111360000000000
@@ -298,6 +300,50 @@ def dq_metrics_accumulate(spark: SparkSession, tables_dir: str, run_ids: tuple[s
     return spark.read.parquet(outs.metrics)
 
 
+def _repaired_operation() -> Column:
+    """INSERT, UPDATE or DELETE where the operation is one apart from ASCII case and surrounding spaces."""
+    upper = F.translate(F.trim("operation"), string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(upper.isin(*projections.VALID_OPERATIONS), upper).otherwise(F.col("operation"))
+
+
+def quarantine_release_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair change events that break an error rule, and release those that then pass.
+
+    Copies of an event count once when the rules are checked again.  Saves ``quarantine`` (the events that stay),
+    ``silver`` and ``gold`` (customers from the valid and the released events).  Returns every repaired event with
+    the number of rows it stands for, whether it was released, and the names of the rules it still breaks.
+    """
+    out_dir = out_dir or new_work_dir(spark, "quarantine-release")
+    errors = [r for r in rules(BRONZE_RULES) if r.criticality == "error"]
+    checked = f"{new_work_dir(spark, 'annotated')}/rows"
+    quality.annotate(customer_events(spark, tables_dir), errors).write.parquet(checked)
+    annotated = spark.read.parquet(checked)
+    repaired = (annotated.where(F.size(quality.ERRORS) > 0).withColumn("operation", _repaired_operation())
+                .groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    names = F.transform(quality.ERRORS, lambda issue: issue["name"])
+    write_overwrite(quality.annotate(repaired, errors).select(
+        *EVENT_COLUMNS, "copies", (F.size(quality.ERRORS) == 0).alias("released"), names.alias("error_rules")), f"{out_dir}/events")
+    events = spark.read.parquet(f"{out_dir}/events")
+    write_overwrite(events.where("not released").drop("released"), f"{out_dir}/quarantine")
+    applied = quality.valid_rows(annotated).unionByName(events.where("released").select(*EVENT_COLUMNS))
+    write_overwrite(changes.apply_scd1(applied, CUSTOMER_SPEC), f"{out_dir}/silver")
+    write_overwrite(projections.gold_from_scd1(spark.read.parquet(f"{out_dir}/silver")), f"{out_dir}/gold")
+    return events
+
+
+def gold_change_feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each day's deliveries inserted, updated or deleted in the gold customer table.
+
+    A file lands on the UTC day of its earliest arrival.  Run again with the same ``out_dir``, the job adds the
+    days that landed since.
+    """
+    rows = read(spark, tables_dir, "cdc_events", [*EVENT_COLUMNS, "source_file", "arrived_at"])
+    landed = F.floor(F.unix_micros(F.min("arrived_at")) / 86_400_000_000).cast("int")
+    files = rows.groupBy("source_file").agg(F.date_from_unix_date(landed).alias("run_day"))
+    events = rows.join(files, "source_file").select(*EVENT_COLUMNS, "run_day")
+    return publish_daily_changes(events, out_dir or new_work_dir(spark, "gold-changes"), CUSTOMER_SPEC, "run_day")
+
+
 # --- monitoring -------------------------------------------------------------------------------
 
 def history_rules_quarantine(spark: SparkSession, tables_dir: str, rule_set: str = "history_versions") -> DataFrame:

@@ -1,11 +1,14 @@
 """Stateful dimensions: retried batches, restarts and late events."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from changeledger.operators.changes import ChangeSpec
 from changeledger.plans.presets import CUSTOMER_SPEC
 from changeledger.sources.schemas import EVENT_COLUMNS
+from changeledger.streaming.published_changes import publish_daily_changes
 from changeledger.streaming.scd import StatefulDimension
 from tests.feeds import GOLDEN, GOLDEN_HISTORY, event
 
@@ -157,3 +160,17 @@ def test_registered_silver_follows_the_last_batch(spark, scratch):
         dim.table.register_shown("following", "silver", "Customers")
         assert {tuple(r) for r in spark.table("following.silver").collect()} == {tuple(r) for r in dim.silver().collect()}
     assert table_comment(spark, "following.silver") == "Customers"
+
+
+def test_daily_changes_are_published_once_and_lead_to_the_current_table(spark, scratch):
+    schema = "customer_id string, city string, operation string, sequence_num long, day date"
+    spec = ChangeSpec(("customer_id",), "sequence_num", ("customer_id", "city"), ("city",), "operation = 'DELETE'")
+    d = lambda n: dt.date(2026, 1, n)
+    events = [("a", "X", "INSERT", 1, d(1)), ("b", None, "INSERT", 2, d(1)), ("a", "X", "INSERT", 1, d(2)), ("a", "Y", "UPDATE", 5, d(3)),
+              ("b", None, "DELETE", 6, d(3)), ("a", "Z", "UPDATE", 4, d(4)), ("b", "W", "INSERT", 7, d(5)), (None, "N", "INSERT", 8, d(5))]
+    expected = {(d(1), "insert", "a", "X"), (d(1), "insert", "b", None), (d(3), "update", "a", "Y"), (d(3), "delete", "b", None),
+                (d(5), "insert", "b", "W")}
+    for last in (0, 2, 3, 5, 5):
+        landed = spark.createDataFrame([e for e in events if e[-1].day <= last], schema)
+        rows = [tuple(r) for r in publish_daily_changes(landed, f"{scratch}/feed", spec, "day").collect()]
+        assert len(rows) == len(set(rows)) and set(rows) == {e for e in expected if e[0].day <= last}
