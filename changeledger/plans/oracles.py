@@ -30,6 +30,7 @@ QUERY_SQL = {
     "gated_scd2": "gated_customer_history",
     "scd2_apply_onto_history": "legacy_history_continued",
     "contact_changes_with_customer": "contact_changes_with_customer",
+    "customer_contact_history": "customers_with_contact_points",
     "history_repair_job": "repaired_history",
     "snapshot_reconciliation_job": "snapshot_disagreements",
     "snapshot_changes": "snapshot_change_events",

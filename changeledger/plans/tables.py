@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeledger.operators import changes, projections, quality, setops
+from changeledger.operators.ordered import ScanOutputs, ordered_scan
 from changeledger.plans.presets import CONTACT_SPEC, CUSTOMER_SPEC, SNAPSHOT_SPEC
 from changeledger.plans.rulesets import BRONZE_RULES, GOLD_RULES, SILVER_SCD1_RULES, SILVER_SCD2_RULES, rules
 from changeledger.plans.validation import validate_named_tables, validate_stored_rule_set, validate_table
@@ -197,6 +198,32 @@ def contact_changes_with_customer(spark: SparkSession, tables_dir: str) -> DataF
     return changes.join_version_at(contacts, made_at, customer_events(spark, tables_dir), CUSTOMER_SPEC)
 
 
+def customer_contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One type-2 dimension of customers with the contact points valid at the time.
+
+    A customer version is cut wherever one of the customer's contact versions starts or ends.  Each piece takes the
+    customer version, then the version of each of the customer's channels, that was valid at its start, so versions
+    are never joined by overlap and a busy customer spreads over several tasks.
+    """
+    feed, contacts = customer_events(spark, tables_dir), contact_events(spark, tables_dir)
+    per_micro = DAY_SEQUENCE // 86_400_000_000
+    versions = changes.apply_scd2(contacts, CONTACT_SPEC)
+    bounds = versions.select("customer_id", F.explode(F.array(START_COLUMN, END_COLUMN)).alias("at")).where("at is not null")
+    cuts = (feed.where("customer_id is not null and sequence_num is not null").select("customer_id", F.col("sequence_num").alias("at"))
+            .unionByName(bounds.select("customer_id", (F.unix_micros("at") * per_micro).alias("at"))).distinct())
+    pieces = ordered_scan(cuts, ["customer_id"], ["at"], ScanOutputs(lead={"until": "at"}))
+    pieces = changes.join_version_at(pieces, F.col("at"), feed, CUSTOMER_SPEC).where(F.col(START_COLUMN).isNotNull()).drop(START_COLUMN)
+
+    channels = contacts.select("customer_id", "channel").distinct()
+    points = pieces.select("customer_id", F.struct(*pieces.columns).alias("piece")).join(channels, "customer_id", "left")
+    valid = changes.join_version_at(points, F.timestamp_micros(F.expr(f"piece.at div {per_micro}")), contacts, CONTACT_SPEC)
+    point = F.when(F.col(START_COLUMN).isNotNull(), F.struct("channel", "address"))
+    return (valid.groupBy("customer_id", F.col("piece.at").alias("at"))  # one row for each channel
+            .agg(F.first("piece").alias("piece"), F.sort_array(F.collect_list(point)).alias("contact_points"))
+            .select(*[F.col(f"piece.{c}").alias(c) for c in CUSTOMER_COLUMNS], F.col("at").alias(START_COLUMN),
+                    F.col("piece.until").alias(END_COLUMN), "contact_points"))
+
+
 def scd1_merge_into_snapshot(spark: SparkSession, tables_dir: str,
                              base_date: dt.date = DEFAULT_BASE_SNAPSHOT) -> DataFrame:
     """The feed upserted into a snapshot taken as the initial customer state."""
