@@ -27,6 +27,10 @@ from changeledger.session import new_work_dir
 
 #: Different keys in a bucket before it splits.
 BUCKET_KEYS = 4_096
+#: Buckets of an index, about.  Beyond that many times ``BUCKET_KEYS``, buckets grow instead of the directory.
+MOST_BUCKETS = 1 << 16
+#: Leading bits by which keys are counted; the driver gets one count for each of their patterns at most.
+MOST_BITS = 20
 #: Bytes of different texts that a task holds while it combines copies.
 COMBINE_BYTES = 32 << 20
 
@@ -60,11 +64,12 @@ def build_directory(cells: dict[int, int], depth: int, bucket_keys: int) -> np.n
 def _directory(keys: DataFrame, bucket_keys: int) -> np.ndarray:
     """Count the stored keys by leading bits, more bits each time a single cell is still overfull."""
     total = keys.count()
+    bucket_keys = max(bucket_keys, math.ceil(total / MOST_BUCKETS))
     depth = max(1, math.ceil(math.log2(max(total, 1) / bucket_keys)) + 3)
     while True:
         cell = F.shiftrightunsigned("hash_key", 64 - depth)
         cells = {r["cell"]: r["count"] for r in keys.groupBy(cell.alias("cell")).count().collect()}
-        if max(cells.values(), default=0) <= bucket_keys or depth >= 24:
+        if max(cells.values(), default=0) <= bucket_keys or depth >= MOST_BITS:
             return build_directory(cells, depth, bucket_keys)
         depth += 1
 

@@ -56,6 +56,12 @@ def test_directory_splits_only_overfull_buckets():
     assert exact_dedup.build_directory({}, 3, 100).tolist() == [0]
 
 
+def test_buckets_grow_once_the_directory_is_large(spark, scratch, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MOST_BUCKETS", 4)
+    entries = exact_dedup.build_index(table(spark, [f"text {k}" for k in range(400)]), scratch, bucket_keys=1)
+    assert entries.count() == 400 and 4 <= entries.select("bucket").distinct().count() <= 16
+
+
 def test_texts_with_the_same_hash_are_told_apart():
     import pyarrow as pa
     rows = pa.RecordBatch.from_arrays([pa.array([0, 0, 0], pa.int32()), pa.array([7, 7, 7]), pa.array(["a", "b", "a"]),
