@@ -6,11 +6,13 @@ import os
 import pytest
 
 from changeledger.operators.changes import ChangeSpec
+from changeledger.operators.ordered import OrderedRows
 from changeledger.plans.presets import CUSTOMER_SPEC
 from changeledger.sources.schemas import EVENT_COLUMNS
+from changeledger.streaming import changed_rows
 from changeledger.streaming.published_changes import publish_daily_changes
-from changeledger.streaming.scd import StatefulDimension
-from tests.feeds import GOLDEN, GOLDEN_HISTORY, event
+from changeledger.streaming.scd import LatestStateStream, StatefulDimension
+from tests.feeds import GOLDEN, GOLDEN_GOLD, GOLDEN_HISTORY, event
 
 COLS = "customer_id string, first_name string, last_name string, email string, city string, state string, " \
        "operation string, sequence_num long"
@@ -103,6 +105,35 @@ def test_compaction_keeps_silver_and_the_files_of_earlier_readers(spark, scratch
     assert history(dim.silver()) == GOLDEN_HISTORY
 
 
+@pytest.mark.parametrize("kind", ["type1 in the state store", "type2"])
+def test_a_long_stream_keeps_few_folders_and_the_same_silver(spark, scratch, monkeypatch, kind):
+    monkeypatch.setattr(changed_rows, "MANY_FOLDERS", 4)
+    root = os.path.join(scratch, "dim")
+    dim = (StatefulDimension(spark, CUSTOMER_SPEC, root, 2, EVENT_COLUMNS) if kind == "type2"
+           else LatestStateStream(spark, CUSTOMER_SPEC, root, EVENT_COLUMNS))
+    for batch_id, row in enumerate(GOLDEN):
+        if kind == "type2":
+            dim.apply(batch(spark, [row]), batch_id)
+        else:  # the state store would emit the winner of all events so far
+            dim.publish(dim.winners(batch(spark, [r for r in GOLDEN[:batch_id + 1] if r[0] == row[0]])), batch_id)
+        assert len(dim.table._finished()) < 4
+    if kind == "type2":
+        assert history(dim.silver()) == GOLDEN_HISTORY
+    else:
+        assert {tuple(r) for r in dim.silver().collect()} == GOLDEN_GOLD
+
+
+def test_few_events_are_sequenced_without_storing_them(spark, scratch, monkeypatch):
+    def no_store(*args, **kwargs):
+        raise AssertionError("a small batch was stored to be sequenced")
+
+    monkeypatch.setattr(OrderedRows, "store", no_store)
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
+    dim.apply(batch(spark, GOLDEN[4:]), 0)
+    dim.apply(batch(spark, GOLDEN[:4]), 1)
+    assert history(dim.silver()) == GOLDEN_HISTORY
+
+
 def test_an_unfinished_batch_is_not_seen_and_is_replaced(spark, scratch):
     dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
     dim.apply(batch(spark, GOLDEN[:5]), 0)
