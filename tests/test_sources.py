@@ -73,3 +73,8 @@ def test_only_lines_that_are_one_object_count(spark, scratch):
     assert lenient == {(None, None), ("A", None), ("E", None), ("F", None), ("G", 7)}
     fields = json_files.infer_json_schema(spark, folder).fieldNames()
     assert fields == ["city", "customer_id", "sequence_num"]
+
+
+def test_each_line_is_parsed_once(spark, scratch):
+    plan = json_files.read_json_typed(spark, write(os.path.join(scratch, "landing")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
