@@ -74,6 +74,21 @@ def test_state_store_type1_stream_over_files(spark, scratch):
     assert {tuple(r) for r in dim.silver().collect()} == first
 
 
+def test_small_batches_can_use_a_state_of_few_parts(spark, scratch):
+    from changeledger.sources.schemas import EVENT_SCHEMA
+    from tests.feeds import write_feed
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "dim")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    for name, rows in (("a", GOLDEN[5:]), ("b", GOLDEN[:5])):  # the second run goes on with the same state
+        write_feed(landing, f"{name}.jsonl", rows)
+        dim = LatestStateStream(spark, CUSTOMER_SPEC, root, EVENT_COLUMNS, state_parts=3)
+        dim.run(spark.readStream.schema(EVENT_SCHEMA).json(landing))
+    assert {tuple(r) for r in dim.silver().collect()} == GOLDEN_GOLD
+    assert len([d for d in os.listdir(f"{root}/checkpoint/state/0") if d.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == parts
+
+
 def stored_rows(spark, dim, batch_id):
     """Rows that one batch wrote."""
     return spark.read.parquet(f"{dim.root}/rows").where(f"_batch = {batch_id}").count()
