@@ -78,3 +78,16 @@ def test_only_lines_that_are_one_object_count(spark, scratch):
 def test_each_line_is_parsed_once(spark, scratch):
     plan = json_files.read_json_typed(spark, write(os.path.join(scratch, "landing")))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_only_lines_that_hold_more_than_their_fields_are_examined(spark):
+    """Lines that a plain JSON reader would misread, made up for the test, and a plain one."""
+    lines = ['{"customer_id": "C1", "city": "A B", "sequence_num": 5}', '{"customer_id":"C2","city":7}', '{"customer_id":"C3"} {"city":"X"}',
+             '{"customer_id":"C4","customer_id":"C5"}', "{'customer_id':'C6'}", '[{"customer_id":"C7"}]', '{"sequence_num":5.0}', '{"city":null}']
+    fed = spark.createDataFrame([(line,) for line in lines], "value string")
+    plain = json_files._with_plain_fields(fed, json_files.EVENT_SCHEMA.fields)
+    assert [r.value for r in plain.where("_is_plain").collect()] == lines[:1]
+    rows = json_files._parse(fed, json_files.EVENT_SCHEMA_WITH_CORRUPT).select("customer_id", "city", "sequence_num", "_corrupt_record")
+    nothing = [(None, None, None, line) for line in lines[2:6]]
+    assert [tuple(r) for r in rows.collect()] == [("C1", "A B", 5, None), ("C2", None, None, lines[1]), *nothing, (None, None, None, lines[6]),
+                                                  (None, None, None, None)]
