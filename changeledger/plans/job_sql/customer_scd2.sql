@@ -1,11 +1,12 @@
 -- One event per customer and sequence; ties prefer a delete, then the greatest payload.  The events are
 -- cut into ranges of about equal size, so a customer with very many events spans several of them.
--- {events} are new events and the stored ones whose versions they may split or close.
+-- {events} are new events and the stored ones whose versions they may split or close; those have
+-- their version's end in _stored.
 SELECT *, spark_partition_id() AS event_range
 FROM (SELECT /*+ REPARTITION_BY_RANGE(customer_id, sequence_num) */ *
       FROM (SELECT customer_id, sequence_num,
                    max(struct(operation <=> 'DELETE' AS is_delete, first_name, last_name, email, city, state,
-                              operation)) AS w
+                              operation, _stored)) AS w
             FROM {events}
             GROUP BY customer_id, sequence_num));
 
@@ -25,7 +26,7 @@ SELECT /*+ BROADCAST(f) */ e.customer_id, e.w.first_name, e.w.last_name, e.w.ema
        coalesce(e.next_in_range,
                 CASE WHEN f.following.customer_id = e.customer_id THEN f.following.sequence_num END) AS __END_AT,
        e.w.is_delete AS _is_delete,
-       struct(e.w.operation, e.sequence_num) AS _rest
+       struct(e.w.operation, e.sequence_num) AS _rest, e.w._stored
 FROM closed e JOIN followed f ON e.event_range = f.event_range;
 
 -- Gold: business columns of the changed customers' last events; deleted ones leave it.

@@ -9,7 +9,7 @@ from changeledger.operators.changes import ChangeSpec
 from changeledger.operators.ordered import OrderedRows
 from changeledger.plans.presets import CUSTOMER_SPEC
 from changeledger.sources.schemas import EVENT_COLUMNS
-from changeledger.streaming import changed_rows
+from changeledger.streaming import changed_rows, scd
 from changeledger.streaming.published_changes import publish_daily_changes
 from changeledger.streaming.scd import LatestStateStream, StatefulDimension
 from tests.feeds import GOLDEN, GOLDEN_GOLD, GOLDEN_HISTORY, event
@@ -149,6 +149,20 @@ def test_few_events_are_sequenced_without_storing_them(spark, scratch, monkeypat
     assert history(dim.silver()) == GOLDEN_HISTORY
 
 
+def test_many_events_are_sequenced_in_one_pass_if_no_key_has_many(spark, scratch, monkeypatch):
+    def no_store(*args, **kwargs):
+        raise AssertionError("a batch of small keys was stored to be sequenced")
+
+    monkeypatch.setattr(OrderedRows, "store", no_store)
+    monkeypatch.setattr(scd, "FEW_EVENTS", 5)
+    dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
+    dim.apply(batch(spark, GOLDEN[4:]), 0)
+    dim.apply(batch(spark, GOLDEN[:4]), 1)
+    assert history(dim.silver()) == GOLDEN_HISTORY
+    dim.apply(batch(spark, GOLDEN[:4]), 2)  # known events change no stored row
+    assert dim.table.changed_since(1).count() == 0
+
+
 def test_an_unfinished_batch_is_not_seen_and_is_replaced(spark, scratch):
     dim = StatefulDimension(spark, CUSTOMER_SPEC, os.path.join(scratch, "dim"), 2, EVENT_COLUMNS)
     dim.apply(batch(spark, GOLDEN[:5]), 0)
