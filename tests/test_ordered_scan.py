@@ -3,12 +3,12 @@
 import dataclasses
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from changeledger.operators import changes
-from changeledger.operators.ordered import ScanOutputs, ordered_scan
+from changeledger.operators.ordered import OrderedRows, ScanOutputs, ordered_scan
 from changeledger.plans import tables
 from changeledger.plans.presets import CUSTOMER_SPEC
 from tests.helpers import assert_same_bag, spark_rows
@@ -93,3 +93,11 @@ def test_null_first_order_values_stay_first(spark):
     out = ordered_scan(df, ["k"], ["s", "v"], ScanOutputs(position="pos"), ranges=8)
     got = {(r.s, r.v): r.pos for r in out.collect()}
     assert got[(None, 1)] == 1 and got[(None, 2)] == 2 and got[(0, 3)] == 3 and got[(49, 3)] == 52
+
+
+def test_next_rows_come_from_the_start_of_the_next_range(spark):
+    rows = [(k, s) for k in (None, "a", "hot") for s in range(60 if k == "hot" else 3)]
+    stored = OrderedRows.store(spark.createDataFrame(rows, "k string, s long"), ["k"], ["s"], 12)
+    stored = dataclasses.replace(stored, edge_rows=stored.edge_rows.limit(0))  # a plain lead needs no other rows
+    got = spark_rows(stored.scan(ScanOutputs(lead={"nxt": "s"})).result().select("k", "s", "nxt"))
+    assert_same_bag(got, Counter((k, s, s + 1 if (k, s + 1) in rows else None) for k, s in rows))
