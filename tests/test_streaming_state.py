@@ -89,6 +89,25 @@ def test_small_batches_can_use_a_state_of_few_parts(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == parts
 
 
+def test_the_state_has_a_few_parts_for_each_core_however_many_a_shuffle_has(spark, scratch):
+    from changeledger.sources.schemas import EVENT_SCHEMA
+    from changeledger.streaming.scd import STATE_PARTS_PER_CORE
+    from tests.feeds import write_feed
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "dim")
+    write_feed(landing, "a.jsonl", GOLDEN)
+    most = STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * most))
+    try:
+        dim = LatestStateStream(spark, CUSTOMER_SPEC, root, EVENT_COLUMNS)
+        dim.run(spark.readStream.schema(EVENT_SCHEMA).json(landing))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert {tuple(r) for r in dim.silver().collect()} == GOLDEN_GOLD
+    assert len([d for d in os.listdir(f"{root}/checkpoint/state/0") if d.isdigit()]) == most
+
+
 def stored_rows(spark, dim, batch_id):
     """Rows that one batch wrote."""
     return spark.read.parquet(f"{dim.root}/rows").where(f"_batch = {batch_id}").count()
